@@ -1,0 +1,6 @@
+"""Streaming is not offered: every source and job in this library works on bounded tables.
+
+The batch operators are written against the DataFrame API only, so most of them
+(projections, filters, aggregates, JSON Lines parsing) can be applied unchanged to a
+streaming DataFrame by a caller who needs that.
+"""
