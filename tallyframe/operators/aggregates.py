@@ -89,6 +89,14 @@ def _as_text(value: Column, dtype: T.DataType) -> Column:
     return value.cast("string")
 
 
+def _shifts(df: DataFrame, names: Sequence[str]) -> dict[str, object]:
+    """The minimum of each named column, from one narrow aggregate (a single row)."""
+    if not names:
+        return {}
+    row = df.agg(*[F.min(F.col(n)).alias(f"__min{i}") for i, n in enumerate(names)]).first()
+    return {n: row[f"__min{i}"] for i, n in enumerate(names)}
+
+
 def describe_columns(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -99,18 +107,30 @@ def describe_columns(
     Numeric columns get mean and sample standard deviation; every other column gets
     NULL there. ``min_value`` and ``max_value`` are text: integers written in decimal,
     strings compared by code point. All statistics for all columns come from one
-    aggregate over one scan, then the single result row is unpivoted with ``stack``.
+    aggregate, then its single result row is unpivoted into one row per column.
+
+    The standard deviation is taken over values shifted by the column's minimum,
+    found first by one narrow aggregate over the numeric columns. The shift does not
+    change the result but keeps the running moments small: for large values with a
+    small spread, such as 13-digit employee numbers, unshifted double-precision
+    moments lose about seven significant digits.
     """
     names = list(columns) if columns is not None else list(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
+    numeric_names = [n for n in names if isinstance(types[n], _NUMERIC)]
+    shifts = _shifts(df, numeric_names)
     stats: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, name in enumerate(names):
         c = F.col(name)
-        numeric = isinstance(types[name], _NUMERIC)
+        numeric = name in shifts
+        if numeric:
+            shift = shifts[name] if shifts[name] is not None else 0
+            centred = c.cast("double") - F.lit(float(shift))
+            spread = F.stddev_samp(centred).cast("double")
         stats += [
             F.count(c).alias(f"__n{i}"),
             (F.avg(c).cast("double") if numeric else F.lit(None).cast("double")).alias(f"__mean{i}"),
-            (F.stddev_samp(c).cast("double") if numeric else F.lit(None).cast("double")).alias(f"__sd{i}"),
+            (spread if numeric else F.lit(None).cast("double")).alias(f"__sd{i}"),
             _as_text(F.min(c), types[name]).alias(f"__lo{i}"),
             _as_text(F.max(c), types[name]).alias(f"__hi{i}"),
         ]

@@ -29,14 +29,15 @@ def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DESCRIBE_COLUMNS_SQL = """
 SELECT 'emp_id' AS summary_column, count(emp_id) AS n, avg(emp_id)::DOUBLE AS mean,
-       stddev_samp(emp_id) AS stddev, min(emp_id)::VARCHAR AS min_value, max(emp_id)::VARCHAR AS max_value
+       stddev_samp(emp_id - (SELECT min(emp_id) FROM staff)) AS stddev, min(emp_id)::VARCHAR AS min_value, max(emp_id)::VARCHAR AS max_value
 FROM staff
 UNION ALL
 SELECT 'name', count(name), NULL::DOUBLE, NULL::DOUBLE, min(name), max(name) FROM staff
 UNION ALL
-SELECT 'age', count(age), avg(age)::DOUBLE, stddev_samp(age), min(age)::VARCHAR, max(age)::VARCHAR FROM staff
+SELECT 'age', count(age), avg(age)::DOUBLE, stddev_samp(age - (SELECT min(age) FROM staff)), min(age)::VARCHAR, max(age)::VARCHAR FROM staff
 UNION ALL
-SELECT 'salary', count(salary), avg(salary)::DOUBLE, stddev_samp(salary), min(salary)::VARCHAR,
+SELECT 'salary', count(salary), avg(salary)::DOUBLE, stddev_samp(salary - (SELECT min(salary) FROM staff)),
+       min(salary)::VARCHAR,
        max(salary)::VARCHAR FROM staff
 """
 
