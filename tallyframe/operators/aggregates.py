@@ -89,12 +89,25 @@ def _as_text(value: Column, dtype: T.DataType) -> Column:
     return value.cast("string")
 
 
-def _shifts(df: DataFrame, names: Sequence[str]) -> dict[str, object]:
-    """The minimum of each named column, from one narrow aggregate (a single row)."""
+SHIFT_SAMPLE_ROWS = 1000
+
+
+def _shifts(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """A value from inside each named column's range, to centre it on.
+
+    Taken from the first rows of the table (a bounded ``limit``, which reads only as
+    many partitions as it needs); a column with no value there is not shifted.
+    """
     if not names:
         return {}
-    row = df.agg(*[F.min(F.col(n)).alias(f"__min{i}") for i, n in enumerate(names)]).first()
-    return {n: row[f"__min{i}"] for i, n in enumerate(names)}
+    rows = df.select(*[F.col(n).cast("double").alias(f"__v{i}") for i, n in enumerate(names)]).limit(
+        SHIFT_SAMPLE_ROWS
+    ).collect()
+    shifts = {}
+    for i, name in enumerate(names):
+        present = [r[f"__v{i}"] for r in rows if r[f"__v{i}"] is not None]
+        shifts[name] = present[0] if present else 0.0
+    return shifts
 
 
 def describe_columns(
@@ -109,11 +122,11 @@ def describe_columns(
     strings compared by code point. All statistics for all columns come from one
     aggregate, then its single result row is unpivoted into one row per column.
 
-    The standard deviation is taken over values shifted by the column's minimum,
-    found first by one narrow aggregate over the numeric columns. The shift does not
-    change the result but keeps the running moments small: for large values with a
-    small spread, such as 13-digit employee numbers, unshifted double-precision
-    moments lose about seven significant digits.
+    The standard deviation is taken over values shifted by one value of the column,
+    read from the first rows of the table. The shift does not change the result but
+    keeps the running moments small: for large values with a small spread, such as
+    13-digit employee numbers, unshifted double-precision moments lose about seven
+    significant digits.
     """
     names = list(columns) if columns is not None else list(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -124,8 +137,7 @@ def describe_columns(
         c = F.col(name)
         numeric = name in shifts
         if numeric:
-            shift = shifts[name] if shifts[name] is not None else 0
-            centred = c.cast("double") - F.lit(float(shift))
+            centred = c.cast("double") - F.lit(shifts[name])
             spread = F.stddev_samp(centred).cast("double")
         stats += [
             F.count(c).alias(f"__n{i}"),

@@ -35,7 +35,13 @@ def materialize(df: DataFrame) -> tuple[DataFrame, bool]:
     """
     if checkpoint_folder(df.sparkSession) is None:
         return df, False
-    return df.checkpoint(eager=True), True
+    try:
+        return df.checkpoint(eager=True), True
+    except Exception as error:
+        # A folder named only after the context started is unknown to it; fall back.
+        if "checkpoint directory" not in str(error).lower():
+            raise
+        return df, False
 
 
 def attach(

@@ -3,7 +3,7 @@
 Each ``expect_*`` function returns a small DataFrame that ends in a boolean
 ``passed`` column; it states one fact about a table and is evaluated on Spark like
 any other query (one scan, partial aggregates, no rows brought back beyond the
-verdict). A NULL outcome never counts as a pass.
+outcome). A NULL outcome never counts as a pass.
 
 ``run_checks`` evaluates a named list of checks and reports one row per check in
 declaration order. A check that cannot even be planned (a missing column, say) or
@@ -121,7 +121,7 @@ CheckBuilder = Callable[[SparkSession], DataFrame]
 
 @dataclass(frozen=True)
 class Check:
-    """A named check: builds its verdict frame (with a ``passed`` column) for a session."""
+    """A named check: builds its outcome frame (with a ``passed`` column) for a session."""
 
     name: str
     build: CheckBuilder
@@ -141,7 +141,7 @@ class ChecksFailed(AssertionError):
     """Raised by ``run_checks(..., raise_on_failure=True)`` when any check fails."""
 
 
-def _verdict(frame: DataFrame, position: int) -> DataFrame:
+def _outcome(frame: DataFrame, position: int) -> DataFrame:
     return frame.agg(F.coalesce(F.bool_and(F.col("passed")), F.lit(False)).alias("passed")).select(
         F.lit(position).alias("position"), "passed"
     )
@@ -162,7 +162,7 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], raise_on_failure: b
     planned: dict[int, DataFrame] = {}
     for position, check in enumerate(checks, start=1):
         try:
-            planned[position] = _verdict(check.build(spark), position)
+            planned[position] = _outcome(check.build(spark), position)
         except Exception as error:
             outcome[position] = (False, _message(error))
     if planned:
@@ -171,9 +171,9 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], raise_on_failure: b
             for row in together.collect():
                 outcome[row["position"]] = (bool(row["passed"]), None)
         except Exception:
-            for position, verdict in planned.items():
+            for position, outcome in planned.items():
                 try:
-                    row = verdict.first()
+                    row = outcome.first()
                     outcome[position] = (bool(row["passed"]) if row else False, None)
                 except Exception as error:
                     outcome[position] = (False, _message(error))

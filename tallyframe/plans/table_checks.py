@@ -26,7 +26,7 @@ from tallyframe.sources.tables import load_table
 
 
 def standard_checks(tables_dir: str) -> list[Check]:
-    """The six checks, in report order; each builds its verdict for a given session."""
+    """The six checks, in report order; each builds its outcome for a given session."""
 
     def table(spark: SparkSession, name: str) -> DataFrame:
         return load_table(spark, tables_dir, name)

@@ -143,7 +143,7 @@ def test_rank_nulls_sort_last_and_null_group(spark):
 
 
 def _brute_force_numbers(rows):
-    """Reference numbering: sort each group in Python."""
+    """Brute-force numbering: sort each group in Python."""
     out = {}
     groups = {}
     for r in rows:
@@ -219,3 +219,27 @@ def test_sql_view_replacement_and_report(spark):
     assert [(r.gender, round(r.avg_salary, 4), r["count"]) for r in report] == [("F", 4500.0, 2), ("M", 3666.6667, 3)]
     filtered = run_sql(spark, "SELECT * FROM employees_t WHERE salary > :bound", {"bound": 3500})
     assert filtered.count() == 4
+
+
+def test_rank_without_a_checkpoint_folder(spark, monkeypatch):
+    from tallyframe.operators import lookup
+
+    monkeypatch.setattr(lookup, "checkpoint_folder", lambda session: None)
+    df = spark.createDataFrame(DEPARTMENTS, ["name", "department", "salary"])
+    ranked = windows.rank_within(df, ["department"], [desc("salary")])
+    assert "ExistingRDD" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.name, r["rank"]) for r in ranked.collect()) == [
+        ("Alice", 2), ("Bob", 1), ("Charlie", 1), ("Diana", 2),
+    ]
+    top = windows.top_ranked_within(df, ["department"], [desc("salary")], 1)
+    assert sorted(r.name for r in top.collect()) == ["Bob", "Charlie"]
+
+
+def test_describe_keeps_precision_for_large_close_values(spark):
+    base = 5_000_000_000_000
+    values = [base + i * 7 for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "x bigint")
+    row = aggregates.describe_columns(df).first()
+    mean = sum(values) / len(values)
+    exact = (sum((v - mean) ** 2 for v in values) / (len(values) - 1)) ** 0.5
+    assert row.stddev == pytest.approx(exact, rel=1e-12)

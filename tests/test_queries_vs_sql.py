@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same stored tables.
+"""Each job against its SQL statement of the same result, run by DuckDB over the same tables.
 
 Results are compared as multisets (floats to 9 significant digits); jobs that
 promise an order are also checked for it. Both the regular sf0.01 tables and the
@@ -93,7 +93,7 @@ def _in_order(values: list, descending: bool) -> bool:
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, table_set, job, sql):
+def test_job_matches_its_sql(spark, data_dir, table_set, job, sql):
     tables = os.path.join(data_dir, table_set)
     df = job(spark, tables)
     rows = [tuple(r) for r in df.collect()]

@@ -123,7 +123,7 @@ LINES = [
 
 
 def _expected(line: str):
-    """Reference semantics computed with Python's json module."""
+    """Expected fields computed with Python's json module."""
     if line.strip() == "":
         return None
     try:
