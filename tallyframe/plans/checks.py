@@ -171,9 +171,9 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], raise_on_failure: b
             for row in together.collect():
                 outcome[row["position"]] = (bool(row["passed"]), None)
         except Exception:
-            for position, outcome in planned.items():
+            for position, frame in planned.items():
                 try:
-                    row = outcome.first()
+                    row = frame.first()
                     outcome[position] = (bool(row["passed"]) if row else False, None)
                 except Exception as error:
                     outcome[position] = (False, _message(error))
