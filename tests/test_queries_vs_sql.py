@@ -108,3 +108,17 @@ def test_job_matches_its_sql(spark, data_dir, table_set, job, sql):
         assert _in_order([r[position] for r in rows], descending)
     if name in EXACT_ORDER:
         assert normalize(rows) == normalize(expected)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_describe_layout_agrees_with_the_typed_profile(spark, data_dir, table_set):
+    tables = os.path.join(data_dir, table_set)
+    layout = {r.summary: r for r in feeds.people_json_describe(spark, tables).collect()}
+    typed = {r.summary_column: r for r in feeds.people_json_profile(spark, tables).collect()}
+    assert list(layout) == ["count", "mean", "stddev", "min", "max"]
+    age, name = typed["age"], typed["name"]
+    assert int(layout["count"].age) == age.n and int(layout["count"].name) == name.n
+    assert float(layout["mean"].age) == pytest.approx(age.mean, rel=1e-9)
+    assert float(layout["stddev"].age) == pytest.approx(age.stddev, rel=1e-6)
+    assert (layout["min"].age, layout["max"].age) == (age.min_value, age.max_value)
+    assert (layout["min"].name, layout["max"].name) == (name.min_value, name.max_value)
