@@ -11,8 +11,9 @@ These operators avoid that:
 * ``rank_within`` first pre-aggregates rows into ``(group, value)`` counts. The rank
   of a value is 1 plus the rows of higher values, a running count over that much
   smaller table, and the ranks are joined back onto the rows.
-* ``top_ranked_within`` keeps only ranks up to ``k`` before the join back, so the
-  lookup is tiny and the rows are never shuffled.
+* ``top_ranked_within`` keeps only the ``k`` highest distinct values per group,
+  with a per-task group limit before the shuffle, so the lookup is tiny and the rows
+  are never shuffled.
 * ``rank_flags`` answers "which ranks exist in one group" from the top ``k``
   distinct values alone.
 
@@ -133,6 +134,31 @@ def rank_within(
     return attach(df, ranks, keys, how="inner", max_broadcast_rows=max_broadcast_rows)
 
 
+def top_value_ranks(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[SortKey],
+    k: int,
+    output: str = "rank",
+) -> DataFrame:
+    """The distinct ``(group, order values)`` whose rank is at most ``k``, with that rank.
+
+    A value ranked ``r`` is at least the r-th highest distinct value of its group, so
+    only the ``k`` highest distinct values can qualify. Those are picked with
+    ``row_number() <= k`` over the pre-aggregated counts, which Spark turns into a
+    per-task group limit before the shuffle: each task sends at most ``k`` values per
+    group, however large the group. Ranks follow from the counts of those few values.
+    """
+    values = [key.column for key in order]
+    order_exprs = [key.expr() for key in order]
+    counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias(_COUNT))
+    by_group = Window.partitionBy(*groups).orderBy(*order_exprs)
+    leading = counts.withColumn("__pos", F.row_number().over(by_group)).where(F.col("__pos") <= k)
+    before = by_group.rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum(_COUNT).over(before), F.lit(0)) + 1).cast("int")
+    return leading.select(*groups, *values, rank.alias(output)).where(F.col(output) <= k)
+
+
 def top_ranked_within(
     df: DataFrame,
     groups: Sequence[str],
@@ -140,15 +166,14 @@ def top_ranked_within(
     k: int,
     output: str = "rank",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    num_slices: int | None = None,
 ) -> DataFrame:
     """Rows whose rank within their group is at most ``k``, ties included, with the rank.
 
-    The rank table is cut to ranks up to ``k`` (at most ``k`` values per group) before
-    it meets the rows, so the rows are filtered by a broadcast join in place.
+    The rank lookup has at most ``k`` values per group (``top_value_ranks``), so it is
+    broadcast and the rows are filtered in place by the join, without a shuffle.
     """
-    ranks = value_ranks(df, groups, order, output, num_slices).where(F.col(output) <= k)
-    keys = [*groups, *[k_.column for k_ in order]]
+    ranks = top_value_ranks(df, groups, order, k, output)
+    keys = [*groups, *[key.column for key in order]]
     return attach(df, ranks, keys, how="inner", max_broadcast_rows=max_broadcast_rows)
 
 

@@ -243,3 +243,25 @@ def test_describe_keeps_precision_for_large_close_values(spark):
     mean = sum(values) / len(values)
     exact = (sum((v - mean) ** 2 for v in values) / (len(values) - 1)) ** 0.5
     assert row.stddev == pytest.approx(exact, rel=1e-12)
+
+
+def test_range_slices_split_a_hot_group(spark):
+    rng = random.Random(11)
+    # Made-up pay rows: 70% fall in one department.
+    rows = [("hot" if rng.random() < 0.7 else f"d{rng.randrange(8)}", rng.randrange(1000), i) for i in range(8000)]
+    df = spark.createDataFrame(rows, "grp string, value bigint, id bigint")
+    keys = [F.col("grp").asc_nulls_first(), F.col("value").desc_nulls_last(), F.col("id").asc_nulls_first()]
+    sizes = [r["count"] for r in df.repartitionByRange(16, *keys).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * len(rows)
+
+
+def test_notebook_style_tables(spark):
+    # Made-up rows in the shapes of small notebook examples.
+    products = spark.createDataFrame([("Product A", 100), ("Product B", 200), ("Product C", 150)], ["product", "price"])
+    register_view(products, "products_t")
+    assert run_sql(spark, "SELECT * FROM products_t WHERE price > 100").count() == 2
+    assert run_sql(spark, "SELECT AVG(price) AS avg_price FROM products_t").first().avg_price == 150.0
+    jobs = spark.createDataFrame([("Ann", 25, "Dev"), ("Ben", 30, "Ops"), ("Cy", 35, "Dev")], ["Name", "Age", "Job"])
+    assert relational.keep_greater(jobs, "Age", 25).count() == 2
+    langs = spark.createDataFrame([("Spark", 2014), ("Python", 1991), ("Scala", 2003), ("Java", 1995)], ["Language", "Year"])
+    assert sorted(r.Language for r in relational.keep_greater(langs, "Year", 2000).collect()) == ["Scala", "Spark"]
