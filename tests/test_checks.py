@@ -28,6 +28,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture
 def people(spark):
+    # Made-up staff rows, one with no age or salary.
     return spark.createDataFrame(
         [("Alice", 25, 50000), ("Bob", 30, 60000), ("Charlie", 35, 70000), ("Diana", 28, 55000), ("Eve", None, None)],
         "name string, age bigint, salary bigint",

@@ -11,6 +11,7 @@ from tallyframe.operators import aggregates, ordering, relational, sinks, window
 from tallyframe.operators.ordering import asc, desc
 from tallyframe.operators.sql import register_view, run_sql
 
+# Made-up staff rows.
 STAFF = [("Alice", 25, 50000), ("Bob", 30, 60000), ("Charlie", 35, 70000), ("Diana", 28, 55000)]
 
 
@@ -113,6 +114,7 @@ def test_top_rows_plans_as_take_ordered(spark, staff):
     assert "TakeOrderedAndProject" in plan
 
 
+# Made-up pay rows in two departments.
 DEPARTMENTS = [("Alice", "Sales", 5000), ("Bob", "Sales", 6000), ("Charlie", "IT", 7000), ("Diana", "IT", 6500)]
 
 
