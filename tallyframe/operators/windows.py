@@ -101,6 +101,22 @@ def number_within(
     return numbered.withColumn(output, F.col(output).cast("int"))
 
 
+def top_numbered_within(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[SortKey],
+    k: int,
+    output: str = "row_number",
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with their 1-based position.
+
+    Planned with Spark's group limit: every task keeps at most ``k`` rows per group
+    before the shuffle, so a group's final sort sees at most ``k`` rows per task.
+    """
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*[key.expr() for key in order]))
+    return df.withColumn(output, position).where(F.col(output) <= k)
+
+
 def value_ranks(
     df: DataFrame,
     groups: Sequence[str],
