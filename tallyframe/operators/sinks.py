@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_COLLECT_CAP = 100_000
@@ -66,13 +65,3 @@ def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
         for i, field in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(rows, SCHEMA_LISTING)
-
-
-def column_names(df: DataFrame) -> list[str]:
-    """Column names in stored order."""
-    return list(df.columns)
-
-
-def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    """One row holding the number of rows of ``df``, NULL-bearing rows and copies included."""
-    return df.agg(F.count(F.lit(1)).alias(name))
