@@ -26,10 +26,17 @@ from tallyframe.sources.tables import load_table
 
 
 def standard_checks(tables_dir: str) -> list[Check]:
-    """The six checks, in report order; each builds its outcome for a given session."""
+    """The six checks, in report order; each builds its outcome for a given session.
+
+    Each table is loaded once per session for the whole list.
+    """
+    loaded: dict[tuple[int, str], tuple[SparkSession, DataFrame]] = {}
 
     def table(spark: SparkSession, name: str) -> DataFrame:
-        return load_table(spark, tables_dir, name)
+        key = (id(spark), name)
+        if key not in loaded or loaded[key][0] is not spark:
+            loaded[key] = (spark, load_table(spark, tables_dir, name))
+        return loaded[key][1]
 
     def engineering_ranks(spark: SparkSession) -> DataFrame:
         flags = windows.rank_flags(
