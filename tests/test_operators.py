@@ -277,3 +277,13 @@ def test_top_numbered_within_uses_a_group_limit(spark):
         ("", 6, 2), ("", 7, 1), ("a", 2, 1), ("a", 3, 2), ("b", 5, 1),
     ]
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_window_operators_on_empty_and_single_row_tables(spark):
+    empty = spark.createDataFrame([], "grp string, v bigint")
+    assert windows.number_within(empty, ["grp"], [desc("v")]).count() == 0
+    assert windows.rank_within(empty, ["grp"], [desc("v")]).count() == 0
+    assert windows.top_ranked_within(empty, ["grp"], [desc("v")], 3).count() == 0
+    one = spark.createDataFrame([(None, None)], "grp string, v bigint")
+    assert [r.row_number for r in windows.number_within(one, ["grp"], [desc("v")]).collect()] == [1]
+    assert [r["rank"] for r in windows.rank_within(one, ["grp"], [desc("v")]).collect()] == [1]
