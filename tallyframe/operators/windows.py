@@ -39,6 +39,18 @@ _COUNT = "__rows"
 _UPTO = "__upto"
 
 
+DEFAULT_SLICES = 200
+
+
+def slice_count(spark) -> int:
+    """Number of range slices: the session's shuffle partition count when it is a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_SLICES))
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return DEFAULT_SLICES
+
+
 def _group_keys(groups: Sequence[str]) -> list[Column]:
     return [asc(g, nulls_first=True).expr() for g in groups]
 
@@ -57,8 +69,7 @@ def running_count(
     With no weight this is ``row_number``. Work per task is bounded by one range of
     the sorted data, whatever the size of the largest group.
     """
-    spark = df.sparkSession
-    slices = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    slices = num_slices or slice_count(df.sparkSession)
     order_exprs = [k.expr() for k in order]
     ranged = df.repartitionByRange(slices, *_group_keys(groups), *order_exprs).withColumn(
         _PID, F.spark_partition_id()
