@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, attach
@@ -42,7 +42,7 @@ _UPTO = "__upto"
 DEFAULT_SLICES = 200
 
 
-def slice_count(spark) -> int:
+def slice_count(spark: SparkSession) -> int:
     """Number of range slices: the session's shuffle partition count when it is a number."""
     value = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_SLICES))
     try:
