@@ -4,10 +4,12 @@ A plain ``Window.partitionBy(group)`` sorts each group inside one task, so one
 department with a third of all rows becomes one task with a third of the data.
 These operators avoid that:
 
-* ``running_count`` range-partitions rows on ``(group, order)``. A large group is
-  cut into consecutive ranges handled by different tasks; each task numbers its
-  own slice, and a carry table with at most one row per Spark partition (proven
-  size, so it is broadcast) adds the rows of the same group in earlier slices.
+* ``number_within`` range-partitions rows on ``(group, order)``. A large group is
+  cut into consecutive ranges (slices) handled by different tasks; each task numbers
+  its own slice, and a small broadcast table adds the rows of the same group in
+  earlier slices. ``running_count`` does the same with a per-slice window and a
+  carry table bounded by the slice count, for weighted counts and for inputs with
+  too many groups to broadcast one row per group.
 * ``rank_within`` first pre-aggregates rows into ``(group, value)`` counts. The rank
   of a value is 1 plus the rows of higher values, a running count over that much
   smaller table, and the ranks are joined back onto the rows.
@@ -100,15 +102,71 @@ def running_count(
     return joined.withColumn(output, total).drop(_PID, _LOCAL, _CARRY)
 
 
+_OFFSET = "__offset"
+_ROW_ID = "__row_id"
+
+
+def _numbered_in_sorted_slices(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[SortKey],
+    output: str,
+    slices: int,
+) -> DataFrame:
+    """Row numbers from sorted range slices and a broadcast table of group runs.
+
+    A run is the part of one group inside one slice. Each slice is sorted locally,
+    and a row's position in it comes from ``monotonically_increasing_id``, whose
+    documented layout keeps the partition index in the upper bits and the record
+    number in the lower 33. The run table, computed from the same slices without
+    sorting them, gives each run's start within its slice (rows of earlier groups
+    there) and its carry (rows of the same group in earlier slices). One shuffle, one
+    sort, and every task handles exactly one slice. The caller guarantees the run
+    table (at most slices + groups rows) is small enough to broadcast.
+    """
+    keys = [*_group_keys(groups), *[k.expr() for k in order]]
+    ranged = df.repartitionByRange(slices, *keys)
+    positioned = ranged.sortWithinPartitions(*keys).withColumns(
+        {_PID: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()}
+    )
+    within_slice = Window.partitionBy(_PID).orderBy(*_group_keys(groups)).rowsBetween(Window.unboundedPreceding, -1)
+    across_slices = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        ranged.withColumn(_PID, F.spark_partition_id())
+        .groupBy(_PID, *groups)
+        .agg(F.count(F.lit(1)).alias(_SPAN))
+        .withColumn(_OFFSET, F.coalesce(F.sum(_SPAN).over(within_slice), F.lit(0)))
+        .withColumn(_CARRY, F.coalesce(F.sum(_SPAN).over(across_slices), F.lit(0)))
+        .select(_PID, *groups, _OFFSET, _CARRY)
+    )
+    joined = attach(positioned, runs, [_PID, *groups], how="inner", bounded=True)
+    in_slice = F.col(_ROW_ID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
+    number = in_slice - F.col(_OFFSET) + 1 + F.col(_CARRY)
+    return joined.withColumn(output, number).drop(_PID, _ROW_ID, _OFFSET, _CARRY)
+
+
 def number_within(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[SortKey],
     output: str = "row_number",
     num_slices: int | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Append a 1-based ``int`` position of each row within its group, in ``order``."""
-    numbered = running_count(df, groups, order, output, num_slices=num_slices)
+    """Append a 1-based ``int`` position of each row within its group, in ``order``.
+
+    The number of distinct groups is counted first (one narrow aggregate, stopped
+    past the limit). When the run table is then proven small, rows are numbered in
+    sorted range slices with one shuffle (``_numbered_in_sorted_slices``); otherwise
+    ``running_count`` numbers them with a per-slice window.
+    """
+    slices = num_slices or slice_count(df.sparkSession)
+    room = max_broadcast_rows - slices
+    few_groups = room > 0 and df.select(*groups).distinct().limit(room + 1).count() <= room
+    if few_groups:
+        numbered = _numbered_in_sorted_slices(df, groups, order, output, slices)
+    else:
+        numbered = running_count(df, groups, order, output, num_slices=slices)
     return numbered.withColumn(output, F.col(output).cast("int"))
 
 

@@ -287,3 +287,22 @@ def test_window_operators_on_empty_and_single_row_tables(spark):
     one = spark.createDataFrame([(None, None)], "grp string, v bigint")
     assert [r.row_number for r in windows.number_within(one, ["grp"], [desc("v")]).collect()] == [1]
     assert [r["rank"] for r in windows.rank_within(one, ["grp"], [desc("v")]).collect()] == [1]
+
+
+@pytest.mark.parametrize("limit", [20, 1_000_000])
+def test_number_within_both_paths(spark, limit):
+    rng = random.Random(3)
+    # Made-up rows: one large group and several small ones, some NULL keys and values.
+    rows = [
+        (rng.choice(["big"] * 6 + ["a", "b", None]), rng.choice([None, *range(30)]), i) for i in range(2000)
+    ]
+    df = spark.createDataFrame(rows, "grp string, value bigint, id bigint")
+    numbered = windows.number_within(
+        df, ["grp"], [desc("value"), asc("id")], num_slices=8, max_broadcast_rows=limit
+    )
+    got = {r.id: r.row_number for r in numbered.collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        expected.update({r[2]: i for i, r in enumerate(members, start=1)})
+    assert got == expected
