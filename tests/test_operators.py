@@ -306,3 +306,12 @@ def test_number_within_both_paths(spark, limit):
         members = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
         expected.update({r[2]: i for i, r in enumerate(members, start=1)})
     assert got == expected
+
+
+def test_global_numbering_and_ranking_without_groups(spark):
+    df = spark.createDataFrame([(i % 7, i) for i in range(50)], "v bigint, id bigint")
+    numbered = sorted((r.row_number, r.v, r.id) for r in windows.number_within(df, [], [desc("v"), asc("id")]).collect())
+    assert [n for n, _, _ in numbered] == list(range(1, 51))
+    assert [(v, i) for _, v, i in numbered] == sorted(((r[0], r[1]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    ranks = {(r.v, r["rank"]) for r in windows.rank_within(df, [], [desc("v")]).collect()}
+    assert ranks == {(v, 1 + sum(1 for i in range(50) if i % 7 > v)) for v in range(7)}
