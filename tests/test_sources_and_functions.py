@@ -182,3 +182,13 @@ def test_json_format_load_equals_direct_reader(spark):
     inferred = load_by_format(spark, "json", path)
     assert inferred.columns == ["age", "name"]
     assert inferred.where(F.col("age").isNull()).count() == 1
+
+
+def test_inferred_keys_may_not_collide_with_output_columns(spark):
+    import pytest
+
+    df = spark.createDataFrame([('{"corrupt": 1}',)], "line string")
+    with pytest.raises(ValueError, match="collide"):
+        read_json_lines_inferred(df, "line")
+    renamed = read_json_lines_inferred(df, "line", corrupt="bad_line")
+    assert renamed.columns == ["corrupt", "bad_line"]
