@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,8 +186,6 @@ def test_json_format_load_equals_direct_reader(spark):
 
 
 def test_inferred_keys_may_not_collide_with_output_columns(spark):
-    import pytest
-
     df = spark.createDataFrame([('{"corrupt": 1}',)], "line string")
     with pytest.raises(ValueError, match="collide"):
         read_json_lines_inferred(df, "line")
