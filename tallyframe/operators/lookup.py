@@ -44,6 +44,11 @@ def materialize(df: DataFrame) -> tuple[DataFrame, bool]:
         return df, False
 
 
+def within_rows(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; stops counting past the limit."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

@@ -11,8 +11,9 @@ These operators avoid that:
   carry table bounded by the slice count, for weighted counts and for inputs with
   too many groups to broadcast one row per group.
 * ``rank_within`` first pre-aggregates rows into ``(group, value)`` counts. The rank
-  of a value is 1 plus the rows of higher values, a running count over that much
-  smaller table, and the ranks are joined back onto the rows.
+  of a value is 1 plus the rows of higher values: a window over the counts when
+  their table is proven small, else a running count over range slices of it. The
+  ranks are joined back onto the rows, broadcast when small.
 * ``top_ranked_within`` keeps only the ``k`` highest distinct values per group,
   with a per-task group limit before the shuffle, so the lookup is tiny and the rows
   are never shuffled.
@@ -30,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, attach
+from tallyframe.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, attach, materialize, within_rows
 from tallyframe.operators.ordering import SortKey, asc
 
 _PID = "__slice"
@@ -186,23 +187,49 @@ def top_numbered_within(
     return df.withColumn(output, position).where(F.col(output) <= k)
 
 
+def _ranks_from_counts(
+    counts: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[SortKey],
+    output: str,
+    num_slices: int | None,
+    small: bool,
+) -> DataFrame:
+    values = [k.column for k in order]
+    if small:
+        # The whole counts table is within the broadcast limit, so even one group's
+        # distinct values are a bounded amount of work for one task.
+        before = Window.partitionBy(*groups).orderBy(*[k.expr() for k in order]).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        rank = (F.coalesce(F.sum(_COUNT).over(before), F.lit(0)) + 1).cast("int")
+        return counts.select(*groups, *values, rank.alias(output))
+    upto = running_count(counts, groups, order, _UPTO, weight=_COUNT, num_slices=num_slices)
+    rank = (F.col(_UPTO) - F.col(_COUNT) + 1).cast("int")
+    return upto.select(*groups, *values, rank.alias(output))
+
+
 def value_ranks(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[SortKey],
     output: str = "rank",
     num_slices: int | None = None,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per distinct ``(group, order values)`` with its rank: 1 + rows ordered before it.
 
     Ties share a rank and leave a gap after them; NULL values take the place their
-    ``SortKey`` gives them.
+    ``SortKey`` gives them. Rows are first counted per distinct value. When that
+    table holds at most ``max_rows`` rows (checked, after writing it to the
+    checkpoint folder when one is set) ranks come from a window over it; otherwise
+    from a running count over range slices of it.
     """
     values = [k.column for k in order]
     counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias(_COUNT))
-    upto = running_count(counts, groups, order, _UPTO, weight=_COUNT, num_slices=num_slices)
-    rank = (F.col(_UPTO) - F.col(_COUNT) + 1).cast("int")
-    return upto.select(*groups, *values, rank.alias(output))
+    counts, _ = materialize(counts)
+    small = within_rows(counts, max_rows)
+    return _ranks_from_counts(counts, groups, order, output, num_slices, small)
 
 
 def rank_within(
@@ -213,9 +240,20 @@ def rank_within(
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     num_slices: int | None = None,
 ) -> DataFrame:
-    """Append ``rank`` (as SQL ``rank()``) of each row within its group, in ``order``."""
-    ranks = value_ranks(df, groups, order, output, num_slices)
-    keys = [*groups, *[k.column for k in order]]
+    """Append ``rank`` (as SQL ``rank()``) of each row within its group, in ``order``.
+
+    The rank lookup has one row per distinct (group, value). When its size is within
+    ``max_broadcast_rows`` (checked) it is broadcast onto the rows, which are then
+    never shuffled; otherwise the join shuffles and adaptive execution splits skew.
+    """
+    values = [k.column for k in order]
+    counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias(_COUNT))
+    counts, _ = materialize(counts)
+    small = within_rows(counts, max_broadcast_rows)
+    ranks = _ranks_from_counts(counts, groups, order, output, num_slices, small)
+    keys = [*groups, *values]
+    if small:
+        return attach(df, ranks, keys, how="inner", bounded=True)
     return attach(df, ranks, keys, how="inner", max_broadcast_rows=max_broadcast_rows)
 
 

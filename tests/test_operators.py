@@ -315,3 +315,21 @@ def test_global_numbering_and_ranking_without_groups(spark):
     assert [(v, i) for _, v, i in numbered] == sorted(((r[0], r[1]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     ranks = {(r.v, r["rank"]) for r in windows.rank_within(df, [], [desc("v")]).collect()}
     assert ranks == {(v, 1 + sum(1 for i in range(50) if i % 7 > v)) for v in range(7)}
+
+
+@pytest.mark.parametrize("limit", [5, 1_000_000])
+def test_rank_within_both_paths(spark, limit):
+    rng = random.Random(5)
+    # Made-up rows: one large group, NULL keys and values, many ties.
+    rows = [(rng.choice(["big"] * 5 + ["a", None]), rng.choice([None, *range(12)]), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "grp string, value bigint, id bigint")
+    ranked = windows.rank_within(df, ["grp"], [desc("value")], num_slices=8, max_broadcast_rows=limit)
+    got = {r.id: r["rank"] for r in ranked.collect()}
+
+    def before(a, b):
+        if a is None:
+            return False
+        return b is None or a > b
+
+    expected = {i: 1 + sum(1 for g2, v2, _ in rows if g2 == g and before(v2, v)) for g, v, i in rows}
+    assert got == expected
