@@ -16,7 +16,8 @@ These operators avoid that:
   ranks are joined back onto the rows, broadcast when small.
 * ``top_ranked_within`` keeps only the ``k`` highest distinct values per group,
   with a per-task group limit before the shuffle, so the lookup is tiny and the rows
-  are never shuffled.
+  are never shuffled. ``top_numbered_within`` keeps the first ``k`` rows per group
+  the same way.
 * ``rank_flags`` answers "which ranks exist in one group" from the top ``k``
   distinct values alone.
 
