@@ -191,3 +191,10 @@ def test_inferred_keys_may_not_collide_with_output_columns(spark):
         read_json_lines_inferred(df, "line")
     renamed = read_json_lines_inferred(df, "line", corrupt="bad_line")
     assert renamed.columns == ["corrupt", "bad_line"]
+
+
+def test_parse_json_lines_takes_a_ddl_schema(spark):
+    # Made-up feed lines.
+    df = spark.createDataFrame([(1, '{"name": "Ann", "age": 3}'), (2, "oops")], "line_no bigint, line string")
+    rows = {r.line_no: tuple(r)[1:] for r in parse_json_lines(df, "line", "name string, age bigint", keep=["line_no"]).collect()}
+    assert rows == {1: ("Ann", 3, None), 2: (None, None, "oops")}
