@@ -59,6 +59,27 @@ def _group_keys(groups: Sequence[str]) -> list[Column]:
     return [asc(g, nulls_first=True).expr() for g in groups]
 
 
+def range_slices(df: DataFrame, keys: Sequence[Column], slices: int) -> DataFrame:
+    """``df`` range-partitioned on ``keys`` into ``slices`` slices, for use by several branches.
+
+    The numbering operators read the slices twice (rows and a run table), and both
+    reads must see the same slice boundaries. Spark reuses the one range exchange for
+    both when exchange reuse is on (the default). With reuse off, each copy would
+    sample its own boundaries, so the slices are written once to the checkpoint
+    folder instead, keeping their partitioning, and both branches read that.
+    """
+    ranged = df.repartitionByRange(slices, *keys)
+    reuse = df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").strip().lower() == "true"
+    if reuse:
+        return ranged
+    written, ok = materialize(ranged)
+    if not ok:
+        raise RuntimeError(
+            "range-sliced numbering needs spark.sql.exchange.reuse=true or a spark.checkpoint.dir"
+        )
+    return written
+
+
 def running_count(
     df: DataFrame,
     groups: Sequence[str],
@@ -75,7 +96,7 @@ def running_count(
     """
     slices = num_slices or slice_count(df.sparkSession)
     order_exprs = [k.expr() for k in order]
-    ranged = df.repartitionByRange(slices, *_group_keys(groups), *order_exprs).withColumn(
+    ranged = range_slices(df, [*_group_keys(groups), *order_exprs], slices).withColumn(
         _PID, F.spark_partition_id()
     )
     local_window = Window.partitionBy(_PID, *groups).orderBy(*order_exprs)
@@ -127,7 +148,7 @@ def _numbered_in_sorted_slices(
     table (at most slices + groups rows) is small enough to broadcast.
     """
     keys = [*_group_keys(groups), *[k.expr() for k in order]]
-    ranged = df.repartitionByRange(slices, *keys)
+    ranged = range_slices(df, keys, slices)
     positioned = ranged.sortWithinPartitions(*keys).withColumns(
         {_PID: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()}
     )

@@ -333,3 +333,20 @@ def test_rank_within_both_paths(spark, limit):
 
     expected = {i: 1 + sum(1 for g2, v2, _ in rows if g2 == g and before(v2, v)) for g, v, i in rows}
     assert got == expected
+
+
+def test_numbering_without_exchange_reuse_reads_written_slices(spark):
+    rng = random.Random(9)
+    # Made-up rows: a large group and a small one.
+    rows = [(rng.choice(["big", "big", "small"]), rng.randrange(40), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, value bigint, id bigint")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = windows.number_within(df, ["grp"], [desc("value"), asc("id")], num_slices=12)
+        ranked = windows.rank_within(df, ["grp"], [desc("value")], num_slices=12, max_broadcast_rows=3)
+        got_numbers = {r.id: r.row_number for r in numbered.collect()}
+        got_ranks = {r.id: r["rank"] for r in ranked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got_numbers == _brute_force_numbers(rows)
+    assert got_ranks == {i: 1 + sum(1 for g2, v2, _ in rows if g2 == g and v2 > v) for g, v, i in rows}
