@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# Column types with a natural order, profiled when no columns are named.
+_ORDERED = (*_NUMERIC, T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def row_count(df: DataFrame, name: str = "n") -> DataFrame:
@@ -117,8 +119,10 @@ def describe_columns(
 ) -> DataFrame:
     """A typed ``describe``: one row per column with n, mean, stddev, min and max.
 
-    Numeric columns get mean and sample standard deviation; every other column gets
-    NULL there. ``min_value`` and ``max_value`` are text: integers written in decimal,
+    Without ``columns``, every column of an ordered type (numbers, text, booleans,
+    dates, timestamps) is profiled; nested and binary columns are skipped. Numeric
+    columns get mean and sample standard deviation; every other column gets NULL
+    there. ``min_value`` and ``max_value`` are text: integers written in decimal,
     strings compared by code point. All statistics for all columns come from one
     aggregate, then its single result row is unpivoted into one row per column.
 
@@ -128,8 +132,11 @@ def describe_columns(
     13-digit employee numbers, unshifted double-precision moments lose about seven
     significant digits.
     """
-    names = list(columns) if columns is not None else list(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
+    if columns is None:
+        names = [f.name for f in df.schema.fields if isinstance(f.dataType, _ORDERED)]
+    else:
+        names = list(columns)
     numeric_names = [n for n in names if isinstance(types[n], _NUMERIC)]
     shifts = _shifts(df, numeric_names)
     stats: list[Column] = [F.count(F.lit(1)).alias("__rows")]

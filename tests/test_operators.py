@@ -350,3 +350,8 @@ def test_numbering_without_exchange_reuse_reads_written_slices(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     assert got_numbers == _brute_force_numbers(rows)
     assert got_ranks == {i: 1 + sum(1 for g2, v2, _ in rows if g2 == g and v2 > v) for g, v, i in rows}
+
+
+def test_describe_skips_nested_columns_by_default(spark):
+    df = spark.createDataFrame([(1, "a", {"k": 1}, [1, 2])], "n bigint, s string, m map<string,int>, a array<int>")
+    assert [r.summary_column for r in aggregates.describe_columns(df).collect()] == ["n", "s"]
