@@ -94,9 +94,14 @@ LANGUAGES_AFTER_2000_SQL = "SELECT * FROM languages WHERE year > 2000"
 
 
 def rows_to_table(spark: SparkSession, tables_dir: str, cap: int = sinks.DEFAULT_COLLECT_CAP) -> DataFrame:
-    """Collect the languages as plain tuples and rebuild a table from them and column names."""
-    tuples = local.gather_tuples(_languages(spark, tables_dir).select("language", "year"), cap)
-    return local.rows_to_table(spark, tuples, ["language", "year"])
+    """Collect the languages as plain tuples and rebuild a table from them and column names.
+
+    Types are inferred from the values; the stored types are used only when inference
+    cannot decide (no rows, or a column that is NULL everywhere).
+    """
+    stored = _languages(spark, tables_dir).select("language", "year")
+    tuples = local.gather_tuples(stored, cap)
+    return local.rows_to_table(spark, tuples, ["language", "year"], fallback_schema=stored.schema)
 
 
 ROWS_TO_TABLE_SQL = "SELECT language, year FROM languages"

@@ -37,16 +37,23 @@ def rows_to_table(
     spark: SparkSession,
     rows: Iterable[Sequence[Any]],
     columns: Sequence[str] | T.StructType | str,
+    fallback_schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """Build a table from row tuples and column names, inferring types from every row.
 
-    Pass a ``StructType`` or DDL string instead of names when inference cannot work:
-    an empty input, a column that is NULL in every row, or ints mixed with floats.
+    Inference cannot work on an empty input, a column that is NULL in every row, or
+    ints mixed with floats. Pass a ``StructType`` or DDL string instead of names to
+    skip it, or a ``fallback_schema`` to use only when inference fails.
     """
     data = [tuple(r) for r in rows]
     if isinstance(columns, (T.StructType, str)):
         return spark.createDataFrame(data, columns)
-    return spark.createDataFrame(data, list(columns))
+    try:
+        return spark.createDataFrame(data, list(columns))
+    except (TypeError, ValueError):
+        if fallback_schema is None:
+            raise
+        return spark.createDataFrame(data, fallback_schema)
 
 
 def values_to_table(

@@ -198,3 +198,14 @@ def test_parse_json_lines_takes_a_ddl_schema(spark):
     df = spark.createDataFrame([(1, '{"name": "Ann", "age": 3}'), (2, "oops")], "line_no bigint, line string")
     rows = {r.line_no: tuple(r)[1:] for r in parse_json_lines(df, "line", "name string, age bigint", keep=["line_no"]).collect()}
     assert rows == {1: ("Ann", 3, None), 2: (None, None, "oops")}
+
+
+def test_rows_to_table_falls_back_only_when_inference_fails(spark):
+    fallback = "label string, n bigint"
+    assert local.rows_to_table(spark, [], ["label", "n"], fallback_schema=fallback).count() == 0
+    only_nulls = local.rows_to_table(spark, [("a", None)], ["label", "n"], fallback_schema=fallback)
+    assert only_nulls.dtypes == [("label", "string"), ("n", "bigint")]
+    inferred = local.rows_to_table(spark, [("a", 1.5)], ["label", "n"], fallback_schema=fallback)
+    assert inferred.dtypes == [("label", "string"), ("n", "double")]
+    with pytest.raises((TypeError, ValueError)):
+        local.rows_to_table(spark, [], ["label", "n"])
