@@ -22,7 +22,9 @@ These operators avoid that:
   distinct values alone.
 
 Rows that tie on every order key get consecutive numbers in an open order, which is
-only well defined when such rows are identical; callers order by enough keys.
+only well defined when such rows are identical; callers order by enough keys. Such
+ties, copies included, are still spread over slices: a per-row id is the last range
+key.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ _SPAN = "__span"
 _CARRY = "__carry"
 _COUNT = "__rows"
 _UPTO = "__upto"
+# A per-row id appended as the last range key, so that rows equal on every key
+# (copies) can still be cut into different slices.
+_TIE = "__tie"
 
 
 DEFAULT_SLICES = 200
@@ -96,10 +101,11 @@ def running_count(
     """
     slices = num_slices or slice_count(df.sparkSession)
     order_exprs = [k.expr() for k in order]
-    ranged = range_slices(df, [*_group_keys(groups), *order_exprs], slices).withColumn(
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    ranged = range_slices(tied, [*_group_keys(groups), *order_exprs, F.col(_TIE)], slices).withColumn(
         _PID, F.spark_partition_id()
     )
-    local_window = Window.partitionBy(_PID, *groups).orderBy(*order_exprs)
+    local_window = Window.partitionBy(_PID, *groups).orderBy(*order_exprs, F.col(_TIE))
     if weight is None:
         local = F.row_number().over(local_window).cast("bigint")
         span = F.count(F.lit(1))
@@ -122,7 +128,7 @@ def running_count(
     # carry table has fewer rows than there are slices.
     joined = attach(numbered, carries, [_PID, *groups], how="left", bounded=True)
     total = F.col(_LOCAL) + F.coalesce(F.col(_CARRY), F.lit(0))
-    return joined.withColumn(output, total).drop(_PID, _LOCAL, _CARRY)
+    return joined.withColumn(output, total).drop(_PID, _LOCAL, _CARRY, _TIE)
 
 
 _OFFSET = "__offset"
@@ -147,8 +153,8 @@ def _numbered_in_sorted_slices(
     sort, and every task handles exactly one slice. The caller guarantees the run
     table (at most slices + groups rows) is small enough to broadcast.
     """
-    keys = [*_group_keys(groups), *[k.expr() for k in order]]
-    ranged = range_slices(df, keys, slices)
+    keys = [*_group_keys(groups), *[k.expr() for k in order], F.col(_TIE)]
+    ranged = range_slices(df.withColumn(_TIE, F.monotonically_increasing_id()), keys, slices)
     positioned = ranged.sortWithinPartitions(*keys).withColumns(
         {_PID: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()}
     )
@@ -165,7 +171,7 @@ def _numbered_in_sorted_slices(
     joined = attach(positioned, runs, [_PID, *groups], how="inner", bounded=True)
     in_slice = F.col(_ROW_ID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     number = in_slice - F.col(_OFFSET) + 1 + F.col(_CARRY)
-    return joined.withColumn(output, number).drop(_PID, _ROW_ID, _OFFSET, _CARRY)
+    return joined.withColumn(output, number).drop(_PID, _ROW_ID, _OFFSET, _CARRY, _TIE)
 
 
 def number_within(

@@ -355,3 +355,16 @@ def test_numbering_without_exchange_reuse_reads_written_slices(spark):
 def test_describe_skips_nested_columns_by_default(spark):
     df = spark.createDataFrame([(1, "a", {"k": 1}, [1, 2])], "n bigint, s string, m map<string,int>, a array<int>")
     assert [r.summary_column for r in aggregates.describe_columns(df).collect()] == ["n", "s"]
+
+
+def test_numbering_splits_a_group_of_copies(spark):
+    # Made-up rows: 3,000 identical copies in one group, plus a few other rows.
+    rows = [("hot", 5, 1)] * 3000 + [("hot", 7, 2), ("cold", 1, 3), ("cold", 1, 4)]
+    df = spark.createDataFrame(rows, "grp string, value bigint, id bigint")
+    for limit in (1_000_000, 3):
+        numbered = windows.number_within(df, ["grp"], [desc("value"), asc("id")], num_slices=8, max_broadcast_rows=limit)
+        got = sorted((r.grp, r.row_number) for r in numbered.collect())
+        assert got == sorted([("hot", n) for n in range(1, 3002)] + [("cold", 1), ("cold", 2)])
+    keys = [F.col("grp"), F.col("value").desc(), F.col("id"), F.monotonically_increasing_id()]
+    sizes = [r["count"] for r in df.repartitionByRange(8, *keys).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1000
