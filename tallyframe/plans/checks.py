@@ -15,6 +15,7 @@ one job; only if that job fails are they rerun one by one to isolate the failure
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -160,11 +161,20 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], raise_on_failure: b
     """
     outcome: dict[int, tuple[bool, str | None]] = {}
     planned: dict[int, DataFrame] = {}
-    for position, check in enumerate(checks, start=1):
+
+    def plan(position: int, check: Check) -> tuple[int, DataFrame | None, str | None]:
         try:
-            planned[position] = _outcome(check.build(spark), position)
+            return position, _outcome(check.build(spark), position), None
         except Exception as error:
-            outcome[position] = (False, _message(error))
+            return position, None, _message(error)
+
+    # Planning a check is driver-side analysis; the checks are planned side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(checks)))) as pool:
+        for position, frame, error in pool.map(lambda pc: plan(*pc), enumerate(checks, start=1)):
+            if frame is None:
+                outcome[position] = (False, error)
+            else:
+                planned[position] = frame
     if planned:
         try:
             together = reduce(DataFrame.unionByName, planned.values())
