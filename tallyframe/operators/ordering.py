@@ -85,12 +85,25 @@ def first_row(df: DataFrame, order: Sequence[SortKey | str]) -> DataFrame:
     return top_rows(df, order, 1)
 
 
+TOP_K_POSITIONS = 10_000
+
+
 def row_at(df: DataFrame, order: Sequence[SortKey | str], position: int) -> DataFrame:
-    """At most one row: the one at ``position`` of ``order``; negative counts from the end."""
+    """At most one row: the one at ``position`` of ``order``; negative counts from the end.
+
+    Near either end this is a bounded top-k (each task keeps ``position + 1`` rows).
+    Deeper positions number the whole table in range slices instead, so no task
+    holds more than its slice.
+    """
     keys = _keys(order)
     if position < 0:
         keys = [k.reversed() for k in keys]
         position = -position - 1
+    if position >= TOP_K_POSITIONS:
+        from tallyframe.operators.windows import number_within
+
+        numbered = number_within(df, [], keys, output="__position")
+        return numbered.where(F.col("__position") == position + 1).drop("__position")
     ordered = df.orderBy(*[k.expr() for k in keys])
     if position:
         ordered = ordered.offset(position)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,11 +102,14 @@ def expect_contains(
 ) -> DataFrame:
     """One row per value ``(value, found, passed)``: some row meeting ``where`` has it.
 
-    Values are compared exactly. All values are tested in one aggregate over one
-    scan; the column and condition are pushed to the scan.
+    Values are compared exactly. A short list is tested in one aggregate over one
+    scan; a long one (over ``MANY_VALUES``) with a hashed ``isin`` filter and a join
+    of the few values found onto the list. The column and condition reach the scan.
     """
     condition = F.lit(True) if where is None else (F.expr(where) if isinstance(where, str) else where)
     scoped = df.where(condition).select(column)
+    if len(values) > MANY_VALUES:
+        return _expect_many(df.sparkSession, scoped, column, values)
     found = scoped.agg(
         *[F.coalesce(F.bool_or(F.col(column) == F.lit(v)), F.lit(False)).alias(f"__f{i}") for i, v in enumerate(values)]
     )
@@ -117,6 +120,21 @@ def expect_contains(
     return found.select(F.inline(entries), everything.alias("passed"))
 
 
+MANY_VALUES = 64
+
+
+def _expect_many(spark: SparkSession, scoped: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
+    """``expect_contains`` for a long value list: one hashed ``isin`` filter at the scan,
+    the distinct values found (at most one row per listed value), and a join onto the list.
+    """
+    wanted = spark.createDataFrame([(v,) for v in dict.fromkeys(values)], scoped.select(F.col(column).alias("value")).schema)
+    present = scoped.where(F.col(column).isin(list(values))).select(F.col(column).alias("__found")).distinct()
+    listed = wanted.join(F.broadcast(present), F.col("value") == F.col("__found"), "left")
+    flagged = listed.select("value", F.col("__found").isNotNull().alias("found"))
+    everything = F.min(F.col("found").cast("int")).over(Window.partitionBy()) == 1
+    return flagged.select("value", "found", F.coalesce(everything, F.lit(True)).alias("passed"))
+
+
 CheckBuilder = Callable[[SparkSession], DataFrame]
 
 

@@ -124,3 +124,14 @@ def test_command_line_exit_status(data_dir):
     )
     assert result.returncode == 1, result.stderr[-2000:]
     assert "FAIL roster_bonus" in result.stdout and "total" not in result.stderr
+
+
+def test_expect_contains_with_a_long_value_list(spark):
+    df = spark.range(0, 500).select((F.col("id") % 97).alias("v"), (F.col("id") % 2).alias("even"))
+    values = list(range(90, 190))
+    long_form = {r.value: r.found for r in expect_contains(df, "v", values, "even = 0").collect()}
+    assert len(long_form) == len(values)
+    expected = {v: any(i % 97 == v and i % 2 == 0 for i in range(500)) for v in values}
+    assert long_form == expected
+    assert {r.passed for r in expect_contains(df, "v", values).collect()} == {False}
+    assert {r.passed for r in expect_contains(df, "v", list(range(70))).collect()} == {True}

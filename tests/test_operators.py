@@ -368,3 +368,15 @@ def test_numbering_splits_a_group_of_copies(spark):
     keys = [F.col("grp"), F.col("value").desc(), F.col("id"), F.monotonically_increasing_id()]
     sizes = [r["count"] for r in df.repartitionByRange(8, *keys).groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1000
+
+
+def test_value_at_deep_positions_use_global_numbering(spark, monkeypatch):
+    rows = [(i % 13, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "v bigint, id bigint")
+    order = [desc("v"), asc("id")]
+    expected = sorted(rows, key=lambda r: (-r[0], r[1]))
+    shallow = {p: ordering.value_at(df, order, p, ["id"]).first().id for p in (0, 5, 120, -1, -7)}
+    monkeypatch.setattr(ordering, "TOP_K_POSITIONS", 2)
+    deep = {p: ordering.value_at(df, order, p, ["id"]).first().id for p in (0, 5, 120, -1, -7)}
+    assert shallow == deep == {p: expected[p][1] for p in (0, 5, 120, -1, -7)}
+    assert ordering.value_at(df, order, 400, ["id"]).first().id is None
