@@ -71,13 +71,23 @@ def sort_rows(df: DataFrame, order: Sequence[SortKey | str], split_ties: bool =
     )
 
 
+TOP_K_POSITIONS = 10_000
+
+
 def top_rows(df: DataFrame, order: Sequence[SortKey | str], n: int) -> DataFrame:
     """The first ``n`` rows of ``order``, returned in that order.
 
-    Plans as ``TakeOrderedAndProject``: each task keeps its own top ``n`` and only
-    those are merged, so the cost is one scan and ``n`` rows per task.
+    Up to ``TOP_K_POSITIONS`` rows this plans as ``TakeOrderedAndProject``: each task
+    keeps its own top ``n`` and only those are merged. For larger ``n`` the table is
+    numbered in range slices and the first ``n`` positions are kept, so no task holds
+    more than its slice.
     """
-    return df.orderBy(*_exprs(order)).limit(n)
+    if n <= TOP_K_POSITIONS:
+        return df.orderBy(*_exprs(order)).limit(n)
+    from tallyframe.operators.windows import number_within
+
+    numbered = number_within(df, [], _keys(order), output="__position")
+    return numbered.where(F.col("__position") <= n).orderBy("__position").drop("__position")
 
 
 def first_row(df: DataFrame, order: Sequence[SortKey | str]) -> DataFrame:
@@ -85,9 +95,6 @@ def first_row(df: DataFrame, order: Sequence[SortKey | str]) -> DataFrame:
     return top_rows(df, order, 1)
 
 
-TOP_K_POSITIONS = 10_000
-
-
 def row_at(df: DataFrame, order: Sequence[SortKey | str], position: int) -> DataFrame:
     """At most one row: the one at ``position`` of ``order``; negative counts from the end.
 

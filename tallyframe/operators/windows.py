@@ -60,6 +60,15 @@ def slice_count(spark: SparkSession) -> int:
         return DEFAULT_SLICES
 
 
+def group_limit_threshold(spark: SparkSession) -> int:
+    """The largest k for which Spark plans ``row_number() <= k`` with a per-task limit."""
+    value = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
+    try:
+        return int(value)
+    except ValueError:
+        return 1000
+
+
 def _group_keys(groups: Sequence[str]) -> list[Column]:
     return [asc(g, nulls_first=True).expr() for g in groups]
 
@@ -210,7 +219,12 @@ def top_numbered_within(
 
     Planned with Spark's group limit: every task keeps at most ``k`` rows per group
     before the shuffle, so a group's final sort sees at most ``k`` rows per task.
+    Spark applies that limit only up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); a larger ``k`` numbers the rows in range slices instead.
     """
+    if k > group_limit_threshold(df.sparkSession):
+        numbered = number_within(df, groups, order, output)
+        return numbered.where(F.col(output) <= k)
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*[key.expr() for key in order]))
     return df.withColumn(output, position).where(F.col(output) <= k)
 
@@ -300,6 +314,8 @@ def top_value_ranks(
     per-task group limit before the shuffle: each task sends at most ``k`` values per
     group, however large the group. Ranks follow from the counts of those few values.
     """
+    if k > group_limit_threshold(df.sparkSession):
+        return value_ranks(df, groups, order, output).where(F.col(output) <= k)
     values = [key.column for key in order]
     order_exprs = [key.expr() for key in order]
     counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias(_COUNT))

@@ -380,3 +380,29 @@ def test_value_at_deep_positions_use_global_numbering(spark, monkeypatch):
     deep = {p: ordering.value_at(df, order, p, ["id"]).first().id for p in (0, 5, 120, -1, -7)}
     assert shallow == deep == {p: expected[p][1] for p in (0, 5, 120, -1, -7)}
     assert ordering.value_at(df, order, 400, ["id"]).first().id is None
+
+
+def test_large_k_routes_through_slices(spark, monkeypatch):
+    rng = random.Random(21)
+    # Made-up rows with ties and NULLs in two groups.
+    rows = [(rng.choice(["a", "b"]), rng.choice([None, *range(8)]), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "grp string, v bigint, id bigint")
+    order = [desc("v"), asc("id")]
+    small_k = {
+        "rows": [r.id for r in ordering.top_rows(df, order, 150).collect()],
+        "numbered": sorted(r.id for r in windows.top_numbered_within(df, ["grp"], order, 60).collect()),
+        "ranked": sorted(r.id for r in windows.top_ranked_within(df, ["grp"], [desc("v")], 60).collect()),
+    }
+    monkeypatch.setattr(ordering, "TOP_K_POSITIONS", 10)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "5")
+    try:
+        large_k = {
+            "rows": [r.id for r in ordering.top_rows(df, order, 150).collect()],
+            "numbered": sorted(r.id for r in windows.top_numbered_within(df, ["grp"], order, 60).collect()),
+            "ranked": sorted(r.id for r in windows.top_ranked_within(df, ["grp"], [desc("v")], 60).collect()),
+        }
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert small_k == large_k
+    expected = [r[2] for r in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))[:150]]
+    assert small_k["rows"] == expected
