@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
+from tallyframe.operators.ordering import SortKey, top_rows
+
 DEFAULT_COLLECT_CAP = 100_000
 
 
@@ -34,14 +36,10 @@ def collect_rows(df: DataFrame, cap: int = DEFAULT_COLLECT_CAP) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-def preview(df: DataFrame, order: Sequence[Column | str] = (), n: int = 20) -> DataFrame:
-    """The leading ``n`` rows, in ``order`` when given.
-
-    With an order this plans as ``TakeOrderedAndProject``: each task keeps its own
-    top ``n`` and only those reach the final merge.
-    """
+def preview(df: DataFrame, order: Sequence[SortKey | str] = (), n: int = 20) -> DataFrame:
+    """The leading ``n`` rows, in ``order`` when given (see ``ordering.top_rows``)."""
     if order:
-        df = df.orderBy(*order)
+        return top_rows(df, order, n)
     return df.limit(n)
 
 
