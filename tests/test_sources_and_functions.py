@@ -209,3 +209,19 @@ def test_rows_to_table_falls_back_only_when_inference_fails(spark):
     assert inferred.dtypes == [("label", "string"), ("n", "double")]
     with pytest.raises((TypeError, ValueError)):
         local.rows_to_table(spark, [], ["label", "n"])
+
+
+def test_range_partitions_and_value_types(spark):
+    ranged = local.integer_range(spark, 0, 100, 1, num_partitions=4)
+    assert ranged.select(F.spark_partition_id()).distinct().count() == 4 and ranged.count() == 100
+    assert local.values_to_table(spark, [1, 2]).dtypes == [("value", "bigint")]
+    assert local.values_to_table(spark, ["x"], "string", column="label").dtypes == [("label", "string")]
+
+
+def test_load_by_format_passes_reader_options(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "langs.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        # Made-up rows in the shape of a small language list.
+        handle.write("language,year\nSpark,2014\nPython,1991\n")
+    df = load_by_format(spark, "csv", path, "language string, year bigint", {"header": "true"})
+    assert sorted(map(tuple, df.collect())) == [("Python", 1991), ("Spark", 2014)]
