@@ -200,7 +200,10 @@ def number_within(
     """
     slices = num_slices or slice_count(df.sparkSession)
     room = max_broadcast_rows - slices
-    few_groups = room > 0 and df.select(*groups).distinct().limit(room + 1).count() <= room
+    if not groups:
+        few_groups = room > 0
+    else:
+        few_groups = room > 0 and df.select(*groups).distinct().limit(room + 1).count() <= room
     if few_groups:
         numbered = _numbered_in_sorted_slices(df, groups, order, output, slices)
     else:
