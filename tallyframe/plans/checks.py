@@ -100,12 +100,13 @@ def expect_contains(
     values: Sequence[Any],
     where: Column | str | None = None,
 ) -> DataFrame:
-    """One row per value ``(value, found, passed)``: some row meeting ``where`` has it.
+    """One row per distinct value ``(value, found, passed)``: some row meeting ``where`` has it.
 
     Values are compared exactly. A short list is tested in one aggregate over one
     scan; a long one (over ``MANY_VALUES``) with a hashed ``isin`` filter and a join
     of the few values found onto the list. The column and condition reach the scan.
     """
+    values = list(dict.fromkeys(values))
     condition = F.lit(True) if where is None else (F.expr(where) if isinstance(where, str) else where)
     scoped = df.where(condition).select(column)
     if len(values) > MANY_VALUES:

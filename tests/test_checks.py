@@ -135,3 +135,8 @@ def test_expect_contains_with_a_long_value_list(spark):
     assert long_form == expected
     assert {r.passed for r in expect_contains(df, "v", values).collect()} == {False}
     assert {r.passed for r in expect_contains(df, "v", list(range(70))).collect()} == {True}
+
+
+def test_expect_contains_lists_each_value_once(spark, people):
+    short = [r.value for r in expect_contains(people, "name", ["Bob", "Bob", "Ann"]).collect()]
+    assert sorted(short) == ["Ann", "Bob"]
