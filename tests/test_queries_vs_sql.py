@@ -122,3 +122,14 @@ def test_describe_layout_agrees_with_the_typed_profile(spark, data_dir, table_se
     assert float(layout["stddev"].age) == pytest.approx(age.stddev, rel=1e-6)
     assert (layout["min"].age, layout["max"].age) == (age.min_value, age.max_value)
     assert (layout["min"].name, layout["max"].name) == (name.min_value, name.max_value)
+
+
+def test_collect_rows_refuses_above_its_cap(spark, data_dir):
+    from tallyframe.operators.sinks import TooManyRowsError
+
+    tables = os.path.join(data_dir, "sf0.01")
+    assert catalog.collect_rows(spark, tables, cap=62).count() == 62
+    with pytest.raises(TooManyRowsError):
+        catalog.collect_rows(spark, tables, cap=61)
+    with pytest.raises(TooManyRowsError):
+        catalog.rows_to_table(spark, tables, cap=10)
