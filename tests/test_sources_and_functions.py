@@ -225,3 +225,14 @@ def test_load_by_format_passes_reader_options(spark):
         handle.write("language,year\nSpark,2014\nPython,1991\n")
     df = load_by_format(spark, "csv", path, "language string, year bigint", {"header": "true"})
     assert sorted(map(tuple, df.collect())) == [("Python", 1991), ("Spark", 2014)]
+
+
+def test_required_fields_appear_even_when_no_line_has_them(spark):
+    from tallyframe.plans.feeds import PAYROLL_FIELDS
+
+    # Made-up payroll lines with no salary key anywhere.
+    df = spark.createDataFrame([(1, '{"name": "Ann"}'), (2, ""), (3, "cut {")], "line_no bigint, line string")
+    parsed = read_json_lines_inferred(df, "line", keep=["line_no"], required=PAYROLL_FIELDS)
+    assert dict(parsed.dtypes)["salary"] == "bigint"
+    rows = {r.line_no: (r.name, r.salary, r.corrupt) for r in parsed.collect()}
+    assert rows == {1: ("Ann", None, None), 3: (None, None, "cut {")}
