@@ -148,7 +148,8 @@ def judged_documents(documents: DataFrame) -> DataFrame:
     words lie in repeated three-word windows. It is also rejected when boilerplate lines
     leave less than 40 % of its text.
     """
-    measured = document_measures(documents)
+    # Written out, so that no later filter computes the measures a second time.
+    measured = stored(document_measures(documents))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
