@@ -23,7 +23,7 @@ BLOCK_WORDS = 64
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 #: Rows that one task numbers; larger sources are numbered in several parts.
-NUMBERED_TOGETHER = 20_000
+NUMBERED_TOGETHER = 2_000
 SLOTS_PER_SHARD = 50_000
 
 
