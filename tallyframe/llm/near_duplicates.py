@@ -130,7 +130,7 @@ def full_sets(documents: DataFrame, ids: DataFrame, width: int, key: str, text:
 
 
 def _children(node: Column, signature: Column) -> Column:
-    """The nodes below ``node``: one chosen place of the signature, and one time in four a second."""
+    """The nodes below a root: one chosen place of the signature, and one time in four a second."""
     place = lambda salt: F.pmod(F.xxhash64(node, F.lit(salt)), F.lit(PLACES)).cast("int")
     child = lambda salt: F.xxhash64(node, place(salt), F.get(signature, place(salt)))
     return F.when(F.pmod(F.xxhash64(node), F.lit(4)) == 0, F.array(child("first"), child("second"))).otherwise(
@@ -138,6 +138,12 @@ def _children(node: Column, signature: Column) -> Column:
     )
 
 
+def _child(node: Column, signature: Column) -> Column:
+    """The node below a large one, by one chosen place, so that alike classes do not multiply."""
+    place = F.pmod(F.xxhash64(node, F.lit("first")), F.lit(PLACES)).cast("int")
+    return F.xxhash64(node, place, F.get(signature, place))
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     least = PLACES * (percent / 100 - AGREEING_MARGIN)
@@ -239,7 +245,7 @@ def duplicate_groups(
             "id", "signature", "node"
         )
         for _ in range(STEPS_DOWN):
-            level = level.select("id", "signature", F.explode(_children(F.col("node"), F.col("signature"))).alias("node"))
+            level = level.withColumn("node", _child(F.col("node"), F.col("signature")))
         level = level.select("id", "node")
         # Further down, each node has a pivot of its own.
         pivot = F.min_by("id", F.xxhash64("node", "id"))
