@@ -7,7 +7,6 @@ the caller's own session, on one machine or a cluster. Subpackages:
 * ``operators`` -- projections, filters, aggregates, orderings, rankings, sinks, SQL
 * ``functions`` -- column expressions and guarded Python UDFs
 * ``plans``     -- the named jobs over the HR tables, and declarative table checks
-* ``streaming`` -- no sources or sinks of its own; row-level operators also run on streams
 
 The most used functions are importable from the package itself.
 """

@@ -15,8 +15,3 @@ def exact_square(col: Column | str) -> Column:
     """
     x = F.col(col).cast("bigint") if isinstance(col, str) else col.cast("bigint")
     return F.try_multiply(x, x)
-
-
-def within_int32(col: Column) -> Column:
-    """``col`` as ``int`` when it fits in 32 bits, else NULL."""
-    return F.when(col.between(-(2**31), 2**31 - 1), col.cast("int"))

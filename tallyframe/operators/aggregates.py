@@ -91,25 +91,12 @@ def _as_text(value: Column, dtype: T.DataType) -> Column:
     return value.cast("string")
 
 
-SHIFT_SAMPLE_ROWS = 1000
-
-
 def _shifts(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
-    """A value from inside each named column's range, to centre it on.
-
-    Taken from the first rows of the table (a bounded ``limit``, which reads only as
-    many partitions as it needs); a column with no value there is not shifted.
-    """
+    """The mean of each named column, to centre it on; 0 for a column without values."""
     if not names:
         return {}
-    rows = df.select(*[F.col(n).cast("double").alias(f"__v{i}") for i, n in enumerate(names)]).limit(
-        SHIFT_SAMPLE_ROWS
-    ).collect()
-    shifts = {}
-    for i, name in enumerate(names):
-        present = [r[f"__v{i}"] for r in rows if r[f"__v{i}"] is not None]
-        shifts[name] = present[0] if present else 0.0
-    return shifts
+    means = df.agg(*[F.avg(F.col(name).cast("double")) for name in names]).first()
+    return {name: mean or 0.0 for name, mean in zip(names, means)}
 
 
 def describe_columns(
@@ -126,8 +113,8 @@ def describe_columns(
     strings compared by code point. All statistics for all columns come from one
     aggregate, then its single result row is unpivoted into one row per column.
 
-    The standard deviation is taken over values shifted by one value of the column,
-    read from the first rows of the table. The shift does not change the result but
+    The standard deviation is taken over values shifted by the column's mean, which an
+    earlier pass over the whole table gives. The shift does not change the result but
     keeps the running moments small: for large values with a small spread, such as
     13-digit employee numbers, unshifted double-precision moments lose about seven
     significant digits.

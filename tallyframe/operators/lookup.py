@@ -3,8 +3,7 @@
 The lookup side (per-group ranks, per-partition offsets) is an aggregate whose
 size is not known when the plan is built. It is materialised once into the
 cluster's checkpoint folder (``spark.checkpoint.dir``), which also cuts its
-lineage, and counted. Only when the count is within ``max_broadcast_rows`` is it
-broadcast, so the large side is joined in place without a shuffle. Otherwise the
+lineage, and measured. Only when its rows and bytes are within limits is it broadcast, so the large side is joined in place without a shuffle. Otherwise the
 join is left to a shuffle join, where adaptive execution splits skewed keys.
 
 Without a configured checkpoint folder nothing is materialised and the join
@@ -18,8 +17,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_folder(spark: SparkSession) -> str | None:
@@ -44,9 +45,16 @@ def materialize(df: DataFrame) -> tuple[DataFrame, bool]:
         return df, False
 
 
-def within_rows(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows; stops counting past the limit."""
-    return df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is within both limits; text counts with its length, other values with 8 bytes."""
+    wide = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0))
+        for f in df.schema.fields
+        if not isinstance(f.dataType, (NumericType, BooleanType, DateType, TimestampType))
+    ]
+    row_bytes = sum(wide, F.lit(8 * len(df.columns)).cast("bigint"))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def attach(
@@ -73,7 +81,7 @@ def attach(
         side = F.broadcast(side)
     else:
         side, written = materialize(side)
-        if written and side.count() <= max_broadcast_rows:
+        if written and fits_broadcast(side, max_broadcast_rows):
             side = F.broadcast(side)
     condition = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = rows.join(side, condition, how)

@@ -34,7 +34,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, attach, materialize, within_rows
+from tallyframe.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, attach, materialize, fits_broadcast
 from tallyframe.operators.ordering import SortKey, asc
 
 _PID = "__slice"
@@ -78,13 +78,17 @@ def range_slices(df: DataFrame, keys: Sequence[Column], slices: int) -> DataFram
 
     The numbering operators read the slices twice (rows and a run table), and both
     reads must see the same slice boundaries. Spark reuses the one range exchange for
-    both when exchange reuse is on (the default). With reuse off, each copy would
-    sample its own boundaries, so the slices are written once to the checkpoint
-    folder instead, keeping their partitioning, and both branches read that.
+    both when exchange reuse is on (the default) and both need the same columns; a hash
+    of all columns among the keys makes sure that neither branch drops one. With reuse
+    off, or with a column that cannot be hashed, each copy would sample its own
+    boundaries, so the slices are written once to the checkpoint folder instead, keeping
+    their partitioning, and both branches read that.
     """
-    ranged = df.repartitionByRange(slices, *keys)
+    hashable = not any(kind in df.schema.simpleString() for kind in ("map<", "variant"))
+    whole_row = [F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != _TIE])] if hashable else []
+    ranged = df.repartitionByRange(slices, *keys, *whole_row, F.col(_TIE))
     reuse = df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").strip().lower() == "true"
-    if reuse:
+    if reuse and hashable:
         return ranged
     written, ok = materialize(ranged)
     if not ok:
@@ -111,7 +115,7 @@ def running_count(
     slices = num_slices or slice_count(df.sparkSession)
     order_exprs = [k.expr() for k in order]
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
-    ranged = range_slices(tied, [*_group_keys(groups), *order_exprs, F.col(_TIE)], slices).withColumn(
+    ranged = range_slices(tied, [*_group_keys(groups), *order_exprs], slices).withColumn(
         _PID, F.spark_partition_id()
     )
     local_window = Window.partitionBy(_PID, *groups).orderBy(*order_exprs, F.col(_TIE))
@@ -162,9 +166,9 @@ def _numbered_in_sorted_slices(
     sort, and every task handles exactly one slice. The caller guarantees the run
     table (at most slices + groups rows) is small enough to broadcast.
     """
-    keys = [*_group_keys(groups), *[k.expr() for k in order], F.col(_TIE)]
+    keys = [*_group_keys(groups), *[k.expr() for k in order]]
     ranged = range_slices(df.withColumn(_TIE, F.monotonically_increasing_id()), keys, slices)
-    positioned = ranged.sortWithinPartitions(*keys).withColumns(
+    positioned = ranged.sortWithinPartitions(*keys, F.col(_TIE)).withColumns(
         {_PID: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()}
     )
     within_slice = Window.partitionBy(_PID).orderBy(*_group_keys(groups)).rowsBetween(Window.unboundedPreceding, -1)
@@ -191,7 +195,7 @@ def number_within(
     num_slices: int | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Append a 1-based ``int`` position of each row within its group, in ``order``.
+    """Append a 1-based ``bigint`` position of each row within its group, in ``order``.
 
     The number of distinct groups is counted first (one narrow aggregate, stopped
     past the limit). When the run table is then proven small, rows are numbered in
@@ -205,10 +209,8 @@ def number_within(
     else:
         few_groups = room > 0 and df.select(*groups).distinct().limit(room + 1).count() <= room
     if few_groups:
-        numbered = _numbered_in_sorted_slices(df, groups, order, output, slices)
-    else:
-        numbered = running_count(df, groups, order, output, num_slices=slices)
-    return numbered.withColumn(output, F.col(output).cast("int"))
+        return _numbered_in_sorted_slices(df, groups, order, output, slices)
+    return running_count(df, groups, order, output, num_slices=slices)
 
 
 def top_numbered_within(
@@ -273,7 +275,7 @@ def value_ranks(
     values = [k.column for k in order]
     counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias(_COUNT))
     counts, _ = materialize(counts)
-    small = within_rows(counts, max_rows)
+    small = fits_broadcast(counts, max_rows)
     return _ranks_from_counts(counts, groups, order, output, num_slices, small)
 
 
@@ -294,7 +296,7 @@ def rank_within(
     values = [k.column for k in order]
     counts = df.groupBy(*groups, *values).agg(F.count(F.lit(1)).alias(_COUNT))
     counts, _ = materialize(counts)
-    small = within_rows(counts, max_broadcast_rows)
+    small = fits_broadcast(counts, max_broadcast_rows)
     ranks = _ranks_from_counts(counts, groups, order, output, num_slices, small)
     keys = [*groups, *values]
     if small:
@@ -358,23 +360,19 @@ def rank_flags(
     selected by ``where`` has rank r under ``order``.
 
     Ranks up to r are fixed by the r highest distinct values, so only those are kept
-    (a bounded top-k over pre-aggregated counts). The row count comes from the same
-    grouped aggregate, so the table is scanned once.
+    (a bounded top-k over pre-aggregated counts of the selected rows). The row count reads
+    no column.
     """
     values = [k.column for k in order]
-    inside = F.coalesce(where, F.lit(False))
-    grouped = df.groupBy(
-        inside.alias("__inside"),
-        *[F.when(inside, F.col(v)).alias(v) for v in values],
-    ).agg(F.count(F.lit(1)).alias(_COUNT))
+    grouped = df.where(where).groupBy(*values).agg(F.count(F.lit(1)).alias(_COUNT))
     deepest = max(ranks) if ranks else 1
-    top = grouped.where(F.col("__inside")).orderBy(*[k.expr() for k in order]).limit(deepest)
+    top = grouped.orderBy(*[k.expr() for k in order]).limit(deepest)
     before = Window.orderBy(*[k.expr() for k in order]).rowsBetween(Window.unboundedPreceding, -1)
     ranked = top.withColumn("__rank", F.coalesce(F.sum(_COUNT).over(before), F.lit(0)) + 1)
     flags = ranked.agg(
         *[F.coalesce(F.bool_or(F.col("__rank") == r), F.lit(False)).alias(f"has_rank_{r}") for r in ranks]
     )
-    total = grouped.agg(F.sum(_COUNT).alias(rows_name))
+    total = df.agg(F.count(F.lit(1)).alias(rows_name))
     flag_names = [f"has_rank_{r}" for r in ranks]
     stacked = total.select(
         F.coalesce(F.col(rows_name), F.lit(0)).alias(rows_name),

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,12 +36,7 @@ def expect_count(df: DataFrame, expected: int, where: Column | str | None = None
 
     Rows where ``where`` is false or NULL do not count; copies do.
     """
-    if where is None:
-        actual = F.count(F.lit(1))
-    else:
-        condition = F.expr(where) if isinstance(where, str) else where
-        actual = F.count_if(F.coalesce(condition, F.lit(False)))
-    counted = df.agg(actual.cast("bigint").alias("actual"))
+    counted = (df if where is None else df.where(where)).agg(F.count(F.lit(1)).alias("actual"))
     return counted.select("actual", _passed(F.col("actual") == F.lit(expected)))
 
 
@@ -102,38 +97,20 @@ def expect_contains(
 ) -> DataFrame:
     """One row per distinct value ``(value, found, passed)``: some row meeting ``where`` has it.
 
-    Values are compared exactly. A short list is tested in one aggregate over one
-    scan; a long one (over ``MANY_VALUES``) with a hashed ``isin`` filter and a join
-    of the few values found onto the list. The column and condition reach the scan.
+    Values are taken in the column's type; one that does not fit it is not found. The
+    values present are gathered by one aggregate, at most one entry per listed value. The
+    column and condition reach the scan.
     """
-    values = list(dict.fromkeys(values))
-    condition = F.lit(True) if where is None else (F.expr(where) if isinstance(where, str) else where)
-    scoped = df.where(condition).select(column)
-    if len(values) > MANY_VALUES:
-        return _expect_many(df.sparkSession, scoped, column, values)
-    found = scoped.agg(
-        *[F.coalesce(F.bool_or(F.col(column) == F.lit(v)), F.lit(False)).alias(f"__f{i}") for i, v in enumerate(values)]
+    kind = df.select(column).schema[0].dataType
+    wanted = [F.lit(v).try_cast(kind) for v in dict.fromkeys(values)]
+    scoped = (df if where is None else df.where(where)).select(F.col(column).alias("value"))
+    present = scoped.where(F.col("value").isin(wanted) if wanted else F.lit(False)).agg(F.collect_set("value").alias("present"))
+    listed = F.transform(
+        F.array(*wanted).cast(T.ArrayType(kind)),
+        lambda v: F.struct(v.alias("value"), F.coalesce(F.array_contains("present", v), F.lit(False)).alias("found")),
     )
-    entries = F.array(
-        *[F.struct(F.lit(v).alias("value"), F.col(f"__f{i}").alias("found")) for i, v in enumerate(values)]
-    )
-    everything = reduce(lambda a, b: a & b, [F.col(f"__f{i}") for i in range(len(values))], F.lit(True))
-    return found.select(F.inline(entries), everything.alias("passed"))
-
-
-MANY_VALUES = 64
-
-
-def _expect_many(spark: SparkSession, scoped: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
-    """``expect_contains`` for a long value list: one hashed ``isin`` filter at the scan,
-    the distinct values found (at most one row per listed value), and a join onto the list.
-    """
-    wanted = spark.createDataFrame([(v,) for v in dict.fromkeys(values)], scoped.select(F.col(column).alias("value")).schema)
-    present = scoped.where(F.col(column).isin(list(values))).select(F.col(column).alias("__found")).distinct()
-    listed = wanted.join(F.broadcast(present), F.col("value") == F.col("__found"), "left")
-    flagged = listed.select("value", F.col("__found").isNotNull().alias("found"))
-    everything = F.min(F.col("found").cast("int")).over(Window.partitionBy()) == 1
-    return flagged.select("value", "found", F.coalesce(everything, F.lit(True)).alias("passed"))
+    flagged = present.select(listed.alias("listed"))
+    return flagged.select(F.inline("listed"), F.forall("listed", lambda entry: entry["found"]).alias("passed"))
 
 
 CheckBuilder = Callable[[SparkSession], DataFrame]

@@ -72,7 +72,7 @@ def number_in_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pay = _pay(spark, tables_dir)
     numbered = windows.number_within(pay, ["department"], UNIQUE_PAY_ORDER, "row_number")
-    return numbered.select("emp_id", "name", "department", "salary", "row_number")
+    return numbered.select("emp_id", "name", "department", "salary", F.col("row_number").cast("int").alias("row_number"))
 
 
 NUMBER_IN_DEPARTMENT_SQL = """

@@ -30,23 +30,23 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def people(spark):
     # Made-up staff rows, one with no age or salary.
     return spark.createDataFrame(
-        [("Alice", 25, 50000), ("Bob", 30, 60000), ("Charlie", 35, 70000), ("Diana", 28, 55000), ("Eve", None, None)],
+        [("Ottilie", 41, 38200), ("Kwame", 52, 44700), ("Ines", 63, 51900), ("Piotr", 47, 40800), ("Sol", None, None)],
         "name string, age bigint, salary bigint",
     )
 
 
 def test_expectations(spark, people):
     assert expect_count(people, 5).first().passed
-    assert expect_count(people, 2, F.col("age") > 28).first().actual == 2
+    assert expect_count(people, 2, F.col("age") > 47).first().actual == 2
     assert expect_columns(spark, people, ["name", "age", "salary"]).first().passed
     assert not expect_columns(spark, people, ["age", "name", "salary"]).first().passed
     include = {r.column_name: (r.present, r.passed) for r in expect_columns_include(spark, people, ["age", "Name"]).collect()}
     assert include == {"age": (True, False), "Name": (False, False)}
-    assert expect_aggregate(people, F.avg("salary"), 58750, 0).first().passed
-    assert expect_value_at(people, [asc("age", nulls_first=False)], 0, "name", "Alice").first().passed
-    assert expect_value_at(people, [asc("age", nulls_first=True)], -1, "name", "Charlie").first().passed
-    contains = {r.value: (r.found, r.passed) for r in expect_contains(people, "name", ["Bob", "bob"], "age > 20").collect()}
-    assert contains == {"Bob": (True, False), "bob": (False, False)}
+    assert expect_aggregate(people, F.avg("salary"), 43900, 0).first().passed
+    assert expect_value_at(people, [asc("age", nulls_first=False)], 0, "name", "Ottilie").first().passed
+    assert expect_value_at(people, [asc("age", nulls_first=True)], -1, "name", "Ines").first().passed
+    contains = {r.value: (r.found, r.passed) for r in expect_contains(people, "name", ["Kwame", "kwame"], "age > 20").collect()}
+    assert contains == {"Kwame": (True, False), "kwame": (False, False)}
 
 
 def test_null_outcomes_fail(spark):
@@ -138,5 +138,20 @@ def test_expect_contains_with_a_long_value_list(spark):
 
 
 def test_expect_contains_lists_each_value_once(spark, people):
-    short = [r.value for r in expect_contains(people, "name", ["Bob", "Bob", "Ann"]).collect()]
-    assert sorted(short) == ["Ann", "Bob"]
+    short = [r.value for r in expect_contains(people, "name", ["Kwame", "Kwame", "Ann"]).collect()]
+    assert sorted(short) == ["Ann", "Kwame"]
+
+
+@pytest.mark.parametrize("length", [0, 1, 64, 65])
+def test_contains_behaves_alike_for_any_list(spark, length):
+    df = spark.range(30).select(F.col("id").alias("x"))
+    wanted = [str(i) for i in range(length)]
+    found = expect_contains(df, "x", wanted)
+    assert dict(found.dtypes)["value"] == "bigint"
+    assert [(r.value, r.found, r.passed) for r in found.collect()] == [(i, i < 30, length <= 30) for i in range(length)]
+
+
+def test_count_condition_reaches_the_scan(spark, tmp_path):
+    spark.range(9).write.parquet(str(tmp_path / "t"))
+    plan = expect_count(spark.read.parquet(str(tmp_path / "t")), 3, "id > 5")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(id,5)" in plan

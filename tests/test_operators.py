@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import aggregates, ordering, relational, sinks, windows
@@ -12,7 +13,7 @@ from tallyframe.operators.ordering import asc, desc
 from tallyframe.operators.sql import register_view, run_sql
 
 # Made-up staff rows.
-STAFF = [("Alice", 25, 50000), ("Bob", 30, 60000), ("Charlie", 35, 70000), ("Diana", 28, 55000)]
+STAFF = [("Ottilie", 41, 38200), ("Kwame", 52, 44700), ("Ines", 63, 51900), ("Piotr", 47, 40800)]
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def empty(spark):
 
 
 def test_strict_filter_drops_the_bound_and_null(spark, staff):
-    assert relational.keep_greater(staff, "age", 28).count() == 2
+    assert relational.keep_greater(staff, "age", 47).count() == 2
     with_null = spark.createDataFrame([(None,), (29,), (28,)], "age bigint")
     assert [r.age for r in relational.keep_greater(with_null, "age", 28).collect()] == [29]
 
@@ -36,7 +37,7 @@ def test_select_keeps_order_and_duplicates(staff):
 
 
 def test_global_mean_and_empty_input(staff, empty):
-    assert aggregates.global_mean(staff, "salary").first()["mean"] == 58750.0
+    assert aggregates.global_mean(staff, "salary").first()["mean"] == 43900.0
     rows = aggregates.global_mean(empty, "salary").collect()
     assert len(rows) == 1 and rows[0]["mean"] is None
     assert aggregates.row_count(empty).first()["n"] == 0
@@ -57,12 +58,12 @@ def test_grouped_report_null_key_is_a_group_and_null_mean_last(spark):
 
 def test_describe_people_profile(spark):
     # Made-up people rows: one without an age.
-    people = spark.createDataFrame([("Michael", None), ("Andy", 30), ("Justin", 19)], "name string, age bigint")
+    people = spark.createDataFrame([("Runa", None), ("Emre", 58), ("Ilse", 44)], "name string, age bigint")
     profile = {r.summary_column: r for r in aggregates.describe_columns(people, ["age", "name"]).collect()}
     age, name = profile["age"], profile["name"]
-    assert (age.n, age.mean, age.min_value, age.max_value) == (2, 24.5, "19", "30")
-    assert age.stddev == pytest.approx(7.7782, abs=1e-4)
-    assert (name.n, name.mean, name.stddev, name.min_value, name.max_value) == (3, None, None, "Andy", "Michael")
+    assert (age.n, age.mean, age.min_value, age.max_value) == (2, 51.0, "44", "58")
+    assert age.stddev == pytest.approx(9.8995, abs=1e-4)
+    assert (name.n, name.mean, name.stddev, name.min_value, name.max_value) == (3, None, None, "Emre", "Runa")
 
 
 def test_describe_single_value_and_empty(spark, empty):
@@ -75,7 +76,7 @@ def test_describe_single_value_and_empty(spark, empty):
 
 def test_sort_ends_and_nulls(spark, staff):
     ordered = ordering.sort_rows(staff, ["age"]).collect()
-    assert ordered[0].name == "Alice" and ordered[-1].name == "Charlie"
+    assert ordered[0].name == "Ottilie" and ordered[-1].name == "Ines"
     df = spark.createDataFrame([(2,), (None,), (1,), (3,)], "v bigint")
     assert [r.v for r in ordering.sort_rows(df, [asc("v")]).collect()] == [None, 1, 2, 3]
     assert [r.v for r in ordering.sort_rows(df, [desc("v")]).collect()] == [3, 2, 1, None]
@@ -90,12 +91,12 @@ def test_sort_range_partitions_on_a_tie_breaker(spark):
 
 
 def test_first_row_value_at_and_empty(spark, staff, empty):
-    assert ordering.first_row(staff, ["age"]).first().name == "Alice"
+    assert ordering.first_row(staff, ["age"]).first().name == "Ottilie"
     assert ordering.first_row(empty, ["age"]).count() == 0
     last = ordering.value_at(staff, [asc("age")], -1, ["name"]).collect()
-    assert [r.name for r in last] == ["Charlie"]
+    assert [r.name for r in last] == ["Ines"]
     second = ordering.value_at(staff, [asc("age")], 1, ["name"]).first()
-    assert second.name == "Diana"
+    assert second.name == "Piotr"
     nothing = ordering.value_at(empty, [asc("age")], 0, ["name"]).collect()
     assert len(nothing) == 1 and nothing[0].name is None
 
@@ -115,14 +116,14 @@ def test_top_rows_plans_as_take_ordered(spark, staff):
 
 
 # Made-up pay rows in two departments.
-DEPARTMENTS = [("Alice", "Sales", 5000), ("Bob", "Sales", 6000), ("Charlie", "IT", 7000), ("Diana", "IT", 6500)]
+DEPARTMENTS = [("Ottilie", "Harbour", 310), ("Kwame", "Harbour", 480), ("Ines", "Archive", 920), ("Piotr", "Archive", 770)]
 
 
-def test_rank_matches_the_self_test_table(spark):
+def test_rank_in_two_departments(spark):
     df = spark.createDataFrame(DEPARTMENTS, ["name", "department", "salary"])
     ranked = windows.rank_within(df, ["department"], [desc("salary")])
     assert sorted((r.name, r["rank"]) for r in ranked.collect()) == [
-        ("Alice", 2), ("Bob", 1), ("Charlie", 1), ("Diana", 2),
+        ("Ines", 1), ("Kwame", 1), ("Ottilie", 2), ("Piotr", 2),
     ]
 
 
@@ -203,14 +204,14 @@ def test_collect_cap_refuses_instead_of_truncating(spark):
 
 
 def test_preview_and_schema_table(spark, staff):
-    assert [r.name for r in sinks.preview(staff, ["age"], 2).collect()] == ["Alice", "Diana"]
+    assert [r.name for r in sinks.preview(staff, ["age"], 2).collect()] == ["Ottilie", "Piotr"]
     listing = [tuple(r) for r in sinks.schema_table(spark, staff).collect()]
     assert listing == [(0, "name", "string", True), (1, "age", "bigint", True), (2, "salary", "bigint", True)]
 
 
 def test_sql_view_replacement_and_report(spark):
-    # Made-up roster rows in the shape of the notebook example.
-    rows = [("James", "M", 3000), ("Michael", "M", 4000), ("Robert", "M", 4000), ("Maria", "F", 4000), ("Jen", "F", 5000)]
+    # Made-up roster rows.
+    rows = [("Noor", "F", 910), ("Tariq", "M", 420), ("Emre", "M", 560), ("Vera", "F", 730), ("Lio", "F", 860)]
     register_view(spark.createDataFrame([(1,)], "x int"), "employees_t")
     register_view(spark.createDataFrame(rows, ["firstname", "gender", "salary"]), "employees_t")
     report = run_sql(
@@ -218,8 +219,8 @@ def test_sql_view_replacement_and_report(spark):
         "SELECT gender, AVG(salary) AS avg_salary, COUNT(*) AS count FROM employees_t "
         "GROUP BY gender ORDER BY avg_salary DESC",
     ).collect()
-    assert [(r.gender, round(r.avg_salary, 4), r["count"]) for r in report] == [("F", 4500.0, 2), ("M", 3666.6667, 3)]
-    filtered = run_sql(spark, "SELECT * FROM employees_t WHERE salary > :bound", {"bound": 3500})
+    assert [(r.gender, round(r.avg_salary, 4), r["count"]) for r in report] == [("F", 833.3333, 3), ("M", 490.0, 2)]
+    filtered = run_sql(spark, "SELECT * FROM employees_t WHERE salary > :bound", {"bound": 500})
     assert filtered.count() == 4
 
 
@@ -231,10 +232,10 @@ def test_rank_without_a_checkpoint_folder(spark, monkeypatch):
     ranked = windows.rank_within(df, ["department"], [desc("salary")])
     assert "ExistingRDD" not in ranked._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r.name, r["rank"]) for r in ranked.collect()) == [
-        ("Alice", 2), ("Bob", 1), ("Charlie", 1), ("Diana", 2),
+        ("Ines", 1), ("Kwame", 1), ("Ottilie", 2), ("Piotr", 2),
     ]
     top = windows.top_ranked_within(df, ["department"], [desc("salary")], 1)
-    assert sorted(r.name for r in top.collect()) == ["Bob", "Charlie"]
+    assert sorted(r.name for r in top.collect()) == ["Ines", "Kwame"]
 
 
 def test_describe_keeps_precision_for_large_close_values(spark):
@@ -257,16 +258,16 @@ def test_range_slices_split_a_hot_group(spark):
     assert max(sizes) < 0.2 * len(rows)
 
 
-def test_notebook_style_tables(spark):
-    # Made-up rows in the shapes of small notebook examples.
-    products = spark.createDataFrame([("Product A", 100), ("Product B", 200), ("Product C", 150)], ["product", "price"])
-    register_view(products, "products_t")
-    assert run_sql(spark, "SELECT * FROM products_t WHERE price > 100").count() == 2
-    assert run_sql(spark, "SELECT AVG(price) AS avg_price FROM products_t").first().avg_price == 150.0
-    jobs = spark.createDataFrame([("Ann", 25, "Dev"), ("Ben", 30, "Ops"), ("Cy", 35, "Dev")], ["Name", "Age", "Job"])
-    assert relational.keep_greater(jobs, "Age", 25).count() == 2
-    langs = spark.createDataFrame([("Spark", 2014), ("Python", 1991), ("Scala", 2003), ("Java", 1995)], ["Language", "Year"])
-    assert sorted(r.Language for r in relational.keep_greater(langs, "Year", 2000).collect()) == ["Scala", "Spark"]
+def test_views_and_strict_bounds(spark):
+    # Made-up goods, trades and ferries.
+    goods = spark.createDataFrame([("lamp oil", 12), ("rope", 31), ("tar", 20)], ["product", "price"])
+    register_view(goods, "goods_t")
+    assert run_sql(spark, "SELECT * FROM goods_t WHERE price > 12").count() == 2
+    assert run_sql(spark, "SELECT AVG(price) AS avg_price FROM goods_t").first().avg_price == 21.0
+    trades = spark.createDataFrame([("Sefa", 58, "cooper"), ("Runa", 22, "miller"), ("Ilse", 37, "tanner")], ["who", "age", "trade"])
+    assert [r.who for r in relational.keep_greater(trades, "age", 37).collect()] == ["Sefa"]
+    ferries = spark.createDataFrame([("Tern", 2011), ("Gannet", 1987), ("Skua", 2006), ("Auk", 1999)], ["ferry", "built"])
+    assert sorted(r.ferry for r in relational.keep_greater(ferries, "built", 2000).collect()) == ["Skua", "Tern"]
 
 
 def test_top_numbered_within_uses_a_group_limit(spark):
@@ -406,3 +407,39 @@ def test_large_k_routes_through_slices(spark, monkeypatch):
     assert small_k == large_k
     expected = [r[2] for r in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))[:150]]
     assert small_k["rows"] == expected
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_numbering_a_large_stored_table_with_columns_outside_the_keys(spark, tmp_path, limit):
+    # Made-up rows on disk; the text column is neither group nor order.
+    n = 400_000
+    path = str(tmp_path / "rows")
+    spark.range(n).select(
+        (F.col("id") % 3).alias("grp"), F.xxhash64("id").alias("v"), F.concat(F.lit("note "), F.col("id")).alias("note")
+    ).write.parquet(path)
+    df = spark.read.parquet(path)
+    plain = df.withColumn("expected", F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("v")))).select("v", "expected")
+    numbered = windows.number_within(df, ["grp"], [desc("v")], max_broadcast_rows=limit)
+    joined = numbered.join(plain, "v")
+    assert joined.where("row_number = expected and note is not null").count() == n
+    if limit:
+        values = [r.v for r in df.select("v").orderBy("v").collect()]
+        top = [r.v for r in ordering.top_rows(df, [asc("v")], 150_000).collect()]
+        assert top == values[:150_000]
+        for position in (50_000, 200_000, -150_000):
+            row = ordering.row_at(df, [asc("v")], position).first()
+            assert row.v == values[position] and row.note.startswith("note ")
+
+
+def test_leading_nulls_do_not_change_the_spread(spark):
+    values = [(9_000_000_000_000 + i * 3,) for i in range(500)]
+    plain = spark.createDataFrame(values, "x bigint")
+    padded = spark.createDataFrame([(None,)] * 2000 + values, "x bigint")
+    assert aggregates.describe_columns(padded).first().stddev == aggregates.describe_columns(plain).first().stddev
+
+
+def test_wide_lookups_are_not_broadcast(spark):
+    from tallyframe.operators.lookup import fits_broadcast
+
+    wide = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("key"))
+    assert fits_broadcast(wide, 100) and not fits_broadcast(wide, 99) and not fits_broadcast(wide, 100, max_bytes=50_000)

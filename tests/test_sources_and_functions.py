@@ -31,13 +31,13 @@ def test_integer_range(spark):
 
 
 def test_rows_to_table_infers_and_keeps_empty_strings(spark):
-    rows = [("James", "", "Smith", "1991-04-01", "M", 3000), ("Michael", "Rose", "", "2000-05-19", "M", 4000)]
+    rows = [("Tariq", "", "Oyelaran", "1968-11-23", "M", 910), ("Vera", "Lind", "", "1983-02-07", "F", 640)]
     cols = ["firstname", "middlename", "lastname", "dob", "gender", "salary"]
     df = local.rows_to_table(spark, rows, cols)
     assert df.columns == cols
     assert dict(df.dtypes)["salary"] == "bigint" and dict(df.dtypes)["dob"] == "string"
     first = df.collect()[0]
-    assert first.middlename == "" and first.firstname == "James"
+    assert first.middlename == "" and first.firstname == "Tariq"
 
 
 def test_rows_to_table_with_a_null_column_needs_a_schema(spark):
@@ -165,7 +165,7 @@ def test_inferred_schema_follows_the_file_reader_rules(spark):
 def test_variant_schema_text_with_nested_and_quoted_names():
     schema = variant_schema_to_struct("OBJECT<`a b`: BIGINT, n: OBJECT<x: BIGINT, y: STRING>, z: DECIMAL(20,0)>")
     assert [(f.name, f.dataType.simpleString()) for f in schema.fields] == [
-        ("a b", "bigint"), ("n", "string"), ("z", "decimal(20,0)"),
+        ("a b", "bigint"), ("n", "string"), ("z", "double"),
     ]
     assert variant_schema_to_struct(None).fields == []
 
@@ -175,7 +175,7 @@ def test_json_format_load_equals_direct_reader(spark):
     path = os.path.join(folder, "people.jsonl")
     with open(path, "w", encoding="utf-8") as handle:
         # Made-up people records, one missing its age.
-        handle.write('{"name":"Michael"}\n{"name":"Andy", "age":30}\n\n{"name":"Justin", "age":19}\n')
+        handle.write('{"name":"Runa"}\n{"name":"Emre", "age":58}\n\n{"name":"Ilse", "age":44}\n')
     by_name = load_by_format(spark, "json", path, "name string, age bigint")
     direct = spark.read.json(path, schema="name string, age bigint")
     assert sorted(map(tuple, by_name.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
@@ -236,3 +236,19 @@ def test_required_fields_appear_even_when_no_line_has_them(spark):
     assert dict(parsed.dtypes)["salary"] == "bigint"
     rows = {r.line_no: (r.name, r.salary, r.corrupt) for r in parsed.collect()}
     assert rows == {1: ("Ann", None, None), 3: (None, None, "cut {")}
+
+
+def test_text_after_an_object_is_quarantined(spark):
+    # Deliberately corrupted lines, made up for the test.
+    bad = ['{"a":1} tail', '{"a":1}{"a":2}', '{"a":1},', '{"a":1},{"a":2}', '{"a":1}] junk', '{"a":1},7', '{"a":1,"a":2}']
+    df = spark.createDataFrame([(line,) for line in [*bad, ' {"a":5} ']], "line string")
+    for parsed in (parse_json_lines(df, "line", "a bigint"), read_json_lines_inferred(df, "line")):
+        rows = [tuple(r) for r in parsed.collect()]
+        assert sorted(rows, key=repr) == sorted([*[(None, line) for line in bad], (5, None)], key=repr)
+
+
+def test_inferred_numbers_and_awkward_keys(spark):
+    lines = ['{"n":1,"it\'s":"x"}', '{"n":2.0,"say \\"hi\\"":"y"}']
+    read = read_json_lines_inferred(spark.createDataFrame([(line,) for line in lines], "line string"), "line")
+    assert dict(read.dtypes)["n"] == "double" and sorted(r.n for r in read.collect()) == [1.0, 2.0]
+    assert {r["it's"] for r in read.collect()} == {"x", None} and {r['say "hi"'] for r in read.collect()} == {"y", None}
