@@ -149,32 +149,37 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     """Drop near copies: of documents that share the lowest hash of their word pairs, one stays.
 
     Four rounds with different hashes leave little of a group of copies, so its ordinary
-    words do not look like a habit of toxic texts.
+    words do not look like a habit of toxic texts. Only hashes are shuffled.
     """
     following = F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(1)))
-    kept = texts.withColumn("pairs", F.zip_with("tokens", following, lambda a, b: F.xxhash64(a, b)))
-    for mask in COPY_MASKS:
-        lowest = F.array_min(F.transform("pairs", lambda h, mask=mask: h.bitwiseXOR(F.lit(mask))))
-        kept = kept.withColumn("lowest", lowest).groupBy("lowest").agg(
-            F.min_by(F.struct("doc_id", "toxic", "tokens", "pairs"), "doc_id").alias("row")
-        ).select("row.*")
-    return kept.drop("pairs")
-
-
-def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicWords:
-    """Learn from ``labelled`` rows; NULL labels and texts are passed over.
+    hashed = texts.select("doc_id", F.zip_with("tokens", following, lambda a, b: F.xxhash64(a, b)).alias("pairs"))
+    lowest = [
+        F.array_min(F.transform("pairs", lambda h, mask=mask: h.bitwiseXOR(F.lit(mask)))).alias(f"lowest_{i}")
+        for i, mask in enumerate(COPY_MASKS)
+    ]
+    kept = stored(hashed.select("doc_id", *lowest))
+    for i in range(len(COPY_MASKS)):
+        kept = kept.groupBy(f"lowest_{i}").agg(F.min_by(F.struct(*kept.columns), "doc_id").alias("row")).select("row.*")
+    return texts.join(F.broadcast(kept.select("doc_id")), "doc_id", "left_semi")
+
+
+def learn(
+    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> ToxicWords:
+    """Learn from the texts of labelled documents; NULL labels and texts are passed over.
 
     A word can be toxic when toxic documents hold it more often than chance allows, with
     the number of words tried taken into account. Without labels the list is empty and
     every score is the prior, 0.01.
     """
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    sample = known.select(key).orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
+    # At most TRAINING_DOCUMENTS rows, so they can go to every task.
+    sample = labels.where(F.col(label).isNotNull()).select(key, label).orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
+    known = documents.where(F.col(text).isNotNull()).select(key, text).join(F.broadcast(sample), key)
     tokens = F.split(F.lower(F.col(text)), r"[^\p{L}]+")
     stems = F.transform(
         F.filter("tokens", lambda word: F.length(word) > STEM), lambda word: F.concat(F.substring(word, 1, STEM), F.lit("-"))
     )
-    texts = known.join(sample, key, "left_semi").select(
+    texts = known.select(
         F.col(key).alias("doc_id"), (F.col(label) == 1).alias("toxic"), tokens.alias("tokens")
     )
     chosen = stored(_without_copies(texts).select("doc_id", "toxic", F.array_union("tokens", stems).alias("words")))
@@ -220,7 +225,6 @@ def scored(documents: DataFrame, toxic_words: ToxicWords, key: str = "doc_id", t
 def judged_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score every document, learning from the labels of three folds of four."""
     held_out = fold(F.col("doc_id"), 4) == 2
-    known = documents.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return scored(documents, learn(known)).select(
+    return scored(documents, learn(documents, labels.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
