@@ -10,6 +10,7 @@ from tallyframe.llm import (
     log_bilinear,
     mixing,
     near_duplicates,
+    nn_descent,
     packing,
     sharding,
     toxicity,
@@ -63,3 +64,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.duplicate_groups(load_table(spark, tables_dir, "documents"), width=4)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every one whose id is divisible by 20."""
+    return nn_descent.nearest(load_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")

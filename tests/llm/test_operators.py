@@ -18,6 +18,7 @@ from tallyframe.llm import (
     log_bilinear,
     mixing,
     near_duplicates,
+    nn_descent,
     packing,
     sharding,
     toxicity,
@@ -184,6 +185,24 @@ def test_shards_are_gapless_and_grow_into_the_new_one(documents):
     assert all(r.grown_shard in (r.shard, 5) for r in rows)
 
 
+def test_nearest_vectors_match_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(600, 8)).astype(np.float32)
+    matrix[300:360] = matrix[7]  # one vector many times over
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    rows += [(900, None), (901, [0.0] * 8), (902, [None] * 8), (903, [float("nan")] * 8), (904, [1.0])]
+    monkeypatch.setattr(nn_descent, "BLOCK_VECTORS", 200)
+    found = nn_descent.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 20 = 0", k=10).collect()
+    exact = matrix.astype(float) @ matrix.astype(float).T
+    hits = 0
+    for query in range(0, 600, 20):
+        own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        assert [rank for rank, _, _ in own] == list(range(1, 11)) and own[0][2] == pytest.approx(exact[query, own[0][1]])
+        order = [i for i in np.lexsort((np.arange(600), -exact[query].round(9))) if i != query][:10]
+        hits += len({i for _, i, _ in own} & set(order))
+    assert hits >= 0.9 * 300
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     html = ["<p>é</p>", None, "", "WARC/1.0\r\n\r\n", "<p>é</p>", "x" * 100_000]
     pages = spark.createDataFrame([(i, None if i else "http://a.example/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
