@@ -102,7 +102,7 @@ def test_disguised_words_are_restored():
     # Invented insults stand for real ones.
     words = {"grumblot": 30.0, "thing": 50.0, "that": 90.0, "other": 60.0}
     known = toxicity.ToxicWords({"grumblot": 6.0}, -3.0, words)
-    for text in ["a grumblot", "gr0mbl0t" .replace("0m", "um"), "g r u m b l o t", "GRUUUMBLOOOT!", "grumb1ot"]:
+    for text in ["a grumblot", "grumbl0t", "g r u m b l o t", "GRUUUMBLOOOT!", "grumb1ot"]:
         assert known.score(text) > 0.9, text
     assert known.score("that other thing 1234 a@b.c") < 0.1 and known.score(None) == known.score("")
 
