@@ -5,9 +5,8 @@ normalised and hashed, the documents that hold each are counted per host, and li
 above the limit are taken out. A document that loses most of its text this way is
 rejected.
 
-Copies do not make a line boilerplate: a document is known by its lowest other line
-hash, so exact copies count as one, and a line whose holders are mostly alike (near
-copies of one text) is left alone.
+Copies do not make a line boilerplate: exact copies count as one document, and one whose
+own lines only vary lines that its host repeats (a near copy) does not count.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_LINE_DOCUMENTS = 20
 #: A document that keeps a smaller share of its text is depleted.
 MIN_KEPT_PERCENT = 40
+#: Documents with a larger share of repeated lines may be near copies.
+MAX_REPEATED_SHARE = 0.25
 
 
 def _with_repeated_places(texts: DataFrame) -> DataFrame:
@@ -94,6 +95,38 @@ def document_measures(documents: DataFrame, key: str = "doc_id", text: str = "te
     )
 
 
+def _repeated(lines: DataFrame, max_documents: int) -> DataFrame:
+    """The lines that more than ``max_documents`` different texts hold."""
+    held = lines.select("line", "content").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("different"))
+    return held.where(F.col("different") > max_documents).select("line")
+
+
+def _without_own_text(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """doc_id of those ``documents`` (doc_id, host, text) that say little of their own.
+
+    They have no line besides ``repeated`` ones, or at least half of the word pairs in
+    their other lines also stand in repeated lines of the host.
+    """
+    line = documents.select("doc_id", "host", F.explode(F.split(F.lower("text"), "\n")).alias("text")).select(
+        "doc_id", "host", F.btrim("text", F.lit(LINE_PADDING)).alias("text")
+    )
+    split = line.where("text != ''").select(
+        "doc_id", "host", F.xxhash64("host", F.xxhash64("text")).alias("line"), words(F.col("text")).alias("words")
+    )
+    following = F.slice("words", 2, F.size("words"))
+    pairs = stored(
+        split.select("doc_id", "host", "line", F.explode(F.zip_with("words", following, lambda a, b: F.xxhash64(a, b))).alias("pair"))
+        .select("doc_id", "line", F.xxhash64("host", "pair").alias("pair"))
+    )
+    known = pairs.join(repeated, "line", "left_semi").select("pair").distinct().withColumn("known", F.lit(1))
+    own = (
+        pairs.join(repeated, "line", "left_anti").join(known, "pair", "left")
+        .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.count("known").alias("known"))
+        .where(2 * F.col("known") < F.col("n"))
+    )
+    return documents.select("doc_id").join(own, "doc_id", "left_anti")
+
+
 def boilerplate_share(
     documents: DataFrame,
     key: str = "doc_id",
@@ -104,41 +137,36 @@ def boilerplate_share(
     """``removed_chars`` per document that has boilerplate lines of its host; others are absent.
 
     A NULL host counts as a host of its own. Lines are compared in lower case without
-    outer spaces.
+    outer white space.
     """
-    lines = documents.select(
-        F.col(key).alias("doc_id"),
-        F.xxhash64(F.col(host), F.col(host).isNull()).alias("host"),
-        F.filter(
-            F.transform(
-                F.split(F.lower(F.col(text)), "\n"),
-                lambda line: F.struct(
-                    F.xxhash64(F.trim(line)).alias("hash"), F.length(line).alias("chars")
-                ),
-            ),
-            lambda line: line["chars"] > 0,
+    texts = documents.select(
+        F.col(key).alias("doc_id"), F.xxhash64(F.col(host), F.col(host).isNull()).alias("host"), F.col(text).alias("text")
+    )
+    trimmed = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
+    lines = texts.select(
+        "doc_id",
+        "host",
+        F.transform(
+            F.filter(trimmed, lambda line: line != ""),
+            lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")),
         ).alias("lines"),
     )
-    lowest = F.slice(F.sort_array(F.array_distinct(F.transform("lines", lambda line: line["hash"]))), 1, 2)
-    first, second = F.get("lowest", F.lit(0)), F.get("lowest", F.lit(1))
     each = stored(
-        lines.withColumn("lowest", lowest)
-        .select("doc_id", "host", "lowest", F.explode("lines").alias("line"))
-        .select(
+        lines.select(
             "doc_id",
-            F.xxhash64("host", "line.hash").alias("line"),
-            "line.chars",
-            F.when(first == F.col("line.hash"), second).otherwise(first).alias("beside"),
-        )
-    )
-    holders = each.groupBy("line", "beside").agg(F.count(F.lit(1)).alias("n"))
-    common = (
-        holders.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("all"))
-        .where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("all")))
-        .select("line")
+            "host",
+            F.xxhash64("lines.hash").alias("content"),
+            F.aggregate("lines.chars", F.lit(0), lambda so_far, n: so_far + n).alias("all_chars"),
+            F.explode("lines").alias("line"),
+        ).select("doc_id", "content", "all_chars", F.xxhash64("host", "line.hash").alias("line"), "line.chars")
     )
-    return each.join(common, "line").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
+    repeated = stored(_repeated(each, max_documents))
+    held = stored(each.join(repeated, "line"))
+    share = F.sum("chars") / F.first("all_chars")
+    alike = stored(held.groupBy("doc_id").agg(share.alias("share")).where(F.col("share") > MAX_REPEATED_SHARE).select("doc_id"))
+    copies = _without_own_text(texts.join(alike, "doc_id", "left_semi"), repeated)
+    boilerplate = _repeated(held.join(copies, "doc_id", "left_anti"), max_documents)
+    return held.join(boilerplate, "line").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
 
 
 def judged_documents(documents: DataFrame) -> DataFrame:

@@ -98,6 +98,21 @@ def test_boilerplate_depletes_documents_but_copies_do_not(spark):
     assert kept == set(range(100, 140))
 
 
+def test_pages_with_several_shared_lines_are_depleted(spark):
+    rng = random.Random(6)
+    # Made-up pages: a header, a menu and a footer around one line of each page's own.
+    header, menu, footer = (made_up_text(rng, "abcdefgh", 60) for _ in range(3))
+    rows = [(i, f"{header}\n{menu}\n{made_up_text(rng, 'ijklmnop', 40)}\n{footer}", "x", "pages", 1) for i in range(40)]
+    rows += [(100 + i, rows[0][1], "x", "pages", 1) for i in range(60)]
+    # Near copies of one post, each with one word changed.
+    post = made_up_text(rng, "qrstuvwx", 300).split()
+    for i in range(80):
+        near = [*post[: 3 * i], f"changed{i}", *post[3 * i + 1 :]]
+        rows.append((200 + i, "\n".join(" ".join(near[k : k + 30]) for k in range(0, 300, 30)), "x", "posts", 1))
+    kept = {r.doc_id for r in line_frequency.judged_documents(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == set(range(200, 280))
+
+
 def test_disguised_words_are_restored():
     # Invented insults stand for real ones.
     words = {"grumblot": 30.0, "thing": 50.0, "that": 90.0, "other": 60.0}
