@@ -27,12 +27,10 @@ PLACES = 64
 #: Chance that a tree parts a pair at the threshold before it meets in a small node.
 PARTED = 0.35
 RECALL = 0.9999
-#: Nodes up to this size compare all their pairs.
+#: Nodes up to this size compare all their pairs; with every look at the nodes it doubles.
 SMALL_NODE = 12
 #: Branchings between two looks at the nodes.
 STEPS_DOWN = 3
-#: The search ends after so many rounds in which no tree found a link.
-ROUNDS_WITHOUT_LINKS = 2
 #: Signatures of a pair at the threshold agree in fewer places once in thousands of pairs.
 AGREEING_MARGIN = 3.5 / (2 * math.sqrt(PLACES))
 
@@ -129,19 +127,15 @@ def full_sets(documents: DataFrame, ids: DataFrame, width: int, key: str, text:
     return texts.join(ids, "id", "left_semi").mapInPandas(shingled, "id long, shingles array<long>")
 
 
-def _children(node: Column, signature: Column) -> Column:
-    """The nodes below a root: one chosen place of the signature, and one time in four a second."""
+def _children(node: Column, signature: Column, percent: int) -> Column:
+    """The nodes below ``node``: by one chosen place of the signature, and at times by a second.
+
+    Often enough that of a pair at the threshold, one common path is expected to go on.
+    """
     place = lambda salt: F.pmod(F.xxhash64(node, F.lit(salt)), F.lit(PLACES)).cast("int")
     child = lambda salt: F.xxhash64(node, place(salt), F.get(signature, place(salt)))
-    return F.when(F.pmod(F.xxhash64(node), F.lit(4)) == 0, F.array(child("first"), child("second"))).otherwise(
-        F.array(child("first"))
-    )
-
-
-def _child(node: Column, signature: Column) -> Column:
-    """The node below a large one, by one chosen place, so that alike classes do not multiply."""
-    place = F.pmod(F.xxhash64(node, F.lit("first")), F.lit(PLACES)).cast("int")
-    return F.xxhash64(node, place, F.get(signature, place))
+    both = F.array_distinct(F.array(child("first"), child("second")))
+    return F.when(F.pmod(F.xxhash64(node), F.lit(percent)) < 100 - percent, both).otherwise(F.array(child("first")))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets, percent: int) -> DataFrame:
@@ -169,17 +163,17 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets, percent: int) -> Data
     )
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, small_node: int) -> DataFrame:
     """Pairs to compare, of classes that are not connected yet: all in small nodes, those with the pivot in large."""
     class_ = F.struct("id", "component")
     small = (
-        members.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_set(class_)).alias("all"))
+        members.where(F.col("n") <= small_node).groupBy("node").agg(F.sort_array(F.collect_set(class_)).alias("all"))
         .select(F.posexplode("all").alias("at", "a"), "all")
-        .select("a", F.explode(F.slice("all", F.col("at") + 2, F.lit(SMALL_NODE))).alias("b"))
+        .select("a", F.explode(F.slice("all", F.col("at") + 2, F.lit(small_node))).alias("b"))
         .where("a.component != b.component")
         .select("a.id", "b.id")
     )
-    large = members.where(F.col("n") > SMALL_NODE)
+    large = members.where(F.col("n") > small_node)
     pivots = large.where("id = pivot").select("node", F.col("component").alias("pivot_component")).distinct()
     star = large.join(pivots, "node").where("component != pivot_component").select(
         F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")
@@ -218,22 +212,21 @@ def duplicate_groups(
     )
     sets = lambda ids: full_sets(documents, ids, width, key, text)
     trees = math.ceil(math.log(1 - RECALL) / math.log(PARTED))
-    roots = F.flatten(F.array(*[_children(F.lit(-1 - tree).cast("bigint"), F.col("signature")) for tree in range(trees)]))
+    roots = F.flatten(F.array(*[_children(F.lit(-1 - tree).cast("bigint"), F.col("signature"), percent) for tree in range(trees)]))
     level = classes.select("id", F.explode(roots).alias("node"))
     components = classes.select("id", F.col("id").alias("component")).limit(0)
     pivot = F.min("id")
-    without_links = 0
-    while without_links < ROUNDS_WITHOUT_LINKS:
+    small_node = SMALL_NODE
+    while True:
         level = stored(level)
         sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n"), pivot.alias("pivot")).where("n > 1")
         members = stored(
             level.join(sizes, "node").join(components, "id", "left")
             .select("node", "n", "pivot", "id", F.coalesce("component", "id").alias("component"))
         )
-        confirmed = stored(_confirmed(_candidates(members), classes, sets, percent))
-        without_links = without_links + 1 if confirmed.isEmpty() else 0
+        confirmed = stored(_confirmed(_candidates(members, small_node), classes, sets, percent))
         components = _joined(components, confirmed)
-        large = members.where(F.col("n") > SMALL_NODE).select("node", "id").join(components, "id", "left")
+        large = members.where(F.col("n") > small_node).select("node", "id").join(components, "id", "left")
         component = F.coalesce("component", "id")
         # A node whose classes are all connected has no more to tell.
         open_nodes = stored(
@@ -245,8 +238,10 @@ def duplicate_groups(
             "id", "signature", "node"
         )
         for _ in range(STEPS_DOWN):
-            level = level.withColumn("node", _child(F.col("node"), F.col("signature")))
+            level = level.withColumn("node", F.explode(_children(F.col("node"), F.col("signature"), percent)))
         level = level.select("id", "node")
+        # Classes too alike to be parted, but not linked, are compared in the end.
+        small_node *= 2
         # Further down, each node has a pivot of its own.
         pivot = F.min_by("id", F.xxhash64("node", "id"))
     named = classes.join(components, "id", "left").select(

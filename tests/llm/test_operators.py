@@ -72,6 +72,18 @@ def test_near_duplicates_match_an_exact_join(documents):
     }
 
 
+def test_near_duplicates_are_found_among_many_texts_with_one_passage(spark):
+    rng = random.Random(12)
+    passage = made_up_text(rng, "abcdefghij", 300)
+    rows = []
+    for i in range(300):
+        own = made_up_text(rng, "klmnopqrst", 62)
+        rows += [(2 * i + k, f"{passage} {own} {made_up_text(rng, 'uvwxyz', 36)}", "x", "s", 1) for k in range(2)]
+    found = near_duplicates.duplicate_groups(spark.createDataFrame(rows, SCHEMA), width=4).collect()
+    assert all(r.component_id in (r.doc_id, r.doc_id - r.doc_id % 2) for r in found)
+    assert sum(not r.kept for r in found) >= 0.97 * 300
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 200)] + [(900, 901), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
