@@ -22,8 +22,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the corpus is labelled with."""
-    known = language_id.identified_documents(docs).where(f"lang_pred != '{language_id.UNDETERMINED}'").select("doc_id")
-    return docs.join(known, "doc_id", "left_semi")
+    return docs.join(language_id.documents_in_known_languages(docs), "doc_id", "left_semi")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import slices
+from tallyframe.llm.storage import stored
 
 #: Labelled text that one language's automaton is built from, at most.
 TRAINING_CHARS = 16_000
@@ -26,6 +27,8 @@ TRAINING_DOCUMENTS = 40
 ALPHABET = 96
 #: Texts are parsed in stretches of this many characters.
 STRETCH = 256
+#: Text that needs so many times the phrases of nearly all labelled text is in another language.
+FOREIGN = 1.5
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -149,12 +152,13 @@ def training_samples(
 
 
 def identify(documents: DataFrame, samples: dict[str, str], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, lang_pred and score per document.
+    """doc_id, lang_pred, score and phrase_rate per document.
 
     ``score`` is how many fewer phrases the chosen language needs than the next, from 0
     to 1. A text that is NULL or has no letter is ``und`` with score 0, as is every text
     when there is no sample. Equal phrase counts go to the language first in code-point
-    order.
+    order. ``phrase_rate`` is how many phrases per character the chosen language needs at
+    least: chance, which weighs more in short texts, is taken off.
     """
     # Shipped once per executor; its size is bounded by TRAINING_CHARS per language.
     shared = documents.sparkSession.sparkContext.broadcast(samples)
@@ -164,16 +168,20 @@ def identify(documents: DataFrame, samples: dict[str, str], key: str = "doc_id",
         for batch in slices(batches):
             letters = [plain_letters(text or "") for text in batch["text"]]
             languages, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
+            rates = np.zeros(len(batch))
             some = np.flatnonzero([bool(text) for text in letters])
             if parser and len(some):
                 phrases = parser.phrases([letters[i] for i in some])
                 languages[some] = np.array(parser.languages, object)[phrases.argmin(axis=1)]
                 ranked = np.sort(phrases, axis=1)
                 scores[some] = 1 - ranked[:, 0] / ranked[:, 1] if ranked.shape[1] > 1 else 1.0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
+                chars = np.array([len(letters[i]) for i in some])
+                # Every stretch starts a phrase, whatever the language.
+                rates[some] = np.maximum(0, ranked[:, 0] - np.ceil(chars / STRETCH) - np.sqrt(chars)) / chars
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores, "phrase_rate": rates})
 
     return documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        predict, "doc_id long, lang_pred string, score double"
+        predict, "doc_id long, lang_pred string, score double, phrase_rate double"
     )
 
 
@@ -187,3 +195,23 @@ def identified_documents(documents: DataFrame) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     samples = training_samples(documents.where(~held_out))
     return identify(documents, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_in_known_languages(documents: DataFrame) -> DataFrame:
+    """doc_id of the documents whose text is in a language that ``documents`` are labelled with.
+
+    The closest language is not enough: a text that needs far more phrases than labelled
+    text of that language, which was not learned from, is in another one or in none.
+    """
+    held_out = fold(F.col("doc_id"), 3) == 1
+    found = stored(identify(documents, training_samples(documents.where(~held_out))))
+    labelled = documents.where(held_out).select("doc_id", F.col("lang").alias("lang_pred"))
+    limits = (
+        found.join(labelled, ["doc_id", "lang_pred"]).groupBy("lang_pred")
+        .agg((FOREIGN * F.percentile_approx("phrase_rate", 0.9)).alias("limit"))
+    )
+    return (
+        found.where(F.col("lang_pred") != UNDETERMINED).join(F.broadcast(limits), "lang_pred", "left")
+        .where(F.col("limit").isNull() | (F.col("phrase_rate") <= F.col("limit")))
+        .select("doc_id")
+    )

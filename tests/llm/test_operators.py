@@ -199,6 +199,16 @@ def test_languages_are_told_apart(documents):
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in rows if r.doc_id < 60)
 
 
+def test_texts_in_no_labelled_language_are_dropped(spark):
+    rng = random.Random(9)
+    # Made-up texts: two labelled languages, an unlabelled one and letters at random.
+    rows = [(i, made_up_text(rng, ("aeioulmnr", "uyktpszfo")[i % 2], 150), ("xa", "xb")[i % 2], "s", 1) for i in range(120)]
+    rows += [(200 + i, made_up_text(rng, "bcdghjqvwx", 150), None, "s", 1) for i in range(10)]
+    rows += [(300 + i, made_up_text(rng, "abcdefghijklmnopqrstuvwxyz", 150), None, "s", 1) for i in range(10)]
+    found = language_id.documents_in_known_languages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in found} == set(range(120))
+
+
 def test_cross_parsing_counts_greedy_phrases():
     parser = language_id.CrossParser({"x": "abcabd", "y": "zzz"})
     assert parser.phrases(["abdabc", "ccc"])[:, 0].tolist() == [2, 3]
