@@ -34,6 +34,8 @@ LOOKS_LIKE = {
 }
 ORDER = 4
 BEAM = 40
+#: Log probability of a letter drawn at random.
+RANDOM_LETTER = -math.log(26)
 #: Each reorders hashes, so that the lowest is another one.
 COPY_MASKS = (0, 0x5A17C3E94B2D6F81, 0x2E8B65D01F9A4C73, 0x71D4A90C38E5B62F)
 #: Weaker signs of toxicity are left out: many of them would condemn long clean texts.
@@ -42,7 +44,8 @@ MIN_LOG_ODDS = 4.0
 STEM = 5
 REMEMBERED_TOKENS = 500_000
 _WORD = re.compile(r"[^\W\d_]+")
-_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*]{1,2}[^\W_]){3,}(?![^\W_])")
+_SYMBOLS = "".join(re.escape(c) for c in LOOKS_LIKE if not c.isalnum())
+_SPACED = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{_SYMBOLS}])(?:[ .\-_*]{{1,2}}(?:[^\W_]|[{_SYMBOLS}])){{2,}}(?![^\W_])")
 #: Symbols repeated at either end and closing punctuation are decoration, not letters.
 _DECORATION = re.compile(r"^([^\w\s])\1+|([^\w\s])\2+$|^[\"'(]+|[.,;:!?\"')]+$")
 _REPEATED = re.compile(r"([^\W\d_])\1\1|([^\W\d_])\2.*([^\W\d_])\3")
@@ -73,7 +76,10 @@ class CharacterModel:
         return known
 
     def restore(self, written: str) -> str:
-        """The likeliest letters behind ``written``; linear in its length."""
+        """The likeliest letters behind ``written``; linear in its length.
+
+        Empty when letters drawn at random would be as likely, as for a number or a code.
+        """
         paths = {"^": (0.0, "")}
         previous = ""
         for character in written:
@@ -91,7 +97,9 @@ class CharacterModel:
                     offer(state, score - 1.0, letters)
             paths = dict(sorted(following.items(), key=lambda path: -path[1][0])[:BEAM])
             previous = character
-        return max((score + self.log_probability(state, "$"), letters) for state, (score, letters) in paths.items())[1]
+        ends = ((score + self.log_probability(state, "$"), letters) for state, (score, letters) in paths.items())
+        score, letters = max(ends, default=(0.0, ""))
+        return letters if score > RANDOM_LETTER * len(written) else ""
 
 
 def features(word: str) -> tuple[str, ...]:
@@ -121,7 +129,8 @@ class ToxicWords:
         if not plain.isalpha() or _REPEATED.search(plain):
             core = _DECORATION.sub("", _DECORATION.sub("", token))
             letters = sum(map(str.isalpha, core))
-            if letters >= 2 and 2 * letters >= len(core) and (not core.isalpha() or _REPEATED.search(core)):
+            readable = letters >= 1 and all(c.isalpha() or c in LOOKS_LIKE for c in core)
+            if (readable or letters >= 2 and 2 * letters >= len(core)) and (not core.isalpha() or _REPEATED.search(core)):
                 words.add(self.model.restore(core))
         return words
 

@@ -134,6 +134,16 @@ def test_disguised_words_are_restored():
     assert known.score("that other thing 1234 a@b.c") < 0.1 and known.score(None) == known.score("")
 
 
+def test_words_written_mostly_in_digits_and_symbols_are_restored():
+    # Invented insults stand for real ones.
+    words = {"glibot": 30.0, "zog": 20.0, "thing": 50.0, "that": 90.0, "other": 60.0}
+    known = toxicity.ToxicWords({"glibot": 6.0, "zog": 6.0}, -3.0, words)
+    for text in ["a 6l1807", "9|!b0+", "g l ! b o t", "g 1 ! 8 0 t", "z o g", "20g", "z 0 g"]:
+        assert known.score(text) > 0.9, text
+    for text in ["1234 5678", "a 1 b 2 c 3", "4x4 and 3d", "$100 + 20%", "it is 10 ! 20"]:
+        assert known.score(text) < 0.1, text
+
+
 def test_toxic_words_are_learned_despite_copies(spark):
     rng = random.Random(8)
     rows = [(i, made_up_text(rng, "abcdefg", 40) + (" vilething" if i % 5 == 0 else ""), None, None, 1) for i in range(400)]
