@@ -59,7 +59,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.merge = self.tokenizer.model.tokenize
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x250)}
+        self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xAA, 0x250)}
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
 

@@ -173,6 +173,15 @@ def test_packing_is_whole_and_tight(documents):
     assert max(ends.values()) <= 2048 and sum(ends.values()) > 0.9 * 2048 * (len(ends) - 1)
 
 
+def test_every_latin_letter_gets_the_tokenizers_ids():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = packing.WordEncoder(file)
+    letters = [chr(i) for i in range(0x250) if chr(i).isalpha()]
+    texts = ["nº 5", "µm", "1ª", "Señorª.", *letters, *(f"a{letter}b" for letter in letters)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mixed_documents(documents, block_words=8).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
