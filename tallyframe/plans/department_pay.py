@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import aggregates, ordering, windows
 from tallyframe.operators.ordering import asc, desc
+from tallyframe.sources.local import integer_range
 from tallyframe.sources.tables import load_table
 
 TABLE = "dept_pay"
@@ -128,6 +129,14 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROW_COUNT_SQL = "SELECT count(*) AS n FROM dept_pay"
 
 
+def integer_range_over_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The integers from 0 up, one for every pay row; executors generate them from the row count alone."""
+    return integer_range(spark, _pay(spark, tables_dir).count())
+
+
+INTEGER_RANGE_OVER_TABLE_SQL = "SELECT unnest(range((SELECT count(*) FROM dept_pay))) AS id"
+
+
 def check_department_ranks(
     spark: SparkSession, tables_dir: str, department: str = "Engineering"
 ) -> DataFrame:

@@ -11,7 +11,17 @@ import os
 
 import pytest
 
-from tallyframe.plans import catalog, department_pay, feeds, roster, staff, table_checks
+from tallyframe.plans import (
+    catalog,
+    department_pay,
+    feeds,
+    pay_screen,
+    payroll_stream,
+    roster,
+    staff,
+    table_checks,
+    workforce,
+)
 
 from .compare import duckdb_rows, normalize, same_multiset
 
@@ -65,6 +75,15 @@ CASES = [
     (table_checks.table_check_summary, table_checks.TABLE_CHECK_SUMMARY_SQL),
     (catalog.jobs_over_25, catalog.JOBS_OVER_25_SQL),
     (catalog.languages_after_2000, catalog.LANGUAGES_AFTER_2000_SQL),
+    (department_pay.integer_range_over_table, department_pay.INTEGER_RANGE_OVER_TABLE_SQL),
+    (workforce.employee_master_build, workforce.EMPLOYEE_MASTER_BUILD_SQL),
+    (workforce.department_gender_pay_gap, workforce.DEPARTMENT_GENDER_PAY_GAP_SQL),
+    (workforce.workforce_report_with_totals, workforce.WORKFORCE_REPORT_WITH_TOTALS_SQL),
+    (feeds.age_and_salary_by_name, feeds.AGE_AND_SALARY_BY_NAME_SQL),
+    (pay_screen.department_pay_screen, pay_screen.DEPARTMENT_PAY_SCREEN_SQL),
+    (pay_screen.company_pay_deciles, pay_screen.COMPANY_PAY_DECILES_SQL),
+    (pay_screen.departments_sharing_staff, pay_screen.DEPARTMENTS_SHARING_STAFF_SQL),
+    (payroll_stream.payroll_feed_latest, payroll_stream.PAYROLL_FEED_LATEST_SQL),
 ]
 
 # Jobs whose rows come in a promised order, with the columns that order them.
