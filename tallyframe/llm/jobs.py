@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.llm import (
+    filter_audit,
     language_id,
     line_frequency,
     log_bilinear,
+    merkle,
     mixing,
     near_duplicates,
     nn_descent,
     packing,
     sharding,
+    token_files,
     toxicity,
     warc,
 )
@@ -69,3 +73,22 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every one whose id is divisible by 20."""
     return nn_descent.nearest(load_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and checksum in token files, read back from them."""
+    return token_files.encoded_documents(load_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents in every order, by language."""
+    return filter_audit.audited_filters(
+        load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
+    )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, held against a copy in which a seventh has a wrong length."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    found = {"n_chars": F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    return merkle.manifest(load_table(spark, tables_dir, "documents"), found=found)
