@@ -3,10 +3,13 @@
 A document is the set of its word shingles. Equal sets are one class from the start.
 Several independent trees then branch the classes by minwise tokens: at every node one
 or two places of the minwise signature are chosen, and classes that agree there go down
-together. In small nodes all pairs are compared. In large ones every class is compared
-with one member, which joins groups of copies at a cost linear in their size, and the
-node branches on while it still holds unconnected classes. Pairs that look alike by
-their signatures are confirmed on full sets.
+together.
+
+Small nodes are compared exhaustively, each within one task: signatures tell which classes
+may be linked at all, and those are compared on their full sets. In large nodes every
+class is compared with one member, which joins groups of copies at a cost linear in their
+size, and the node branches on while it still holds unconnected classes. The first tree
+connects most copies; the others look only at what is still apart.
 """
 
 from __future__ import annotations
@@ -23,14 +26,16 @@ from tallyframe.llm.batches import slices
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.storage import stored
 
-PLACES = 64
+PLACES = 128
 #: Chance that a tree parts a pair at the threshold before it meets in a small node.
 PARTED = 0.35
 RECALL = 0.9999
-#: Nodes up to this size compare all their pairs; with every look at the nodes it doubles.
-SMALL_NODE = 12
+#: Nodes with up to so many classes are compared exhaustively.
+SMALL_NODE = 1024
 #: Branchings between two looks at the nodes.
 STEPS_DOWN = 3
+#: Shingles of a group that are laid out in one table.
+TOKENS_TOGETHER = 4096
 #: Signatures of a pair at the threshold agree in fewer places once in thousands of pairs.
 AGREEING_MARGIN = 3.5 / (2 * math.sqrt(PLACES))
 
@@ -94,7 +99,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def described_sets(documents: DataFrame, width: int, key: str, text: str) -> DataFrame:
-    """Per document: doc_id, n_shingles, two hashes of the whole set, and its signature."""
+    """Per document: doc_id, n_shingles, two hashes of the whole set, and its signature, whole and as low bytes."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
@@ -105,11 +110,12 @@ def described_sets(documents: DataFrame, width: int, key: str, text: str) -> Dat
                 "n_shingles": [len(s) for s in sets],
                 "set_a": [int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "set_b": [int(_mixed(s * _BASE).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "signature": [signature(s) for s in sets],
+                "signature": (places := [signature(s) for s in sets]),
+                "low_bytes": [p.astype(np.uint8).tobytes() for p in places],
             })
 
     return documents.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text")).mapInPandas(
-        describe, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
+        describe, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>, low_bytes binary"
     )
 
 
@@ -163,22 +169,85 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets, percent: int) -> Data
     )
 
 
-def _candidates(members: DataFrame, small_node: int) -> DataFrame:
-    """Pairs to compare, of classes that are not connected yet: all in small nodes, those with the pivot in large."""
-    class_ = F.struct("id", "component")
-    small = (
-        members.where(F.col("n") <= small_node).groupBy("node").agg(F.sort_array(F.collect_set(class_)).alias("all"))
-        .select(F.posexplode("all").alias("at", "a"), "all")
-        .select("a", F.explode(F.slice("all", F.col("at") + 2, F.lit(small_node))).alias("b"))
-        .where("a.component != b.component")
-        .select("a.id", "b.id")
+def _groups(pairs: np.ndarray) -> list[np.ndarray]:
+    """Places of the rows that ``pairs``, a symmetric table of truth values, connects; single rows are left out."""
+    found, waiting = [], pairs.any(axis=1)
+    while waiting.any():
+        group = np.zeros(len(pairs), bool)
+        edge = np.zeros(len(pairs), bool)
+        edge[waiting.argmax()] = True
+        while edge.any():
+            group |= edge
+            edge = pairs[edge].any(axis=0) & ~group
+        found.append(np.flatnonzero(group))
+        waiting &= ~group
+    return found
+
+
+def _likely_groups(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``ids`` of classes in one small node that their signatures may link, if not all are connected yet."""
+    least = PLACES * (percent / 100 - AGREEING_MARGIN)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for ids, component, packed in zip(batch["ids"], batch["components"], batch["signatures"], strict=True):
+                places = np.frombuffer(b"".join(packed), np.uint8).reshape(len(ids), PLACES)
+                alike = np.stack([(places == own).sum(axis=1, dtype=np.int16) for own in places]) >= least
+                alike &= component[:, None] != component
+                found += [np.sort(ids[group]) for group in _groups(alike)]
+            yield pd.DataFrame({"ids": found})
+
+    low_bytes = classes.select("id", "low_bytes")
+    gathered = (
+        members.join(low_bytes, "id").groupBy("node").agg(F.collect_list(F.struct("id", "component", "low_bytes")).alias("all"))
+        .select(F.col("all.id").alias("ids"), F.col("all.component").alias("components"), F.col("all.low_bytes").alias("signatures"))
+    )
+    # Trees often meet the same group; it is compared once.
+    return gathered.mapInPandas(compare, "ids array<long>").distinct()
+
+
+def _links_within(groups: DataFrame, sets, percent: int) -> DataFrame:
+    """Links (a, b) that connect what full sets connect in each of ``groups`` (ids)."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = []
+            for ids, shingles in zip(batch["ids"], batch["sets"], strict=True):
+                sizes = np.array([len(s) for s in shingles])
+                tokens, at, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+                owner = np.repeat(np.arange(len(ids)), sizes)
+                shared = np.zeros((len(ids), len(ids)), np.float32)
+                # Shingles of one class alone are in no intersection; the others are counted in slices.
+                column = np.cumsum(count > 1) - 1
+                column, owner = column[at][count[at] > 1], owner[count[at] > 1]
+                for start in range(0, int((count > 1).sum()), TOKENS_TOGETHER):
+                    chosen = (column >= start) & (column < start + TOKENS_TOGETHER)
+                    holds = np.zeros((len(ids), TOKENS_TOGETHER), np.float32)
+                    holds[owner[chosen], column[chosen] - start] = 1
+                    shared += holds @ holds.T
+                linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+                np.fill_diagonal(linked, False)
+                for group in _groups(linked):
+                    links += [(ids[group[0]], ids[other]) for other in group[1:]]
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+    listed = stored(groups.withColumn("group", F.xxhash64("ids")))
+    members = listed.select("group", F.explode("ids").alias("id"))
+    gathered = members.join(sets(members.select("id").distinct()), "id").groupBy("group").agg(
+        F.collect_list(F.struct("id", "shingles")).alias("all")
     )
-    large = members.where(F.col("n") > small_node)
+    return gathered.select(F.col("all.id").alias("ids"), F.col("all.shingles").alias("sets")).mapInPandas(
+        compare, "a long, b long"
+    )
+
+
+def _with_pivot(large: DataFrame) -> DataFrame:
+    """Pairs of every class in a large node with the node's pivot, if they are not connected yet."""
     pivots = large.where("id = pivot").select("node", F.col("component").alias("pivot_component")).distinct()
-    star = large.join(pivots, "node").where("component != pivot_component").select(
+    return large.join(pivots, "node").where("component != pivot_component").select(
         F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")
     )
-    return small.toDF("a", "b").union(star)
 
 
 def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,6 +263,37 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
     return stored(known.join(merged, "component", "left").select("id", F.coalesce("new", "component").alias("component")))
 
 
+def _level_down(
+    level: DataFrame, classes: DataFrame, components: DataFrame, sets, percent: int
+) -> tuple[DataFrame | None, DataFrame]:
+    """Compare the nodes of ``level`` (id, node); the nodes below those still open, if any, and the new components."""
+    component = F.coalesce("component", "id")
+    at = stored(level).join(components, "id", "left").select("node", "id", component.alias("component"))
+    # A node whose classes are all connected has no more to tell.
+    nodes = (
+        at.groupBy("node").agg(
+            F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min_by("id", F.xxhash64("node", "id")).alias("pivot"),
+        )
+        .where("low != high")
+    )
+    members = stored(at.join(nodes.select("node", "n", "pivot"), "node"))
+    large = members.where(F.col("n") > SMALL_NODE)
+    links = _links_within(_likely_groups(members.where(F.col("n") <= SMALL_NODE), classes, percent), sets, percent)
+    some_large = not large.isEmpty()
+    if some_large:
+        links = links.union(_confirmed(_with_pivot(large), classes, sets, percent))
+    components = _joined(components, stored(links))
+    if not some_large:
+        return None, components
+    now = large.select("node", "id").join(components, "id", "left").select("node", "id", component.alias("component"))
+    still_open = now.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    below = now.join(still_open, "node", "left_semi").join(classes.select("id", "signature"), "id").select("id", "signature", "node")
+    for _ in range(STEPS_DOWN):
+        below = below.withColumn("node", F.explode(_children(F.col("node"), F.col("signature"), percent)))
+    return below.select("id", "node"), components
+
+
 def duplicate_groups(
     documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -207,47 +307,21 @@ def duplicate_groups(
     described = stored(described_sets(documents, width, key, text))
     filled = described.where("n_shingles > 0")
     classes = stored(
-        filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-        .select("set_a", "set_b", "n_shingles", F.col("first.doc_id").alias("id"), "first.signature")
+        filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min(F.struct("doc_id", "signature", "low_bytes")).alias("first"))
+        .select("set_a", "set_b", "n_shingles", F.col("first.doc_id").alias("id"), "first.signature", "first.low_bytes")
     )
     sets = lambda ids: full_sets(documents, ids, width, key, text)
     trees = math.ceil(math.log(1 - RECALL) / math.log(PARTED))
-    roots = F.flatten(F.array(*[_children(F.lit(-1 - tree).cast("bigint"), F.col("signature"), percent) for tree in range(trees)]))
-    level = classes.select("id", F.explode(roots).alias("node"))
     components = classes.select("id", F.col("id").alias("component")).limit(0)
-    pivot = F.min("id")
-    small_node = SMALL_NODE
-    while True:
-        level = stored(level)
-        sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n"), pivot.alias("pivot")).where("n > 1")
-        members = stored(
-            level.join(sizes, "node").join(components, "id", "left")
-            .select("node", "n", "pivot", "id", F.coalesce("component", "id").alias("component"))
-        )
-        confirmed = stored(_confirmed(_candidates(members, small_node), classes, sets, percent))
-        components = _joined(components, confirmed)
-        large = members.where(F.col("n") > small_node).select("node", "id").join(components, "id", "left")
-        component = F.coalesce("component", "id")
-        # A node whose classes are all connected has no more to tell.
-        open_nodes = stored(
-            large.groupBy("node").agg(F.min(component).alias("low"), F.max(component).alias("high")).where("low != high")
-        )
-        if open_nodes.isEmpty():
-            break
-        level = large.join(open_nodes, "node", "left_semi").join(classes.select("id", "signature"), "id").select(
-            "id", "signature", "node"
-        )
-        for _ in range(STEPS_DOWN):
-            level = level.withColumn("node", F.explode(_children(F.col("node"), F.col("signature"), percent)))
-        level = level.select("id", "node")
-        # Classes too alike to be parted, but not linked, are compared in the end.
-        small_node *= 2
-        # Further down, each node has a pivot of its own.
-        pivot = F.min_by("id", F.xxhash64("node", "id"))
+    for some in ([0], range(1, trees)):
+        roots = F.flatten(F.array(*[_children(F.lit(-1 - tree).cast("bigint"), F.col("signature"), percent) for tree in some]))
+        level = classes.select("id", F.explode(roots).alias("node"))
+        while level is not None:
+            level, components = _level_down(level, classes, components, sets, percent)
     named = classes.join(components, "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
-    grouped = described.drop("signature").join(named, ["set_a", "set_b", "n_shingles"], "left")
+    grouped = described.drop("signature", "low_bytes").join(named, ["set_a", "set_b", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")
     return grouped.select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
