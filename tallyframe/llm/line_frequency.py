@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import stored
 from tallyframe.llm.words import words
+from tallyframe.operators.lookup import fits_broadcast
 
 LINE_PADDING = " \t\x0b\x0c\r"
 #: Up to so many different repeated windows are looked up one by one.
@@ -28,6 +29,8 @@ MAX_LINE_DOCUMENTS = 20
 MIN_KEPT_PERCENT = 40
 #: Documents with a larger share of repeated lines may be near copies.
 MAX_REPEATED_SHARE = 0.25
+#: Up to so many repeated lines go to every task; more are joined by a shuffle.
+MAX_BROADCAST_LINES = 1_000_000
 
 
 def _with_repeated_places(texts: DataFrame) -> DataFrame:
@@ -98,7 +101,8 @@ def document_measures(documents: DataFrame, key: str = "doc_id", text: str = "te
 def _repeated(lines: DataFrame, max_documents: int) -> DataFrame:
     """The lines that more than ``max_documents`` different texts hold."""
     held = lines.select("line", "content").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("different"))
-    return held.where(F.col("different") > max_documents).select("line")
+    found = stored(held.where(F.col("different") > max_documents).select("line"))
+    return F.broadcast(found) if fits_broadcast(found, MAX_BROADCAST_LINES) else found
 
 
 def _without_own_text(documents: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -114,13 +118,13 @@ def _without_own_text(documents: DataFrame, repeated: DataFrame) -> DataFrame:
         "doc_id", "host", F.xxhash64("host", F.xxhash64("text")).alias("line"), words(F.col("text")).alias("words")
     )
     following = F.slice("words", 2, F.size("words"))
-    pairs = stored(
-        split.select("doc_id", "host", "line", F.explode(F.zip_with("words", following, lambda a, b: F.xxhash64(a, b))).alias("pair"))
-        .select("doc_id", "line", F.xxhash64("host", "pair").alias("pair"))
-    )
-    known = pairs.join(repeated, "line", "left_semi").select("pair").distinct().withColumn("known", F.lit(1))
+    pairs = F.zip_with("words", following, lambda a, b: F.when(b.isNotNull(), F.xxhash64("host", F.xxhash64(a, b))))
+    lines = stored(split.select("doc_id", "line", F.filter(pairs, lambda pair: pair.isNotNull()).alias("pairs")))
+    # A repeated line has the same pairs wherever it stands.
+    known = lines.groupBy("line").agg(F.first("pairs").alias("pairs")).join(repeated, "line", "left_semi")
+    known = known.select(F.explode("pairs").alias("pair")).distinct().withColumn("known", F.lit(1))
     own = (
-        pairs.join(repeated, "line", "left_anti").join(known, "pair", "left")
+        lines.join(repeated, "line", "left_anti").select("doc_id", F.explode("pairs").alias("pair")).join(known, "pair", "left")
         .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.count("known").alias("known"))
         .where(2 * F.col("known") < F.col("n"))
     )
@@ -137,7 +141,7 @@ def boilerplate_share(
     """``removed_chars`` per document that has boilerplate lines of its host; others are absent.
 
     A NULL host counts as a host of its own. Lines are compared in lower case without
-    outer white space.
+    outer white space. Of several rows of one document the longest removal counts.
     """
     texts = documents.select(
         F.col(key).alias("doc_id"), F.xxhash64(F.col(host), F.col(host).isNull()).alias("host"), F.col(text).alias("text")
@@ -152,21 +156,23 @@ def boilerplate_share(
         ).alias("lines"),
     )
     each = stored(
-        lines.select(
+        lines.withColumn("row", F.monotonically_increasing_id()).select(
             "doc_id",
+            "row",
             "host",
             F.xxhash64("lines.hash").alias("content"),
             F.aggregate("lines.chars", F.lit(0), lambda so_far, n: so_far + n).alias("all_chars"),
             F.explode("lines").alias("line"),
-        ).select("doc_id", "content", "all_chars", F.xxhash64("host", "line.hash").alias("line"), "line.chars")
+        ).select("doc_id", "row", "content", "all_chars", F.xxhash64("host", "line.hash").alias("line"), "line.chars")
     )
-    repeated = stored(_repeated(each, max_documents))
+    repeated = _repeated(each, max_documents)
     held = stored(each.join(repeated, "line"))
     share = F.sum("chars") / F.first("all_chars")
-    alike = stored(held.groupBy("doc_id").agg(share.alias("share")).where(F.col("share") > MAX_REPEATED_SHARE).select("doc_id"))
+    alike = stored(held.groupBy("doc_id", "row").agg(share.alias("share")).where(F.col("share") > MAX_REPEATED_SHARE).select("doc_id").distinct())
     copies = _without_own_text(texts.join(alike, "doc_id", "left_semi"), repeated)
     boilerplate = _repeated(held.join(copies, "doc_id", "left_anti"), max_documents)
-    return held.join(boilerplate, "line").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
+    removed = held.join(boilerplate, "line").groupBy("doc_id", "row").agg(F.sum("chars").alias("removed_chars"))
+    return removed.groupBy("doc_id").agg(F.max("removed_chars").alias("removed_chars"))
 
 
 def judged_documents(documents: DataFrame) -> DataFrame:

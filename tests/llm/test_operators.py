@@ -125,6 +125,15 @@ def test_pages_with_several_shared_lines_are_depleted(spark):
     assert kept == set(range(200, 280))
 
 
+def test_repeated_rows_do_not_make_a_document_depleted(spark):
+    rng = random.Random(10)
+    # Made-up pages: a short footer below a text of each page's own.
+    footer = made_up_text(rng, "abcdefgh", 30)
+    rows = [(i, f"{made_up_text(rng, 'ijklmnop', 60)}\n{footer}", "x", "pages", 1) for i in range(40)]
+    found = line_frequency.judged_documents(spark.createDataFrame(rows + rows[:1] * 3, SCHEMA)).collect()
+    assert len(found) == 43 and all(r.kept and r.removed_chars == len(footer) for r in found)
+
+
 def test_disguised_words_are_restored():
     # Invented insults stand for real ones.
     words = {"grumblot": 30.0, "thing": 50.0, "that": 90.0, "other": 60.0}
