@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import stored
-from tallyframe.llm.words import word_count, words
+from tallyframe.llm.words import unused_name, word_count, words
+from tallyframe.operators.windows import slice_count
 
 BLOCK_WORDS = 64
 WEIGHTS = (1, 2, 3)
@@ -137,7 +138,8 @@ def drawn_blocks(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     counts = planned.mapInPandas(draw, "source_key long, blocks long, shard long, first long, n long")
     slots = (
         counts.where("n > 0")
-        .repartition("source_key", "shard")
+        # A stated number keeps few large shards from being merged into one task.
+        .repartition(slice_count(sources.sparkSession), "source_key", "shard")
         .select("source_key", "blocks", "shard", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
     )
     return slots.mapInPandas(place, "source_key long, shard long, slot long, block long")
@@ -215,17 +217,18 @@ def mixed_texts(
     such a column, is the new length.
     """
     _, parts = _drawn_parts(_sizes(documents), weights, max_epochs, block_words, seed)
+    own, times, split, copy = (unused_name(name, documents.columns) for name in ("parts", "times", "split", "copy"))
     drawn = parts.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("_parts"), F.max("times").alias("_times")
+        F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias(own), F.max("times").alias(times)
     )
     copies = documents.join(drawn, "doc_id").select(
-        *documents.columns, "_parts", words(F.col("text")).alias("_words"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_times"))).alias("_copy"),
+        *documents.columns, own, words(F.col("text")).alias(split),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times))).alias(copy),
     )
-    taken = copies.withColumn("_parts", F.expr("filter(_parts, p -> p.times >= _copy)"))
-    n = F.aggregate("_parts", F.lit(0).cast("bigint"), lambda total, part: total + part["words"])
-    cut = F.expr("array_join(flatten(transform(_parts, p -> slice(_words, int(p.first) + 1, int(p.words)))), ' ')")
-    mixed = taken.withColumn("text", F.when(n == F.size("_words"), F.col("text")).otherwise(cut))
+    taken = copies.withColumn(own, F.expr(f"filter({own}, p -> p.times >= {copy})"))
+    n = F.aggregate(own, F.lit(0).cast("bigint"), lambda total, part: total + part["words"])
+    cut = F.expr(f"array_join(flatten(transform({own}, p -> slice({split}, int(p.first) + 1, int(p.words)))), ' ')")
+    mixed = taken.withColumn("text", F.when(n == F.size(split), F.col("text")).otherwise(cut))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)

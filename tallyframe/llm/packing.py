@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import json
 import os
 import sys
 import zlib
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import slices
 from tallyframe.llm.storage import stored
+from tallyframe.llm.words import unused_name
 
 CAPACITY = 2048
 END_ID = 1
@@ -35,6 +37,8 @@ FILLER_TOKENS = 96
 GROUP_SEQUENCES = 128
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: The split pattern of tokenizers whose tokens never reach across white space.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def _packed_ids(ids: list[int]) -> bytes:
@@ -44,19 +48,32 @@ def _packed_ids(ids: list[int]) -> bytes:
     return packed_ids.tobytes()
 
 
+def _cuts_at_white_space(settings: dict) -> bool:
+    """Whether a tokenizer with these settings is of the kind that WordEncoder can take word by word."""
+    normalizers = (settings["normalizer"] or {}).get("normalizers", [])
+    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [step["type"] for step in normalizers] == ["NFC", "Replace", "Lowercase"]
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and (steps[0]["pattern"], steps[0]["behavior"], steps[0]["invert"]) == ({"Regex": WORD_PATTERN}, "Removed", True)
+        and not steps[1]["add_prefix_space"]
+    )
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
-    For tokenizers that lower-case, keep letters apart from other characters and never
-    join across white space, such as ``word_bpe_49k.json``. A word is then tokenized
-    once and remembered, and Latin words, with or without final stops and
-    commas, go straight to the vocabulary's merges.
+    Some tokenizers lower-case, keep letters apart from other characters and never join
+    across white space, as ``word_bpe_49k.json`` does. With them a word is tokenized once
+    and remembered, and Latin words, with or without final stops and commas, go straight
+    to the vocabulary's merges. With any other tokenizer texts are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.by_word = _cuts_at_white_space(json.loads(self.tokenizer.to_str()))
         self.merge = self.tokenizer.model.tokenize
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xAA, 0x250)}
@@ -77,6 +94,9 @@ class WordEncoder:
         return self.stems[stem] + self.stems[tail] if tail else self.stems[stem]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        if not self.by_word:
+            whole = self.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+            return (_packed_ids(encoded.ids) for encoded in whole)
         split = [(text or "").encode().split() for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
@@ -174,6 +194,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, group_sequences: int = G
     The other columns stay as they are. An empty input gives an empty result.
     """
     pieces = stored(pieces)
+    part = unused_name("part", pieces.columns)
     total = pieces.where(F.col("length") < capacity).agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (capacity * group_sequences)))
 
@@ -189,14 +210,14 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, group_sequences: int = G
                 chosen = rest[positions]
                 sequence[chosen] = number
                 offset[chosen] = np.cumsum(lengths[chosen]) - lengths[chosen]
-        rows["sequence_id"] = sequence * groups + rows["part"]
+        rows["sequence_id"] = sequence * groups + rows[part]
         rows["offset"] = offset
-        return rows.drop(columns="part")
+        return rows.drop(columns=part)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
-        pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-        .groupBy("part")
+        pieces.withColumn(part, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+        .groupBy(part)
         .applyInPandas(place, f"{fields}, sequence_id long, offset long")
     )
 

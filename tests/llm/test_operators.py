@@ -191,6 +191,20 @@ def test_every_latin_letter_gets_the_tokenizers_ids():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_other_tokenizers_encode_texts_whole():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["two  words\n", None, " é 12"]
+    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
+def test_columns_with_clashing_names_stay(documents):
+    clashing = documents.select("*", *[F.lit(name).alias(name) for name in ("part", "parts", "times", "split", "copy")])
+    assert mixing.mixed_texts(clashing, block_words=8).where("parts = 'parts' and copy = 'copy'").count() > 0
+    pieces = documents.select("doc_id", F.lit(0).alias("start"), F.lit(5).alias("length"), F.lit("own").alias("part"))
+    assert packing.packed(pieces).where("part = 'own'").count() == documents.count()
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mixed_documents(documents, block_words=8).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
