@@ -196,7 +196,7 @@ def _likely_groups(members: DataFrame, classes: DataFrame, percent: int) -> Data
                 alike = np.stack([(places == own).sum(axis=1, dtype=np.int16) for own in places]) >= least
                 alike &= component[:, None] != component
                 found += [np.sort(ids[group]) for group in _groups(alike)]
-            yield pd.DataFrame({"ids": found})
+            yield pd.DataFrame({"ids": pd.Series(found, dtype=object)})
 
     low_bytes = classes.select("id", "low_bytes")
     gathered = (
