@@ -15,6 +15,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pandas as pd
@@ -22,9 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import shared_folder, stored
+from tallyframe.operators.lookup import attach
 
 #: Archives are cut at about this size, so that a task can hold one whole.
-ARCHIVE_BYTES = 16 << 20
+ARCHIVE_BYTES = 64 << 20
+#: Bytes that the gzip reader takes in at once.
+GZIP_BYTES = 1 << 16
+#: Says that a revisit record stands for a payload with the same digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 VERSION = b"WARC/1.0\r\n"
 GZIP_MEMBER = b"\x1f\x8b\x08"
 END = "\r\n\r\n"
@@ -41,42 +47,54 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.upper(F.concat(*groups)), _RADIX32, BASE32)
 
 
-def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+def write_archives(
+    pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES, written: datetime | None = None
+) -> None:
     """Write ``pages`` (page_id, url, html) as WARC files below ``path``.
 
     A NULL html is an empty payload and a NULL url an empty target. Of pages with equal
     payloads the one with the smallest page_id is the response. Revisit records state
-    their payload's length and digest and leave the payload out.
+    their payload's length and digest and leave the payload out. Records carry the time
+    ``written``, by default now.
+
+    Only the revisits are looked up by page; while they are few enough to broadcast, the
+    payloads are not shuffled at all.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    described = stored(
-        pages.select("page_id", payload_digest(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
+    described = pages.select(
+        "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), payload_digest(payload).alias("digest"),
+        F.octet_length(payload).alias("bytes"),
     )
-    first = described.groupBy("digest", "bytes").agg(F.min("page_id").alias("first_id"))
-    total = described.agg(F.sum(F.col("bytes") + 600)).first()[0] or 0
-    known = described.join(first, ["digest", "bytes"]).select("page_id", "digest", "bytes", "first_id")
-    is_first = F.col("page_id") == F.col("first_id")
-    record_id = lambda page_id: F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    narrow = stored(described.select("page_id", "digest", "bytes"))
+    first = narrow.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    revisits = narrow.join(first, "digest").where("page_id > first_id").select("page_id", "digest", "first_id").distinct()
+    count, total = narrow.agg(F.count(F.lit(1)), F.sum(F.col("bytes") + 600)).first()
+    is_first = F.col("first_id").isNull()
+    record_id = lambda page_id: F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+    time = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
     block_bytes = F.octet_length(http) + F.when(is_first, F.col("bytes")).otherwise(0)
     record = F.concat(
         F.lit(VERSION.decode()),
         line("WARC-Type", F.when(is_first, "response").otherwise("revisit")),
         line("WARC-Record-ID", record_id(F.col("page_id"))),
+        line("WARC-Date", F.lit(time)),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("X-Payload-Length", F.col("bytes").cast("string")),
-        F.when(is_first, "").otherwise(line("WARC-Refers-To", record_id(F.col("first_id")))),
+        F.when(is_first, "").otherwise(
+            F.concat(line("WARC-Refers-To", record_id(F.col("first_id"))), line("WARC-Profile", F.lit(SAME_PAYLOAD)))
+        ),
         line("Content-Type", F.lit("application/http;msgtype=response")),
         line("Content-Length", block_bytes.cast("string")),
         F.lit("\r\n"),
         http,
-        F.when(is_first, F.coalesce("html", F.lit(""))).otherwise(""),
+        F.when(is_first, F.col("html")).otherwise(""),
     )
-    archives = max(1, -(-total // archive_bytes))
-    pages.join(known, "page_id").repartition(int(archives), "page_id").select(record.alias("value")).write.option(
-        "lineSep", END
+    together = max(1, archive_bytes * count // total) if count else 1
+    attach(described, revisits, ["page_id", "digest"]).select(record.alias("value")).write.option("lineSep", END).option(
+        "maxRecordsPerFile", together
     ).text(path)
 
 
@@ -114,17 +132,20 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
 
 def _member(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     """The record in the gzip member at ``start`` and the member's end."""
-    member = zlib.decompressobj(31)
+    member, plain, at = zlib.decompressobj(31), [], start
     try:
-        plain = member.decompress(data[start:])
+        while at < len(data) and not member.eof:
+            plain.append(member.decompress(data[at : at + GZIP_BYTES]))
+            at += GZIP_BYTES
     except zlib.error as error:
         raise ValueError(f"gzip: {error}") from error
+    plain, at = b"".join(plain), min(at, len(data))
     if not member.eof:
         raise ValueError("gzip member is cut short")
     headers, block, end = _parse(plain, 0)
     if end != len(plain):
         raise ValueError("gzip member holds more than one record")
-    return headers, block, len(data) - len(member.unused_data)
+    return headers, block, at - len(member.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[Record]:

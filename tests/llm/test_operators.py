@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -306,6 +309,36 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert sum(bool(r.headers) for r in records) == 2 and sum(r.gap for r in records) == len(members[1])
 
 
+def test_archived_pages_match_brute_force(spark):
+    # Made-up pages with equal payloads, repeated rows, one id with two payloads and no id at all.
+    pages = [(i, "u", f"<p>{i % 4}</p>" * 9) for i in range(12)] + [(3, "u", "<p>3</p>" * 9), (3, "u", "other"), (None, None, None)]
+    first = {}
+    for page_id, _, html in pages:
+        if page_id is not None:
+            first[html] = min(page_id, first.get(html, page_id))
+    expected = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        revisit = page_id is not None and first[html] < page_id
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, "revisit" if revisit else "response", first[html] if revisit else None))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert sorted(map(repr, map(tuple, warc.archived_pages(table).collect()))) == sorted(map(repr, expected))
+    assert warc.archived_pages(table.limit(0)).count() == 0
+
+
+def test_gzipped_archives_are_read_in_linear_time(spark):
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 4000\r\n\r\n" + os.urandom(4000) + b"\r\n\r\n"
+    member = gzip.compress(record)
+
+    def seconds(members):
+        data, begin = member * members, time.process_time()
+        assert sum(bool(r.headers) for r in warc.salvage(data)) == members
+        return time.process_time() - begin
+
+    assert seconds(8000) < 8 * seconds(2000) + 0.5
+
+
 @pytest.mark.parametrize(
     "job",
     [
