@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by inner product on a neighbour graph.
 
 Vectors lie in blocks of bounded size. NN-descent starts from the nearest vectors of the
-own block, and of a second division, and improves every vector's neighbours through its neighbours' neighbours.
-Queries then search the finished graph greedily: each keeps a pool of the best vectors
-met, and again and again looks at the neighbours of the best ones not looked at yet.
+own block, and of a second division, and improves every vector's neighbours through its
+neighbours' neighbours. Only neighbours that are new since the last round are followed, and
+the rounds end when few are. Queries then search the finished graph greedily: each keeps a
+pool of the best vectors met, and again and again looks at the neighbours of the best ones
+not looked at yet, until none is left.
 
 Both are the same step on Spark. Askers name the vectors to expand; a join with the
 graph brings back their neighbours; a second join, with the blocks that hold those,
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import stored
 
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 2048
 NEIGHBOURS = 24
-#: Rounds of NN-descent and of the search, and how many pool members each expands.
-DESCENTS, DESCENT_EXPANDS = 4, 12
-SEARCHES, SEARCH_EXPANDS, SEARCH_POOL = 6, 96, 640
+#: Pool members that a round of NN-descent expands at most, and one of the search.
+DESCENT_EXPANDS, SEARCH_EXPANDS = 12, 96
+#: NN-descent ends when a smaller share of all neighbours is new.
+STILL_NEW = 0.02
+#: Best vectors that a query keeps; the search ends when nearly all of them were expanded.
+SEARCH_POOL = 400
 #: A vector's code is its block shifted by these bits, plus its place in the block.
 PLACE_BITS = 20
 PLACE = (1 << PLACE_BITS) - 1
@@ -106,16 +111,16 @@ def _with_reverse(graph: DataFrame) -> DataFrame:
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
-                places, _, pool, _, _ = _pools(row)
-                near = pool[:, : NEIGHBOURS // 2]
-                source = np.repeat((row["block"] << PLACE_BITS) + places, near.shape[1])
-                used = near.ravel() != NONE
-                target = near.ravel()[used]
-                yield from _messages(target >> PLACE_BITS, target & PLACE, source[used])
+                places, _, pool, scores, _ = _pools(row)
+                source = np.repeat((row["block"] << PLACE_BITS) + places, pool.shape[1])
+                used = pool.ravel() != NONE
+                target = pool.ravel()[used]
+                yield from _messages(target >> PLACE_BITS, target & PLACE, source[used], scores.ravel()[used])
 
     def join(block: pd.DataFrame, named: pd.DataFrame) -> pd.DataFrame:
         places, _, pool, _, _ = _pools(block.iloc[0])
-        [reverse] = _rows(_read(named["a"], np.int64), len(places), _read(named["b"], np.int64))
+        best = np.argsort(-_read(named["c"], np.float32), kind="stable")
+        [reverse] = _rows(_read(named["a"], np.int64)[best], len(places), _read(named["b"], np.int64)[best])
         both = np.concatenate([pool, reverse[:, :NEIGHBOURS]], axis=1)
         both = np.pad(both, ((0, 0), (0, 2 * NEIGHBOURS - both.shape[1])), constant_values=NONE)
         return pd.DataFrame({"block": block["block"][:1], "a": [_pack(places)], "b": [_pack(both)], "c": [b""]})
@@ -123,6 +128,20 @@ def _with_reverse(graph: DataFrame) -> DataFrame:
     return _joined(graph, graph.mapInPandas(name, MESSAGE), join, MESSAGE)
 
 
+def _share_waiting(askers: DataFrame) -> float:
+    """Share of all pool members that were not expanded yet."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pools = [_pools(row) for _, row in batch.iterrows()]
+            used = [pool != NONE for _, _, pool, _, _ in pools]
+            waiting = [(~done & u).sum() for (_, _, _, _, done), u in zip(pools, used, strict=True)]
+            yield pd.DataFrame({"waiting": waiting, "used": [u.sum() for u in used]}, dtype="int64")
+
+    waiting, used = askers.mapInPandas(count, "waiting long, used long").agg(F.sum("waiting"), F.sum("used")).first()
+    return (waiting or 0) / (used or 1)
+
+
 def _merged(askers: DataFrame, scored: DataFrame, expands: int, size: int) -> DataFrame:
     """``askers`` with scored vectors (place, code, score) in their pools; what was expanded is marked."""
 
@@ -257,7 +276,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id",
     other = F.pmod(F.xxhash64("same"), F.lit(blocks)).alias("other")
     links = placed.select("block", "place", "vector", other).groupBy("other").applyInPandas(across, MESSAGE)
     graph = _merged(graph, links, 0, NEIGHBOURS)
-    for _ in range(DESCENTS):
+    while _share_waiting(graph) > STILL_NEW:
         graph = _expanded(graph, graph, _with_reverse(graph), DESCENT_EXPANDS, NEIGHBOURS)
 
     def pick(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
@@ -270,7 +289,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id",
 
     found = _joined(graph, placed.where("asks").select("block", "place"), pick, BLOCK)
     lists = _with_reverse(graph)
-    for _ in range(SEARCHES):
+    while _share_waiting(found) > STILL_NEW:
         found = _expanded(found, graph, lists, SEARCH_EXPANDS, SEARCH_POOL)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

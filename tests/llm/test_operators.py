@@ -269,20 +269,22 @@ def test_shards_are_gapless_and_grow_into_the_new_one(documents):
 
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
-    matrix = rng.normal(size=(600, 8)).astype(np.float32)
+    matrix = rng.normal(size=(1500, 8)).astype(np.float32)
     matrix[300:360] = matrix[7]  # one vector many times over
     rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
-    rows += [(900, None), (901, [0.0] * 8), (902, [None] * 8), (903, [float("nan")] * 8), (904, [1.0])]
-    monkeypatch.setattr(nn_descent, "BLOCK_VECTORS", 200)
+    rows += [(1500, None), (1520, [0.0] * 8), (1540, [None] * 8), (1560, [float("nan")] * 8), (1580, [1.0])]
+    monkeypatch.setattr(nn_descent, "BLOCK_VECTORS", 100)
     found = nn_descent.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 20 = 0", k=10).collect()
     exact = matrix.astype(float) @ matrix.astype(float).T
     hits = 0
-    for query in range(0, 600, 20):
+    for query in range(0, 1500, 20):
         own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         assert [rank for rank, _, _ in own] == list(range(1, 11)) and own[0][2] == pytest.approx(exact[query, own[0][1]])
-        order = [i for i in np.lexsort((np.arange(600), -exact[query].round(9))) if i != query][:10]
+        order = [i for i in np.lexsort((np.arange(1500), -exact[query].round(9))) if i != query][:10]
         hits += len({i for _, i, _ in own} & set(order))
-    assert hits >= 0.9 * 300
+    assert hits >= 0.9 * 750
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nn_descent.nearest(empty, "vec_id % 20 = 0").count() == 0
 
 
 def test_archives_round_trip_and_salvage(spark, tmp_path):
