@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product on a neighbour graph.
 
-Vectors lie in blocks of bounded size. NN-descent starts from the nearest vectors of the
-own block, and of a second division, and improves every vector's neighbours through its
-neighbours' neighbours. Only neighbours that are new since the last round are followed, and
+Vectors lie in blocks of bounded size, near ones often together. NN-descent starts from the
+nearest vectors of the own block, and of a second division, and improves every vector's
+neighbours through its neighbours' neighbours. Only neighbours that are new since the last round are followed, and
 the rounds end when few are. Queries then search the finished graph greedily: each keeps a
 pool of the best vectors met, and again and again looks at the neighbours of the best ones
 not looked at yet, until none is left.
@@ -21,9 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.batches import slices
 from tallyframe.llm.storage import stored
+from tallyframe.operators.ordering import asc
+from tallyframe.operators.windows import number_within
 
 BLOCK_VECTORS = 2048
+#: Random planes; vectors on the same sides of them come into one block, as far as it holds them.
+PLANES = 16
 NEIGHBOURS = 24
 #: Pool members that a round of NN-descent expands at most, and one of the search.
 DESCENT_EXPANDS, SEARCH_EXPANDS = 12, 96
@@ -31,6 +36,8 @@ DESCENT_EXPANDS, SEARCH_EXPANDS = 12, 96
 STILL_NEW = 0.02
 #: Best vectors that a query keeps; the search ends when nearly all of them were expanded.
 SEARCH_POOL = 400
+#: Scores that are computed at once.
+SCORED_TOGETHER = 50_000
 #: A vector's code is its block shifted by these bits, plus its place in the block.
 PLACE_BITS = 20
 PLACE = (1 << PLACE_BITS) - 1
@@ -195,36 +202,39 @@ def _expanded(askers: DataFrame, graph: DataFrame, lists: DataFrame, expands: in
         if not len(block) or not len(answers):
             return pd.DataFrame({"block": [], "a": [], "b": [], "c": []})
         row = block.iloc[0]
-        places, vectors, pool, _, _ = _pools(row)
+        places, vectors, pool, scores, _ = _pools(row)
+        # Only a score above the lowest in a full pool is of use.
+        floor = (scores[:, size - 1] if scores.shape[1] >= size else np.full(len(places), LOW)).astype(np.float64)
         asker, found = np.repeat(_read(answers["a"], np.int64), 2 * NEIGHBOURS), _read(answers["b"], np.int64)
         own = (row["block"] << PLACE_BITS) + places[asker]
         useful = (found != NONE) & (found != own)
-        pairs = np.unique(np.stack([found[useful] >> PLACE_BITS, asker[useful], found[useful] & PLACE]), axis=1)
+        # One number per wanted score, in the order of block, asker and place; what the pool holds is known.
+        key = lambda code, asker: ((code >> PLACE_BITS) * len(places) + asker) << PLACE_BITS | code & PLACE
+        held = np.nonzero(pool != NONE)
+        wanted = np.setdiff1d(np.unique(key(found[useful], asker[useful])), key(pool[held], held[0]), assume_unique=True)
+        block, who = np.divmod(wanted >> PLACE_BITS, len(places))
         out = []
-        for to in np.unique(pairs[0]):
-            _, who, place = pairs[:, pairs[0] == to]
-            askers, count = np.unique(who, return_counts=True)
-            head = np.stack([(row["block"] << PLACE_BITS) + askers, count], axis=1)
-            out.append((to, _pack(head), _pack(vectors[askers]), _pack(place.astype(np.int32))))
+        blocks, starts = np.unique(block, return_index=True)
+        for to, start, end in zip(blocks, starts, [*starts[1:], len(block)], strict=False):
+            askers, count = np.unique(who[start:end], return_counts=True)
+            head = np.stack([(row["block"] << PLACE_BITS) + askers, count, floor[askers].view(np.int64)], axis=1)
+            out.append((to, _pack(head), _pack(vectors[askers]), _pack((wanted[start:end] & PLACE).astype(np.int32))))
         return pd.DataFrame(out, columns=["block", "a", "b", "c"])
 
     def score(block: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
         _, vectors, _, _, _ = _pools(block.iloc[0])
         out = []
         for _, row in requests.iterrows():
-            head = np.frombuffer(row["a"], np.int64).reshape(-1, 2)
-            wanted = np.frombuffer(row["b"], np.float32).reshape(len(head), -1)
-            place = np.frombuffer(row["c"], np.int32)
-            ends = np.cumsum(head[:, 1])
-            asker, codes, scores = [], [], []
-            for i, end in enumerate(ends):
-                own = place[end - head[i, 1] : end]
-                likeness = vectors[own] @ wanted[i]
-                best = np.argpartition(-likeness, size)[:size] if len(own) > size else np.arange(len(own))
-                asker.append(np.full(len(best), head[i, 0] & PLACE))
-                codes.append((block["block"].iloc[0] << PLACE_BITS) + own[best].astype(np.int64))
-                scores.append(likeness[best])
-            out.append((head[0, 0] >> PLACE_BITS, *(_pack(np.concatenate(x)) for x in (asker, codes, scores))))
+            code, count, floor = np.frombuffer(row["a"], np.int64).reshape(-1, 3).T
+            wanted = np.frombuffer(row["b"], np.float32).reshape(len(code), -1)
+            place, who = np.frombuffer(row["c"], np.int32), np.repeat(np.arange(len(code)), count)
+            likeness = np.concatenate([
+                np.einsum("ij,ij->i", vectors[place[at : at + SCORED_TOGETHER]], wanted[who[at : at + SCORED_TOGETHER]])
+                for at in range(0, len(place), SCORED_TOGETHER)
+            ])
+            good = likeness > np.ascontiguousarray(floor).view(np.float64)[who]
+            found = (block["block"].iloc[0] << PLACE_BITS) + place[good].astype(np.int64)
+            out.append((code[0] >> PLACE_BITS, _pack(code[who[good]] & PLACE), _pack(found), _pack(likeness[good])))
         return pd.DataFrame(out, columns=["block", "a", "b", "c"])
 
     answers = _joined(lists, askers.mapInPandas(ask, MESSAGE), answer, MESSAGE)
@@ -249,11 +259,18 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id",
     # Of equal vectors a result can hold no more than the first k, besides the query.
     copies = usable.withColumn("n", F.expr("row_number() over (partition by same order by vec_id)")).where(F.col("n") <= k + 1)
     distinct = usable.groupBy("same").agg(F.min("vec_id").alias("id"), F.max("asks").alias("asks"), F.first("vector").alias("vector"))
-    blocks = max(1, -(-distinct.count() // BLOCK_VECTORS))
-    placed = stored(
-        distinct.withColumn("block", F.pmod("same", F.lit(blocks)))
-        .withColumn("place", F.expr("row_number() over (partition by block order by same) - 1").cast("long"))
-    )
+    planes = np.random.default_rng(5).normal(size=(length, 2 * PLANES))
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches, 5000):
+            sides = np.stack(batch["vector"]) @ planes > 0
+            first, second = (part @ (1 << np.arange(PLANES)) for part in np.split(sides, 2, axis=1))
+            yield batch.assign(first=first, second=second)
+
+    coded = stored(distinct.mapInPandas(code, "same long, id long, asks boolean, vector array<double>, first long, second long"))
+    numbered = lambda rows, by, name: number_within(rows, [], [asc(by), asc("same")], name).withColumn(name, F.col(name) - 1)
+    block, place = F.floor(F.col("number") / BLOCK_VECTORS), F.col("number") % BLOCK_VECTORS
+    placed = stored(numbered(coded, "first", "number").withColumn("block", block).withColumn("place", place).drop("number"))
 
     def start(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
@@ -273,8 +290,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id",
 
     graph = stored(placed.select("block", "place", "vector").groupBy("block").applyInPandas(start, BLOCK))
     # A second division links the blocks, which neighbours' neighbours would never leave.
-    other = F.pmod(F.xxhash64("same"), F.lit(blocks)).alias("other")
-    links = placed.select("block", "place", "vector", other).groupBy("other").applyInPandas(across, MESSAGE)
+    divided = numbered(placed.select("block", "place", "vector", "second", "same"), "second", "number").withColumn("other", block)
+    links = divided.select("block", "place", "vector", "other").groupBy("other").applyInPandas(across, MESSAGE)
     graph = _merged(graph, links, 0, NEIGHBOURS)
     while _share_waiting(graph) > STILL_NEW:
         graph = _expanded(graph, graph, _with_reverse(graph), DESCENT_EXPANDS, NEIGHBOURS)
