@@ -34,8 +34,9 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def plain_letters(text: str) -> str:
-    """Lower-case letters with one space between words."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip()
+    """Lower-case letters with one space between words; empty for a text without a letter, such as "½ ²"."""
+    plain = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return plain if any(map(str.isalpha, plain)) else ""
 
 
 class SuffixAutomaton:

@@ -254,6 +254,10 @@ def test_texts_in_no_labelled_language_are_dropped(spark):
     assert {r.doc_id for r in found} == set(range(120))
 
 
+def test_signs_that_are_no_letters_are_no_language():
+    assert [language_id.plain_letters(text) for text in ("½ ² ³", "12 _", "Zwei² é")] == ["", "", "zwei² é"]
+
+
 def test_cross_parsing_counts_greedy_phrases():
     parser = language_id.CrossParser({"x": "abcabd", "y": "zzz"})
     assert parser.phrases(["abdabc", "ccc"])[:, 0].tolist() == [2, 3]
