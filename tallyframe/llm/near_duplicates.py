@@ -31,7 +31,7 @@ PLACES = 128
 PARTED = 0.35
 RECALL = 0.9999
 #: Nodes with up to so many classes are compared exhaustively.
-SMALL_NODE = 1024
+SMALL_NODE = 4096
 #: Branchings between two looks at the nodes.
 STEPS_DOWN = 3
 #: Shingles of a group that are laid out in one table.

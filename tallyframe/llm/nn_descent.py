@@ -31,7 +31,7 @@ BLOCK_VECTORS = 2048
 PLANES = 16
 NEIGHBOURS = 24
 #: Pool members that a round of NN-descent expands at most, and one of the search.
-DESCENT_EXPANDS, SEARCH_EXPANDS = 12, 96
+DESCENT_EXPANDS, SEARCH_EXPANDS = 6, 48
 #: NN-descent ends when a smaller share of all neighbours is new.
 STILL_NEW = 0.02
 #: Best vectors that a query keeps; the search ends when nearly all of them were expanded.
