@@ -1,11 +1,15 @@
 """Scoring texts with a log-bilinear language model.
 
-Words fall into classes: the most frequent ones have a class each, the others share
-classes by their last letters. The model predicts a word's class from the classes of the
-two words before it, as a product of learned vectors. What it learns from, the counts
-of class triples, is gathered from every training text; noise-contrastive estimation
-then fits the vectors in numpy. Normalised over all classes, the predictions make one
-table, and a word's probability is its class's times its share in the class.
+The model predicts a token from the two before it: their vectors are added and
+multiplied with the vectors of all words. Frequent words have vectors of their own, more
+of them the larger the corpus; the rest share vectors by their last letters and divide
+their probability by frequency. Words fall into classes of similar frequency, and a
+prediction is that of a class times that of a word in it, so normalising takes two short
+matrix products instead of one over all words.
+
+The vectors are learned from every training text by noise-contrastive estimation in
+numpy. Tasks learn from their own texts side by side, starting from the same vectors,
+which are then averaged; this repeats with ever larger parts of the texts.
 """
 
 from __future__ import annotations
@@ -25,22 +29,33 @@ from tallyframe.llm.batches import slices
 from tallyframe.llm.language_id import fold
 from tallyframe.llm.storage import stored
 
-CLASSES = 128
-#: Words with a class of their own; class 0 is the end of a text, the last one its start.
-OWN_CLASS = 62
-START = CLASSES - 1
-SHARED = CLASSES - 2 - OWN_CLASS
-#: Most frequent words that every task looks up by itself; the others are joined.
+#: Vectors that words without one of their own share, by their last two bytes.
+ENDINGS = 64
+#: Most frequent words that every task looks up besides those with vectors; the others are joined.
 LOOKED_UP = 200_000
-DIMENSIONS = 24
-NOISE = 8
-STEPS = 250
-#: Stands for the end of a text among words; no word is empty.
-END = ""
+#: Numbers in a vector; the last one is the bias of a predicted word or class.
+DIMENSIONS = 25
+#: Noise words for every real one.
+NOISE = 2
+#: Tokens in a learning step, in a matrix product, and scored together.
+STEP_TOKENS = 2048
+PRODUCT_TOKENS = 2048
+SCORED_TOGETHER = 65_536
+RATE = 0.3
+#: Percent of the texts after which the tasks' vectors are averaged. The first parts are
+#: small because vectors learned apart from scratch do not fit together.
+AVERAGED_AT = (4, 20, 100)
+#: Vectors that are averaged in one piece.
+BLOCK = 1024
 #: Distinct words that a counting task holds before it passes them on.
 COUNTED_TOGETHER = 300_000
 
 
+def own_vectors(train_tokens: int) -> int:
+    """How many words get a vector: about 10,000 for 80 million tokens, 1.5 million for 100 TB."""
+    return int(8 * train_tokens**0.4)
+
+
 def tokens_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A to Z in lower case."""
     return (text or "").encode().lower().split()
@@ -68,162 +83,263 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def shared_class(word: bytes) -> int:
-    return 1 + OWN_CLASS + zlib.crc32(word[-2:]) % SHARED
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % ENDINGS
 
 
 @dataclass
 class Vocabulary:
-    """The words that tasks look up: position by word, and class and count by position."""
+    """The words that tasks look up, and the items that the model predicts.
+
+    An item is the end of a text, a word with its own vector, or all words of an ending
+    without one. Items are numbered from the most frequent on.
+    """
 
     position: dict[bytes, int]
-    classes: np.ndarray
     counts: np.ndarray
+    items: np.ndarray
+    endings: np.ndarray
+    end: int
+    #: Occurrences of each item's words, one more for every word and for words never seen.
+    sizes: np.ndarray
 
     def encode(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Words, their positions (-1: not looked up) and classes; the end is the last token."""
+        """Words, their positions (-1: not looked up) and items; the end is the last token."""
         words = tokens_of(text)
         get = self.position.get
         positions = np.fromiter([get(word, -1) for word in words] + [get(b"", -1)], np.int64, len(words) + 1)
-        classes = self.classes[positions]
+        items = self.items[positions]
         for i in np.flatnonzero(positions[:-1] < 0):
-            classes[i] = shared_class(words[i])
-        classes[-1] = 0
-        return words, positions, classes
-
+            items[i] = self.endings[ending(words[i])]
+        items[-1] = self.end
+        return words, positions, items
 
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    rows = counts.orderBy(F.desc("c"), "word").limit(LOOKED_UP).toPandas()
-    words = [word.encode() for word in rows["word"]]
-    classes = np.array([shared_class(word) for word in words] + [0], np.int64)
-    own = [i for i, word in enumerate(words[: OWN_CLASS + 1]) if word][:OWN_CLASS]
-    classes[own] = np.arange(1, len(own) + 1)
-    classes[[i for i, word in enumerate(words) if not word]] = 0
-    return Vocabulary({word: i for i, word in enumerate(words)}, classes, rows["c"].to_numpy(np.int64))
+    def contexts(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items two before and one before each token; a number of its own before the first."""
+        start = len(self.sizes)
+        before = np.concatenate([[start, start], items[:-1]])
+        return before[:-1], before[1:]
 
 
-def _contexts(classes: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number."""
-    before = np.concatenate([[START, START], classes[:-1]])
-    return before[:-1] * CLASSES + before[1:]
+def vocabulary(counts: DataFrame, own: int) -> Vocabulary:
+    """The vocabulary of the words counted in ``counts``, ``own`` of them with a vector."""
+    rows = counts.orderBy(F.desc("c"), "word").limit(LOOKED_UP + own).toPandas()
+    words = [word.encode() for word in rows["word"]]
+    # Before they are put in order: the end, the endings, then single words.
+    items = np.array([1 + ending(word) if word else 0 for word in words], np.int64)
+    single = [i for i, word in enumerate(words[: own + 1]) if word][:own]
+    items[single] = 1 + ENDINGS + np.arange(len(single))
+    found = rows["c"].to_numpy(np.int64)
+    sizes = np.bincount(items, found + 1, 1 + ENDINGS + len(single))
+    sizes[0] = max(sizes[0], 1)
+    sizes[1 : 1 + ENDINGS] += 1
+    looked_up = counts.sparkSession.createDataFrame(rows[["word"]], "word string")
+    by_ending = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % ENDINGS
+    for row in counts.join(looked_up, "word", "left_anti").groupBy(by_ending.alias("ending")).agg(
+        F.sum(F.col("c") + 1).alias("size")
+    ).collect():
+        sizes[1 + row["ending"]] += row["size"]
+    order = np.argsort(-sizes, kind="stable")
+    rank = np.argsort(order)
+    return Vocabulary(
+        {word: i for i, word in enumerate(words)},
+        found,
+        np.append(rank[items], 0),
+        rank[1 : 1 + ENDINGS],
+        int(rank[0]),
+        sizes[order],
+    )
 
 
-def class_triples(texts: DataFrame, words: Vocabulary) -> np.ndarray:
-    """Counts by context (two classes) and class over all texts; the size is fixed by CLASSES."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**3, np.int64)
-        for batch in slices(batches):
-            encoded = [shared.value.encode(text)[2] for text in batch["text"]]
-            triples = np.concatenate([_contexts(c) * CLASSES + c for c in encoded])
-            total += np.bincount(triples, minlength=CLASSES**3)
-        for first, part in enumerate(total.reshape(CLASSES, -1)):
-            if part.any():
-                yield pd.DataFrame({"first": [first], "counts": [part.tobytes()]})
+class LogBilinear:
+    """Vectors of items in both places before a token, of predicted items and of their classes."""
+
+    def __init__(self, sizes: np.ndarray, seed: int = 0):
+        self.items = len(sizes)
+        # Classes hold equal shares of the items' square-rooted counts: few frequent or many rare ones.
+        mass = np.cumsum(np.sqrt(sizes))
+        wanted = math.isqrt(self.items)
+        part = np.minimum((mass - np.sqrt(sizes) / 2) * wanted / mass[-1], wanted - 1).astype(np.int64)
+        self.starts = np.flatnonzero(np.diff(part, prepend=-1))
+        self.lengths = np.diff(self.starts, append=self.items)
+        self.classes = np.repeat(np.arange(len(self.starts)), self.lengths)
+        class_sizes = np.add.reduceat(sizes, self.starts)
+        self.class_shares = (class_sizes / class_sizes.sum()).astype(np.float32)
+        self.before = self.items + 1
+        self.predicted = 2 * self.before
+        self.of_classes = self.predicted + self.items
+        rows = self.of_classes + len(self.starts)
+        self.vectors = np.random.default_rng(seed).normal(0, 0.1, (rows, DIMENSIONS)).astype(np.float32)
+        # Contexts carry a 1 for the biases, which start at the plain shares.
+        self.vectors[: self.before, -1] = 1
+        self.vectors[self.before : self.predicted, -1] = 0
+        self.vectors[self.predicted : self.of_classes, -1] = np.log(sizes / class_sizes[self.classes])
+        self.vectors[self.of_classes :, -1] = np.log(self.class_shares)
+
+    def context(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self.vectors[first] + self.vectors[self.before + second]
+
+    def learn(self, first, second, target, squares: np.ndarray, met: np.ndarray, rng: np.random.Generator) -> None:
+        """One step of noise-contrastive estimation; ``met`` counts the uses of each vector.
+
+        Classes are told from noise in its expected form, every class by its share; items
+        from others drawn evenly from their class.
+        """
+        context = self.context(first, second)
+        classes, each = self.classes[target], np.arange(len(target))
+        outputs = self.vectors[self.of_classes :]
+        noise = NOISE * self.class_shares
+        slope = -context @ outputs.T
+        np.exp(slope, out=slope)
+        slope *= noise
+        slope += 1
+        np.divide(-noise, slope, out=slope)
+        slope[each, classes] += 1 + slope[each, classes] / noise[classes]
+
+        length = self.lengths[classes][:, None]
+        drawn = self.starts[classes][:, None] + (rng.random((len(target), NOISE)) * length).astype(np.int64)
+        rows = self.predicted + np.column_stack([target, drawn])
+        near = self.vectors[rows]
+        real = 1 / (1 + (NOISE / length).astype(np.float32) * np.exp(-np.einsum("bd,bkd->bk", context, near)))
+        inner = -real
+        inner[:, 0] += 1
+        inner *= length > 1
+
+        back = slope @ outputs + np.einsum("bk,bkd->bd", inner, near)
+        back[:, -1] = 0
+        used = np.concatenate([first, self.before + second, rows.ravel()])
+        gradients = np.concatenate([back, back, (inner[:, :, None] * context[:, None]).reshape(-1, DIMENSIONS)])
+        order = np.argsort(used, kind="stable")
+        used = used[order]
+        at = np.flatnonzero(np.diff(used, prepend=-1))
+        summed = np.add.reduceat(gradients[order], at)
+        self._move(used[at], summed, squares)
+        self._move(slice(self.of_classes, None), slope.T @ context, squares)
+        met[used[at]] += np.diff(at, append=len(used))
+        met[self.of_classes :] += len(target)
+
+    def _move(self, rows, gradients: np.ndarray, squares: np.ndarray) -> None:
+        squares[rows] += np.einsum("rd,rd->r", gradients, gradients)
+        gradients *= (RATE / np.sqrt(squares[rows]))[:, None]
+        self.vectors[rows] += gradients
+
+    def log_probabilities(self, first: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural logarithms of each target's probability; over all items they add up to 1."""
+        context = self.context(first, second)
+        classes = self.classes[target]
+
+        def normalised(context: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            found = np.empty(len(chosen), np.float32)
+            for at in range(0, len(chosen), PRODUCT_TOKENS):
+                part = slice(at, at + PRODUCT_TOKENS)
+                scores = context[part] @ outputs.T
+                scores -= scores.max(axis=1, keepdims=True)
+                found[part] = scores[np.arange(len(scores)), chosen[part]]
+                found[part] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+            return found
+
+        result = normalised(context, self.vectors[self.of_classes :], classes)
+        order = np.argsort(classes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+            if len(rows) and self.lengths[classes[rows[0]]] > 1:
+                start = self.starts[classes[rows[0]]]
+                at = self.predicted + start
+                outputs = self.vectors[at : at + self.lengths[classes[rows[0]]]]
+                result[rows] += normalised(context[rows], outputs, target[rows] - start)
+        return result
+
+
+def fit(texts: DataFrame, words: Vocabulary) -> LogBilinear:
+    """Learn from every text once, averaging the tasks' vectors at AVERAGED_AT."""
+    spark = texts.sparkSession
+    model = LogBilinear(words.sizes)
+    schema = "block int, met binary, vectors binary"
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, np.int64) for counts in parts["counts"])
-        return pd.DataFrame({"first": parts["first"][:1], "counts": [total.tobytes()]})
-
-    schema = "first int, counts binary"
-    # Sums of sums: no task reads one block from every task of a large job.
-    partial = texts.select("text").mapInPandas(count, schema).withColumn("part", F.spark_partition_id() % 64)
-    summed = partial.groupBy("first", "part").applyInPandas(lambda p: add(p[["first", "counts"]]), schema)
-    total = np.zeros((CLASSES, CLASSES**2))
-    for row in summed.groupBy("first").applyInPandas(add, schema).toLocalIterator():
-        total[row["first"]] = np.frombuffer(row["counts"], np.int64)
-    return total.reshape(CLASSES**2, CLASSES)
-
-
-def fit(triples: np.ndarray, steps: int = STEPS, seed: int = 0) -> np.ndarray:
-    """Normalised log10 probabilities of each class (columns) after each context (rows).
-
-    Noise-contrastive estimation in its expected form: every context meets every class
-    both as data, by its count, and as noise, by the class's overall share.
-    """
-    total = triples.sum() or 1.0
-    share = (triples.sum(axis=0) + 0.5) / (total + CLASSES / 2)
-    used = np.flatnonzero(triples.sum(axis=1))
-    data = (triples[used] / total).astype(np.float32)
-    noise = (NOISE * data.sum(axis=1, keepdims=True) * share).astype(np.float32)
-    offset = np.log(NOISE * share).astype(np.float32)
-    rng = np.random.default_rng(seed)
-    small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    # Vectors of the word two before, of the word before, of the predicted word; biases.
-    weights = [small(CLASSES, DIMENSIONS), small(CLASSES, DIMENSIONS), small(CLASSES, DIMENSIONS), np.log(share).astype(np.float32)]
-    first, second = np.divmod(used, CLASSES)
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-
-    def summed(values: np.ndarray, by: np.ndarray) -> np.ndarray:
-        choose = np.zeros((CLASSES, len(by)), np.float32)
-        choose[by, np.arange(len(by))] = 1
-        return choose @ values
-
-    for step in range(1, steps + 1 if len(used) else 1):
-        a, b, target, bias = weights
-        context = a[first] + b[second]
-        real = 1 / (1 + np.exp(offset - context @ target.T - bias))
-        slope = data * (1 - real) - noise * real
-        back = slope @ target
-        gradients = [summed(back, first), summed(back, second), slope.T @ context, slope.sum(axis=0)]
-        rate = 0.05 * (1 - step / (steps + 1))
-        for weight, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weight += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    a, b, target, bias = weights
-    scores = (a[:, None] + b[None]).reshape(CLASSES**2, -1) @ target.T + bias
-    scores[:, START] = -np.inf
-    top = scores.max(axis=1, keepdims=True)
-    normaliser = top + np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
-    return ((scores - normaliser) / math.log(10)).astype(np.float32)
+        met = sum(np.frombuffer(part, np.float32) for part in parts["met"])
+        vectors = sum(np.frombuffer(part, np.float32) for part in parts["vectors"])
+        return pd.DataFrame({"block": parts["block"][:1], "met": [met.tobytes()], "vectors": [vectors.tobytes()]})
+
+    part = F.pmod(F.xxhash64("text"), F.lit(100))
+    for low, high in zip((0, *AVERAGED_AT), AVERAGED_AT):
+        shared = spark.sparkContext.broadcast((words, model))
+
+        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            words, start = shared.value
+            model = LogBilinear(words.sizes)
+            model.vectors = start.vectors.copy()
+            squares = np.ones(len(model.vectors), np.float32)
+            met = np.zeros(len(model.vectors), np.float32)
+            rng = np.random.default_rng(0)
+            for batch in slices(batches):
+                items = [words.encode(text)[2] for text in batch["text"]]
+                first, second = (np.concatenate(side) for side in zip(*map(words.contexts, items)))
+                target = np.concatenate(items)
+                order = rng.permutation(len(target))
+                for at in range(0, len(order), STEP_TOKENS):
+                    chosen = order[at : at + STEP_TOKENS]
+                    model.learn(first[chosen], second[chosen], target[chosen], squares, met, rng)
+            for block in range(0, len(met) if met.any() else 0, BLOCK):
+                uses = met[block : block + BLOCK]
+                moved = (model.vectors - start.vectors)[block : block + BLOCK] * uses[:, None]
+                yield pd.DataFrame({"block": [block], "met": [uses.tobytes()], "vectors": [moved.tobytes()]})
+
+        learned = texts.where((part >= low) & (part < high)).select("text").mapInPandas(learn, schema)
+        # Sums of sums: no task reads one block from every task of a large job.
+        partial = learned.withColumn("part", F.spark_partition_id() % 64).groupBy("block", "part").applyInPandas(
+            lambda parts: add(parts[["block", "met", "vectors"]]), schema
+        )
+        for row in partial.groupBy("block").applyInPandas(add, schema).toLocalIterator():
+            # A vector's average weighs each task by how often it used the vector.
+            uses = np.maximum(np.frombuffer(row["met"], np.float32), 1)[:, None]
+            moved = np.frombuffer(row["vectors"], np.float32).reshape(-1, DIMENSIONS)
+            model.vectors[row["block"] : row["block"] + BLOCK] += moved / uses
+    return model
 
 
 def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Score ``documents`` (doc_id, text) with a model learned from ``training`` (text).
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (add-one unigram) and
-    score, both log10 probabilities of the whole text. NULL counts as an empty text. With
-    nothing to learn from, known words are none and probabilities those of an empty count.
+    score, both log10 probabilities of the whole text. NULL counts as an empty text and
+    repeated rows are scored one by one. With nothing to learn from, known words are none
+    and probabilities those of an empty count.
     """
     counts = stored(count_words(training))
-    words = vocabulary(counts)
-    table = fit(class_triples(training, words))
     train_tokens, distinct = counts.agg(F.sum("c"), F.count(F.lit(1))).first()
     train_tokens = train_tokens or 0
-    # Size of each class: its looked-up words exactly, the others by their last letters.
-    looked_up = counts.sparkSession.createDataFrame(
-        pd.DataFrame({"word": [w.decode() for w in words.position]}), "word string"
-    )
-    by_ending = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % SHARED + 1 + OWN_CLASS
-    size = np.bincount(words.classes[:-1], words.counts + 1, CLASSES) + 1
-    for row in counts.join(looked_up, "word", "left_anti").groupBy(by_ending.alias("class")).agg(
-        F.sum(F.col("c") + 1).alias("size")
-    ).collect():
-        size[row["class"]] += row["size"]
-    shared = documents.sparkSession.sparkContext.broadcast((words, table.ravel(), np.log10(size)))
+    words = vocabulary(counts, own_vectors(train_tokens))
+    shared = documents.sparkSession.sparkContext.broadcast((words, fit(training, words)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, table, log_size = shared.value
+        words, model = shared.value
         log_count = np.append(np.log10(words.counts + 1), 0.0)
+        log_size = np.log10(words.sizes)
         for batch in slices(batches):
+            encoded = [words.encode(text) for text in batch["text"]]
+            first, second = (np.concatenate(side) for side in zip(*(words.contexts(items) for _, _, items in encoded)))
+            target = np.concatenate([items for _, _, items in encoded])
+            predicted = np.concatenate([
+                model.log_probabilities(*(side[at : at + SCORED_TOGETHER] for side in (first, second, target)))
+                for at in range(0, len(target), SCORED_TOGETHER)
+            ])
+            predicted = predicted.astype(np.float64) / math.log(10) - log_size[target]
+            ends = np.cumsum([len(items) for _, _, items in encoded])
+            sums = np.add.reduceat(predicted, np.append(0, ends[:-1]))
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens, positions, classes = words.encode(text)
-                predicted = table[_contexts(classes) * CLASSES + classes].sum(dtype=np.float64) - log_size[classes].sum()
+            for row, doc_id, total, (tokens, positions, _) in zip(batch["row"], batch["doc_id"], sums, encoded, strict=True):
                 # A key that no word has keeps these rows spread over the join.
-                rows.append((doc_id, f" {doc_id}", len(positions), int((positions >= 0).sum()), log_count[positions].sum(), predicted))
+                rows.append((row, doc_id, f" {row}", len(positions), int((positions >= 0).sum()), log_count[positions].sum(), total))
                 others = Counter([tokens[i] for i in np.flatnonzero(positions[:-1] < 0)])
-                rows += [(doc_id, word.decode(), n, 0, 0.0, None) for word, n in others.items()]
-            yield pd.DataFrame(rows, columns=["doc_id", "word", "n", "known", "log_counts", "predicted"])
+                rows += [(row, doc_id, word.decode(), n, 0, 0.0, None) for word, n in others.items()]
+            yield pd.DataFrame(rows, columns=["row", "doc_id", "word", "n", "known", "log_counts", "predicted"])
 
-    parts = documents.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, word string, n long, known long, log_counts double, predicted double"
+    parts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
+        score, "row long, doc_id long, word string, n long, known long, log_counts double, predicted double"
     )
     whole = F.col("predicted").isNotNull()
     log_counts = F.sum(F.col("log_counts") + F.when(F.col("c").isNotNull(), F.col("n") * F.log10(F.col("c") + 1)).otherwise(0))
-    sums = parts.join(counts, "word", "left").groupBy("doc_id").agg(
+    sums = parts.join(counts, "word", "left").groupBy("row", "doc_id").agg(
         F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
         F.sum(F.col("known") + F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
         log_counts.alias("log_counts"),

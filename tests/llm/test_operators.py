@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import os
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -229,13 +231,46 @@ def test_permutation_visits_every_place():
         assert sorted(mixing.permuted(index, np.full(size, size), np.full(size, 99))) == index.tolist()
 
 
-def test_language_model_is_normalised_and_beats_word_frequencies(documents):
-    triples = np.random.default_rng(1).poisson(2.0, (log_bilinear.CLASSES**2, log_bilinear.CLASSES)).astype(float)
-    triples[:, log_bilinear.START] = 0
-    assert (10.0 ** log_bilinear.fit(triples, steps=5)).sum(axis=1) == pytest.approx(1, abs=1e-3)
-    rows = log_bilinear.scored_documents(documents).collect()
-    assert len(rows) == documents.count() and all(r.n_tokens >= 1 and r.score < 0 for r in rows)
-    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+def test_language_model_is_normalised():
+    sizes = np.sort(np.random.default_rng(1).poisson(40, 300) + 1)[::-1]
+    model, rng = log_bilinear.LogBilinear(sizes), np.random.default_rng(2)
+    squares, met = np.ones(len(model.vectors), np.float32), np.zeros(len(model.vectors), np.float32)
+    for _ in range(20):
+        model.learn(*rng.integers(0, 300, (3, 500)), squares, met, rng)
+    for first, second in ((300, 300), (300, 7), (3, 299)):
+        logs = model.log_probabilities(np.full(300, first), np.full(300, second), np.arange(300))
+        assert np.exp(logs.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_word_frequencies_behind_the_language_model_equal_brute_force(documents):
+    repeated = documents.union(documents.where("doc_id in (3, 81)"))
+    rows = log_bilinear.scored_documents(repeated).collect()
+    texts = [(r.doc_id, (r.text or "").encode().lower().split() + [b""]) for r in repeated.collect()]
+    counts = Counter(w for i, tokens in texts if zlib.crc32(str(i).encode()) % 7 != 2 for w in tokens)
+    total, logs = sum(counts.values()), {}
+    for doc_id, tokens in texts:
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens)
+        logs.setdefault(doc_id, []).append((len(tokens), sum(w in counts for w in tokens), base))
+    assert len(rows) == len(texts)
+    for r in rows:
+        n_tokens, n_known, base = logs[r.doc_id][0]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (n_tokens, n_known, total)
+        assert r.base_score == pytest.approx(base) and r.score < 0
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 7 == 2)
+
+
+def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
+    # Made-up texts in which a word allows only four others after it.
+    rng, rows = random.Random(4), []
+    for doc_id in range(700):
+        word, words = 0, []
+        for _ in range(150):
+            word = (word * 7 + rng.randint(1, 4)) % 200
+            words.append(f"w{word}")
+        rows.append((doc_id, " ".join(words)))
+    scored = log_bilinear.scored_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    held_out = scored.where("held_out").agg(F.sum("n_tokens"), F.sum("base_score"), F.sum("score")).first()
+    assert held_out[2] - held_out[1] > 0.2 * held_out[0]
 
 
 def test_languages_are_told_apart(documents):
