@@ -240,11 +240,11 @@ def test_required_fields_appear_even_when_no_line_has_them(spark):
 
 def test_text_after_an_object_is_quarantined(spark):
     # Deliberately corrupted lines, made up for the test.
-    bad = ['{"a":1} tail', '{"a":1}{"a":2}', '{"a":1},', '{"a":1},{"a":2}', '{"a":1}] junk', '{"a":1},7', '{"a":1,"a":2}']
-    df = spark.createDataFrame([(line,) for line in [*bad, ' {"a":5} ']], "line string")
+    bad = ['{"a":1} tail', '{"a":1}{"a":2}', '{"a":1},', '{"a":1},{"a":2}', '{"a":1}] junk', '{"a":1},7']
+    df = spark.createDataFrame([(line,) for line in [*bad, ' {"a":5} ', '{"a":1,"a":2}']], "line string")
     for parsed in (parse_json_lines(df, "line", "a bigint"), read_json_lines_inferred(df, "line")):
         rows = [tuple(r) for r in parsed.collect()]
-        assert sorted(rows, key=repr) == sorted([*[(None, line) for line in bad], (5, None)], key=repr)
+        assert sorted(rows, key=repr) == sorted([*[(None, line) for line in bad], (5, None), (2, None)], key=repr)
 
 
 def test_inferred_numbers_and_awkward_keys(spark):
@@ -252,3 +252,18 @@ def test_inferred_numbers_and_awkward_keys(spark):
     read = read_json_lines_inferred(spark.createDataFrame([(line,) for line in lines], "line string"), "line")
     assert dict(read.dtypes)["n"] == "double" and sorted(r.n for r in read.collect()) == [1.0, 2.0]
     assert {r["it's"] for r in read.collect()} == {"x", None} and {r['say "hi"'] for r in read.collect()} == {"y", None}
+
+
+def test_the_last_value_of_a_repeated_json_key_counts(spark):
+    # Made-up lines; the third holds its repeated key in an inner object, the last two are no single object.
+    lines = [
+        '{"name":"D","age":3,"x":1,"x":2}',
+        '{"age":"3","name":"E","age":4,"none":null,"name":"F \\"G\\""}',
+        '{"name":"H","inner":{"x":1,"x":2}}',
+        '{"name":"I","name":"J"} {}',
+        '{"name":"I","name":"J"},{}',
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    rows = parse_json_lines(df, "line", "name string, age bigint").collect()
+    assert [tuple(r) for r in rows] == [("D", 3, None), ('F "G"', 4, None), *[(None, None, line) for line in lines[2:]]]
+    assert infer_json_schema(df.limit(1), "line").simpleString() == "struct<age:bigint,name:string,x:bigint>"
