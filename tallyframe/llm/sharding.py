@@ -3,8 +3,11 @@
 The first pass scatters records by seeded hashes: a record's shard is the one whose
 hash with the record's key is highest, so adding a shard moves records only into the
 new one, and a second hash spreads each shard over buckets that fit in memory. The
-second pass shuffles every bucket with Fisher-Yates and writes it. A shard is its
-buckets in order, so its size is not limited by any task's memory.
+second pass shuffles every bucket with Fisher-Yates and writes it.
+
+A task takes one part of a shard, which is many buckets, one after another. Parts grow
+with the corpus once there are MAX_PARTS of them; buckets stay small, so neither the number
+of tasks nor a task's memory follows the size of the corpus.
 """
 
 from __future__ import annotations
@@ -14,7 +17,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import shared_folder
 
-BUCKET_BYTES = 8 << 20
+#: Records that are shuffled together in memory.
+BUCKET_BYTES = 1 << 20
+#: What one task writes, until there are MAX_PARTS parts.
+PART_BYTES = 16 << 20
+MAX_PARTS = 40_000
 RECORD_OVERHEAD = 16
 
 
@@ -37,46 +44,54 @@ def write_shards(
     text: str = "text",
     seed: int = 0,
     bucket_bytes: int = BUCKET_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Write ``records`` shuffled into ``shards`` shards below ``path`` and return what was written.
 
-    The files hold ``record`` (all input columns), ``shard``, ``bucket`` and
-    ``position`` in the bucket. The returned frame adds ``slot``, the record's gapless
-    position in its shard. Equal rows are kept as separate records; an empty input
-    gives an empty result. Input columns keep their names inside ``record``, so none
-    can clash.
+    The files hold ``record`` (all input columns), ``shard``, ``part`` and ``position`` in
+    the part. The returned frame adds ``slot``, the record's gapless position in its shard.
+    Equal rows are kept as separate records; an empty input gives an empty result. Input
+    columns keep their names inside ``record``, so none can clash.
     """
     spark = records.sparkSession
     total = records.agg(F.sum(record_bytes(F.col(text)))).first()[0] or 0
-    per_shard = max(1, -(-total // (bucket_bytes * shards)))
-    record = F.struct(*[F.col(f"`{c}`") for c in records.columns])
+    parts = max(1, min(-(-total // (part_bytes * shards)), MAX_PARTS // shards))
+    buckets = max(1, -(-total // (bucket_bytes * shards * parts)))
+    # The text takes part, so that many records of one key do not share a bucket.
+    drawn = lambda name: F.xxhash64(F.lit(seed), F.lit(name), F.col(key), F.col(text))
     scattered = records.select(
-        record.alias("record"),
-        shard_of(F.col(key), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), F.col(key)), F.lit(per_shard)).alias("bucket"),
-        F.xxhash64(F.lit(seed), F.lit("order"), F.col(key)).alias("order"),
+        F.struct(*[F.col(f"`{c}`") for c in records.columns]).alias("record"),
+        (shard_of(F.col(key), shards, seed) * parts + F.pmod(drawn("part"), F.lit(parts)).cast("int")).alias("part"),
+        F.pmod(drawn("bucket"), F.lit(buckets)).alias("bucket"),
+        drawn("order").alias("order"),
     )
     # Sorting first makes the shuffle repeatable when a task runs again elsewhere.
-    buckets = (
-        scattered.repartition(int(shards * per_shard), "shard", "bucket")
-        .groupBy("shard", "bucket")
+    filled = (
+        scattered.repartitionById(shards * parts, "part")
+        .groupBy("part", "bucket")
         .agg(F.collect_list(F.struct("order", "record")).alias("rows"))
-        .sortWithinPartitions("shard", "bucket")
+        .sortWithinPartitions("part", "bucket")
     )
-    shuffled = F.shuffle(F.array_sort("rows", lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0)), seed=seed)
-    buckets.select("shard", "bucket", F.posexplode(shuffled).alias("position", "row")).select(
-        "shard", "bucket", "position", "row.record"
+    by_order = lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0)
+    shuffled = F.shuffle(F.array_sort("rows", by_order), seed=seed)
+    # A task holds one part, and the low bits of a row's id count the rows of its task.
+    filled.select("part", F.explode(shuffled).alias("row")).select(
+        F.floor(F.col("part") / parts).cast("int").alias("shard"),
+        "part",
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("position"),
+        "row.record",
     ).write.parquet(path)
 
     written = spark.read.parquet(path)
-    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        written.groupBy("shard", "bucket")
+        written.groupBy("shard", "part")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+        .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     )
-    return written.join(starts, ["shard", "bucket"]).select(
-        "record", "shard", "bucket", (F.col("start") + F.col("position")).cast("bigint").alias("slot")
+    # One row per part, of which there are at most MAX_PARTS or one per shard.
+    return written.join(F.broadcast(starts), "part").select(
+        "record", "shard", "part", (F.col("start") + F.col("position")).alias("slot")
     )
 
 

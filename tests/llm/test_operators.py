@@ -306,6 +306,27 @@ def test_shards_are_gapless_and_grow_into_the_new_one(documents):
     assert all(r.grown_shard in (r.shard, 5) for r in rows)
 
 
+def test_shards_of_several_parts_and_buckets_hold_every_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_PARTS", 6)
+    rows = [(i % 700, f"text {i % 900} " + "long " * (i % 50)) for i in range(3000)] + [(None, None), (7, ""), (7, "")]
+    records = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    written = sharding.write_shards(records, str(tmp_path / "shards"), 2, bucket_bytes=2000, part_bytes=5000)
+    found = written.select("record.*", "shard", "part", "slot").collect()
+    order = lambda row: (row[0] is None, row[0] or 0, row[1] or "")
+    assert sorted([(r.doc_id, r.text) for r in found], key=order) == sorted(rows, key=order)
+    assert {r.part for r in found} == set(range(6))
+    for shard in range(2):
+        mine = sorted((r for r in found if r.shard == shard), key=lambda r: r.slot)
+        assert [r.slot for r in mine] == list(range(len(mine)))
+        assert [r.part for r in mine] == sorted(r.part for r in mine)
+
+
+def test_shard_sizes_and_checksums_match_brute_force(documents):
+    found = {r.doc_id: (r["size"], r.text_crc32) for r in sharding.shuffled_shards(documents, shards=3).collect()}
+    texts = {r.doc_id: (r.text or "").encode() for r in documents.select("doc_id", "text").collect()}
+    assert found == {key: (len(text) + 16, zlib.crc32(text)) for key, text in texts.items()}
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     matrix = rng.normal(size=(1500, 8)).astype(np.float32)
