@@ -36,8 +36,6 @@ ORDER = 4
 BEAM = 40
 #: Log probability of a letter drawn at random.
 RANDOM_LETTER = -math.log(26)
-#: Each reorders hashes, so that the lowest is another one.
-COPY_MASKS = (0, 0x5A17C3E94B2D6F81, 0x2E8B65D01F9A4C73, 0x71D4A90C38E5B62F)
 #: Weaker signs of toxicity are left out: many of them would condemn long clean texts.
 MIN_LOG_ODDS = 4.0
 #: Letters that make a word's stem.
@@ -155,20 +153,16 @@ class ToxicWords:
 
 
 def _without_copies(texts: DataFrame) -> DataFrame:
-    """Drop near copies: of documents that share the lowest hash of their word pairs, one stays.
+    """Drop near copies: of documents that share the lowest hash of a word pair and its place, one stays.
 
-    Four rounds with different hashes leave little of a group of copies, so its ordinary
-    words do not look like a habit of toxic texts. Only hashes are shuffled.
+    This leaves little of a group of copies, so its ordinary words do not look like a habit
+    of toxic texts. Only hashes are shuffled. Stricter rounds would also drop documents that
+    merely share a common phrase, and rare toxic words with them.
     """
     following = F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(1)))
-    hashed = texts.select("doc_id", F.zip_with("tokens", following, lambda a, b: F.xxhash64(a, b)).alias("pairs"))
-    lowest = [
-        F.array_min(F.transform("pairs", lambda h, mask=mask: h.bitwiseXOR(F.lit(mask)))).alias(f"lowest_{i}")
-        for i, mask in enumerate(COPY_MASKS)
-    ]
-    kept = stored(hashed.select("doc_id", *lowest))
-    for i in range(len(COPY_MASKS)):
-        kept = kept.groupBy(f"lowest_{i}").agg(F.min_by(F.struct(*kept.columns), "doc_id").alias("row")).select("row.*")
+    pairs = F.zip_with("tokens", following, lambda a, b: F.xxhash64(a, b))
+    lowest = F.array_min(F.transform(pairs, lambda pair, place: pair.bitwiseXOR(place)))
+    kept = texts.select("doc_id", lowest.alias("lowest")).groupBy("lowest").agg(F.min("doc_id").alias("doc_id"))
     return texts.join(F.broadcast(kept.select("doc_id")), "doc_id", "left_semi")
 
 
