@@ -173,7 +173,8 @@ def _drawn_parts(
         (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - begin).alias("words"),
     )
     times = drawn_blocks(sources, block_words, seed).groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
-    return sources, parts.join(times, ["source_key", "block"]).select("doc_id", "first", "words", "times")
+    # Blocks grow with the corpus, but Spark takes them for as few as the sources they come from and would broadcast them.
+    return sources, parts.join(times.hint("merge"), ["source_key", "block"]).select("doc_id", "first", "words", "times")
 
 
 def _sizes(documents: DataFrame) -> DataFrame:

@@ -210,6 +210,12 @@ def test_columns_with_clashing_names_stay(documents):
     assert packing.packed(pieces).where("part = 'own'").count() == documents.count()
 
 
+def test_drawn_blocks_are_not_broadcast(documents):
+    plan = mixing.mixed_documents(documents, block_words=8)._jdf.queryExecution().executedPlan().toString()
+    [join] = [line for line in plan.splitlines() if "Join [source_key" in line and "block" in line]
+    assert "SortMergeJoin" in join
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mixed_documents(documents, block_words=8).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
