@@ -8,12 +8,13 @@ never multiply rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import single_spaced
 from tallyframe.operators.lookup import attach
 from tallyframe.operators.quantiles import medians
+from tallyframe.operators.relational import dealt_by_key
 from tallyframe.sources.storage import new_folder, write_table
 from tallyframe.sources.tables import load_table
 
@@ -26,6 +27,7 @@ def iso_date(text: Column) -> Column:
 
 def employee_master(roster: DataFrame, staff: DataFrame, pay: DataFrame) -> DataFrame:
     """One row per employee number in any of the three tables, with a checked date of birth and total pay."""
+    roster, staff, pay = dealt_by_key("emp_id", roster, staff, pay)
     people = roster.dropDuplicates(["emp_id"]).withColumnRenamed("salary", "monthly_salary")
     ages = staff.dropDuplicates(["emp_id"]).select(
         "emp_id", F.col("name").alias("staff_name"), "age", F.col("salary").alias("yearly_salary")
@@ -96,7 +98,8 @@ def department_gender_pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame
     without women's or men's pay are listed with NULLs.
     """
     pay = load_table(spark, tables_dir, "dept_pay")
-    rows = pay.join(_genders(load_table(spark, tables_dir, "roster")), "emp_id").where(F.col("gender").isin("F", "M"))
+    dealt, roster = dealt_by_key("emp_id", pay, load_table(spark, tables_dir, "roster"))
+    rows = dealt.join(_genders(roster), "emp_id").where(F.col("gender").isin("F", "M"))
     found = medians(rows.select(_department(), "gender", "salary"), ["department", "gender"], "salary")
     of = lambda column, gender: F.max(F.when(F.col("gender") == gender, F.col(column)))
     by_department = found.groupBy("department").agg(
@@ -126,30 +129,34 @@ def workforce_report_with_totals(spark: SparkSession, tables_dir: str) -> DataFr
     """Employees and total pay by department and gender, with totals per department, per gender and in all.
 
     An employee of two departments counts in both, and once per gender and in the
-    company. Every employee has one gender, so counts by department and gender add up to
-    those by department; only the totals across departments count employees anew.
+    company. So each is marked in one department, and the totals across departments count
+    only the marks.
     """
-    pay = load_table(spark, tables_dir, "dept_pay").distinct()
+    pay, roster = dealt_by_key("emp_id", load_table(spark, tables_dir, "dept_pay"), load_table(spark, tables_dir, "roster"))
     each = (
-        pay.join(_genders(load_table(spark, tables_dir, "roster")), "emp_id", "left")
+        pay.distinct()
+        .join(_genders(roster), "emp_id", "left")
         .groupBy("emp_id", _department(), "gender")
         .agg(F.sum(F.col("salary").cast("decimal(28,0)")).alias("pay"))
     )
-    whole = each.groupBy("emp_id", "gender").agg(F.sum("pay").alias("pay"))
-    count, total = F.count(F.lit(1)).alias("employees"), F.sum("pay").alias("total_pay")
+    first = F.row_number().over(Window.partitionBy("emp_id").orderBy("department")) == 1
+    pairs = each.withColumn("marked", first.cast("bigint")).groupBy("department", "gender").agg(
+        F.count(F.lit(1)).alias("employees"), F.sum("marked").alias("marked"), F.sum("pay").alias("pay")
+    )
     none = F.lit(None).cast("string")
-    level = lambda name, rows, department, gender: rows.select(
-        F.lit(name).alias("level"), department.alias("department"), gender.alias("gender"), "employees",
-        F.col("total_pay").cast("decimal(38,0)").alias("total_pay"),
+    level = lambda name, department, gender, employees: F.struct(
+        F.lit(name).alias("level"), department.alias("department"), gender.alias("gender"),
+        F.col(employees).alias("employees"), F.col("pay").alias("pay"),
+    )
+    levels = F.array(
+        level("department and gender", F.col("department"), F.col("gender"), "employees"),
+        level("department", F.col("department"), none, "employees"),
+        level("gender", none, F.col("gender"), "marked"),
+        level("company", none, none, "marked"),
     )
-    pairs = level(
-        "department and gender", each.groupBy("department", "gender").agg(count, total), F.col("department"), F.col("gender")
+    return pairs.select(F.inline(levels)).groupBy("level", "department", "gender").agg(
+        F.sum("employees").alias("employees"), F.sum("pay").cast("decimal(38,0)").alias("total_pay")
     )
-    genders = level("gender", whole.groupBy("gender").agg(count, total), none, F.col("gender"))
-    summed = (F.sum("employees").alias("employees"), F.sum("total_pay").alias("total_pay"))
-    departments = level("department", pairs.groupBy("department").agg(*summed), F.col("department"), none)
-    company = level("company", genders.agg(*summed).where("employees > 0"), none, none)
-    return pairs.union(departments).union(genders).union(company)
 
 
 WORKFORCE_REPORT_WITH_TOTALS_SQL = """

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from tallyframe.operators.quantiles import medians, value_places, values_at
+from tallyframe.operators.relational import dealt_by_key
 from tallyframe.plans import pay_screen, payroll_stream, workforce
 
 
@@ -56,6 +57,14 @@ def test_repeated_rows_do_not_change_the_master(spark):
     assert (rows[3].firstname, rows[3].yearly_salary, rows[4].pay_rows, rows[4].total_pay) == ("Dee", -1, 1, None)
 
 
+def test_report_deals_employees_over_a_number_of_tasks_that_grows_with_the_rows(spark):
+    pay = spark.range(1000).selectExpr("id emp_id")
+    assert [t.rdd.getNumPartitions() for t in dealt_by_key("emp_id", pay, pay.limit(10), max_rows_per_task=30)] == [34, 34]
+    folder = tables(spark, roster=(ROSTER, [(1, "Ann", "", "Lee", None, "F", 10)]), dept_pay=(PAY, [(1, "Ann", "Ops", 5)]))
+    plan = workforce.workforce_report_with_totals(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "hashpartitioning(emp_id" not in plan
+
+
 def test_reports_on_empty_pay_are_empty(spark):
     empty = tables(spark, roster=(ROSTER, []), staff=(STAFF, []), dept_pay=(PAY, []))
     jobs = [
