@@ -17,7 +17,7 @@ import os
 import sys
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -60,6 +60,17 @@ def _cuts_at_white_space(settings: dict) -> bool:
     )
 
 
+class Remembered(dict):
+    """The values of a function, each computed when its key is first asked for."""
+
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
+        self.compute = compute
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self[key] = self.compute(key)
+        return value
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
@@ -77,7 +88,7 @@ class WordEncoder:
         self.merge = self.tokenizer.model.tokenize
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xAA, 0x250)}
-        self.words: dict[bytes, bytes] = {}
+        self.words = Remembered(self._word)
         self.stems: dict[str, bytes] = {}
 
     def _latin(self, word: str) -> bytes | None:
@@ -93,26 +104,19 @@ class WordEncoder:
             self.stems[tail] = _packed_ids(self.tokenizer.encode(tail, add_special_tokens=False).ids)
         return self.stems[stem] + self.stems[tail] if tail else self.stems[stem]
 
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        ids = self._latin(text)
+        return _packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids) if ids is None else ids
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         if not self.by_word:
             whole = self.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
             return (_packed_ids(encoded.ids) for encoded in whole)
-        split = [(text or "").encode().split() for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
             self.stems.clear()
-        others = []
-        for word in {word for words in split for word in words if word not in self.words}:
-            ids = self._latin(word.decode())
-            if ids is None:
-                others.append(word)
-            else:
-                self.words[word] = ids
-        for word, encoded in zip(
-            others, self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False), strict=True
-        ):
-            self.words[word] = _packed_ids(encoded.ids)
-        return (b"".join(map(self.words.__getitem__, words)) for words in split)
+        return (b"".join(map(self.words.__getitem__, (text or "").encode().split())) for text in texts)
 
 
 @functools.lru_cache(maxsize=1)
