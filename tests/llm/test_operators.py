@@ -210,8 +210,9 @@ def test_columns_with_clashing_names_stay(documents):
     assert packing.packed(pieces).where("part = 'own'").count() == documents.count()
 
 
-def test_drawn_blocks_are_not_broadcast(documents):
-    plan = mixing.mixed_documents(documents, block_words=8)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("mix", [mixing.mixed_documents, mixing.mixed_texts])
+def test_drawn_blocks_are_not_broadcast(documents, mix):
+    plan = mix(documents, block_words=8)._jdf.queryExecution().executedPlan().toString()
     [join] = [line for line in plan.splitlines() if "Join [source_key" in line and "block" in line]
     assert "SortMergeJoin" in join
 
