@@ -1,20 +1,20 @@
 """Approximate nearest neighbours by inner product on a neighbour graph.
 
-Vectors lie in blocks of bounded size, near ones often together. NN-descent starts from the
-nearest vectors of the own block, and of a second division, and improves every vector's
-neighbours through its neighbours' neighbours. Only neighbours that are new since the last round are followed, and
-the rounds end when few are. Queries then search the finished graph greedily: each keeps a
-pool of the best vectors met, and again and again looks at the neighbours of the best ones
-not looked at yet, until none is left.
-
-Both are the same step on Spark. Askers name the vectors to expand; a join with the
-graph brings back their neighbours; a second join, with the blocks that hold those,
-scores them; a third merges the best into the askers' pools.
+NN-descent finds near vectors among the neighbours of neighbours. Vectors are dealt twice, by
+two random-projection trees that are fitted on a bounded sample. Groups of the first tree
+link every vector with its nearest ones there, which the second tree has dealt over its
+blocks. A query starts from its own links, follows those of the best vectors that it knows,
+and is compared with every vector of the blocks to which they lead. This repeats until hardly
+any query is led to a new block.
+
+Only queries travel from block to block. Of all other vectors a round sends one copy, and
+what it keeps of them are the numbers of a few blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,223 +23,118 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import slices
 from tallyframe.llm.storage import stored
-from tallyframe.operators.ordering import asc
-from tallyframe.operators.windows import number_within
+from tallyframe.operators.windows import slice_count
 
+#: Vectors that are linked among each other, and the fewest in a block.
 BLOCK_VECTORS = 2048
-#: Random planes; vectors on the same sides of them come into one block, as far as it holds them.
-PLANES = 16
-NEIGHBOURS = 24
-#: Pool members that a round of NN-descent expands at most, and one of the search.
-DESCENT_EXPANDS, SEARCH_EXPANDS = 6, 48
-#: NN-descent ends when a smaller share of all neighbours is new.
+#: A table has this many blocks, more when they would hold over LARGE_BLOCK vectors.
+BLOCKS = 16
+LARGE_BLOCK = 131_072
+#: Vectors on which the trees are fitted, and how many of them a leaf has at least.
+SAMPLE, LEAF_SAMPLE = 16_384, 16
+#: Links of every vector.
+NEIGHBOURS = 8
+#: The search ends when a smaller share of all visits to blocks would be new.
 STILL_NEW = 0.02
-#: Best vectors that a query keeps; the search ends when nearly all of them were expanded.
-SEARCH_POOL = 400
 #: Scores that are computed at once.
-SCORED_TOGETHER = 50_000
-#: A vector's code is its block shifted by these bits, plus its place in the block.
-PLACE_BITS = 20
-PLACE = (1 << PLACE_BITS) - 1
-NONE = -1
-LOW = np.float32(-np.inf)
-BLOCK = "block long, places binary, vectors binary, pool binary, scores binary, done binary"
-MESSAGE = "block long, a binary, b binary, c binary"
-
-
-def _pack(array: np.ndarray) -> bytes:
-    return np.ascontiguousarray(array).tobytes()
-
-
-def _best(codes: np.ndarray, scores: np.ndarray, done: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """The ``size`` best different codes of every row; of equal codes the one already looked at stays."""
-    order = np.lexsort((~done, codes))
-    codes, scores, done = (np.take_along_axis(x, order, 1) for x in (codes, scores, done))
-    scores = np.where((codes == NONE) | (np.diff(codes, axis=1, prepend=NONE - 1) == 0), LOW, scores)
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :size]
-    codes, scores, done = (np.take_along_axis(x, order, 1) for x in (codes, scores, done))
-    return np.where(scores == LOW, NONE, codes), scores, done
-
-
-def _rows(owner: np.ndarray, n: int, *values: np.ndarray) -> list[np.ndarray]:
-    """``values`` laid out in one row per owner ``0..n-1``, padded with NONE or LOW."""
-    order = np.argsort(owner, kind="stable")
-    owner = owner[order]
-    column = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    width = int(column.max(initial=-1)) + 1
-    laid = []
-    for value in values:
-        out = np.full((n, width), LOW if value.dtype == np.float32 else NONE, value.dtype)
-        out[owner, column] = value[order]
-        laid.append(out)
-    return laid
-
-
-def _messages(to: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
-    """One message per block in ``to`` with that block's part of each array."""
-    order = np.argsort(to, kind="stable")
-    blocks, starts = np.unique(to[order], return_index=True)
-    for block, start, end in zip(blocks, starts, [*starts[1:], len(order)][: len(blocks)], strict=True):
-        part = order[start:end]
-        yield pd.DataFrame({
-            "block": [block], "a": [_pack(a[part])], "b": [_pack(b[part])], "c": [b"" if c is None else _pack(c[part])]
-        })
-
-
-def _read(column: pd.Series, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in column]) if len(column) else np.zeros(0, kind)
-
-
-def _pools(row: pd.Series) -> tuple[np.ndarray, ...]:
-    places = np.frombuffer(row["places"], np.int64)
-    shape = (len(places), -1)
-    return (
-        places,
-        np.frombuffer(row["vectors"], np.float32).reshape(shape),
-        np.frombuffer(row["pool"], np.int64).reshape(shape),
-        np.frombuffer(row["scores"], np.float32).reshape(shape),
-        np.frombuffer(row["done"], bool).reshape(shape),
-    )
-
-
-def _joined(left: DataFrame, right: DataFrame, function, schema: str) -> DataFrame:
-    return stored(left.groupBy("block").cogroup(right.groupBy("block")).applyInPandas(function, schema))
-
-
-def _chosen(pool: np.ndarray, done: np.ndarray, expands: int) -> np.ndarray:
-    """Marks the first ``expands`` members of every pool that were not looked at yet."""
-    waiting = ~done & (pool != NONE)
-    return waiting & (np.cumsum(waiting, axis=1) <= expands)
-
-
-def _with_reverse(graph: DataFrame) -> DataFrame:
-    """Per block: places in ``a``, and each one's neighbours in both directions in ``b``."""
-
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                places, _, pool, scores, _ = _pools(row)
-                source = np.repeat((row["block"] << PLACE_BITS) + places, pool.shape[1])
-                used = pool.ravel() != NONE
-                target = pool.ravel()[used]
-                yield from _messages(target >> PLACE_BITS, target & PLACE, source[used], scores.ravel()[used])
-
-    def join(block: pd.DataFrame, named: pd.DataFrame) -> pd.DataFrame:
-        places, _, pool, _, _ = _pools(block.iloc[0])
-        best = np.argsort(-_read(named["c"], np.float32), kind="stable")
-        [reverse] = _rows(_read(named["a"], np.int64)[best], len(places), _read(named["b"], np.int64)[best])
-        both = np.concatenate([pool, reverse[:, :NEIGHBOURS]], axis=1)
-        both = np.pad(both, ((0, 0), (0, 2 * NEIGHBOURS - both.shape[1])), constant_values=NONE)
-        return pd.DataFrame({"block": block["block"][:1], "a": [_pack(places)], "b": [_pack(both)], "c": [b""]})
-
-    return _joined(graph, graph.mapInPandas(name, MESSAGE), join, MESSAGE)
-
-
-def _share_waiting(askers: DataFrame) -> float:
-    """Share of all pool members that were not expanded yet."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pools = [_pools(row) for _, row in batch.iterrows()]
-            used = [pool != NONE for _, _, pool, _, _ in pools]
-            waiting = [(~done & u).sum() for (_, _, _, _, done), u in zip(pools, used, strict=True)]
-            yield pd.DataFrame({"waiting": waiting, "used": [u.sum() for u in used]}, dtype="int64")
-
-    waiting, used = askers.mapInPandas(count, "waiting long, used long").agg(F.sum("waiting"), F.sum("used")).first()
-    return (waiting or 0) / (used or 1)
-
-
-def _merged(askers: DataFrame, scored: DataFrame, expands: int, size: int) -> DataFrame:
-    """``askers`` with scored vectors (place, code, score) in their pools; what was expanded is marked."""
-
-    def merge(block: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0].copy()
-        places, _, pool, scores, done = _pools(row)
-        done = done | _chosen(pool, done, expands)
-        codes, likeness = _rows(
-            _read(scored["a"], np.int64), len(places), _read(scored["b"], np.int64), _read(scored["c"], np.float32)
-        )
-        merged = _best(
-            np.concatenate([pool, codes], 1), np.concatenate([scores, likeness], 1),
-            np.concatenate([done, np.zeros(codes.shape, bool)], 1), size,
-        )
-        row["pool"], row["scores"], row["done"] = map(_pack, merged)
-        return pd.DataFrame([row])
-
-    return _joined(askers, scored, merge, BLOCK)
-
-
-def _nearest_within(matrix: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and scores of every row's NEIGHBOURS nearest other rows, padded when there are fewer."""
-    pool, scores = np.full((len(matrix), NEIGHBOURS), NONE, np.int64), np.full((len(matrix), NEIGHBOURS), LOW)
-    width = min(NEIGHBOURS, len(matrix) - 1)
-    for at in range(0, len(matrix) if width else 0, 512):
-        likeness = matrix[at : at + 512] @ matrix.T
-        likeness[np.arange(len(likeness)), at + np.arange(len(likeness))] = LOW
-        best = np.argpartition(-likeness, width - 1, axis=1)[:, :width]
-        pool[at : at + 512, :width], scores[at : at + 512, :width] = codes[best], np.take_along_axis(likeness, best, 1)
-    return pool, scores
-
-
-def _expanded(askers: DataFrame, graph: DataFrame, lists: DataFrame, expands: int, size: int) -> DataFrame:
-    """``askers`` after one step: the neighbours of ``expands`` members of each pool are scored and merged."""
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                places, _, pool, _, done = _pools(row)
-                asker, column = np.nonzero(_chosen(pool, done, expands))
-                target = pool[asker, column]
-                yield from _messages(target >> PLACE_BITS, target & PLACE, (row["block"] << PLACE_BITS) + asker)
-
-    def answer(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        near = np.frombuffer(lists["b"].iloc[0], np.int64).reshape(-1, 2 * NEIGHBOURS)
-        asker, found = _read(asked["b"], np.int64), near[_read(asked["a"], np.int64)].astype(np.int64)
-        answers = list(_messages(asker >> PLACE_BITS, asker & PLACE, found))
-        return pd.concat(answers) if answers else pd.DataFrame({"block": [], "a": [], "b": [], "c": []})
-
-    def request(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        if not len(block) or not len(answers):
-            return pd.DataFrame({"block": [], "a": [], "b": [], "c": []})
-        row = block.iloc[0]
-        places, vectors, pool, scores, _ = _pools(row)
-        # Only a score above the lowest in a full pool is of use.
-        floor = (scores[:, size - 1] if scores.shape[1] >= size else np.full(len(places), LOW)).astype(np.float64)
-        asker, found = np.repeat(_read(answers["a"], np.int64), 2 * NEIGHBOURS), _read(answers["b"], np.int64)
-        own = (row["block"] << PLACE_BITS) + places[asker]
-        useful = (found != NONE) & (found != own)
-        # One number per wanted score, in the order of block, asker and place; what the pool holds is known.
-        key = lambda code, asker: ((code >> PLACE_BITS) * len(places) + asker) << PLACE_BITS | code & PLACE
-        held = np.nonzero(pool != NONE)
-        wanted = np.setdiff1d(np.unique(key(found[useful], asker[useful])), key(pool[held], held[0]), assume_unique=True)
-        block, who = np.divmod(wanted >> PLACE_BITS, len(places))
-        out = []
-        blocks, starts = np.unique(block, return_index=True)
-        for to, start, end in zip(blocks, starts, [*starts[1:], len(block)], strict=False):
-            askers, count = np.unique(who[start:end], return_counts=True)
-            head = np.stack([(row["block"] << PLACE_BITS) + askers, count, floor[askers].view(np.int64)], axis=1)
-            out.append((to, _pack(head), _pack(vectors[askers]), _pack((wanted[start:end] & PLACE).astype(np.int32))))
-        return pd.DataFrame(out, columns=["block", "a", "b", "c"])
-
-    def score(block: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-        _, vectors, _, _, _ = _pools(block.iloc[0])
-        out = []
-        for _, row in requests.iterrows():
-            code, count, floor = np.frombuffer(row["a"], np.int64).reshape(-1, 3).T
-            wanted = np.frombuffer(row["b"], np.float32).reshape(len(code), -1)
-            place, who = np.frombuffer(row["c"], np.int32), np.repeat(np.arange(len(code)), count)
-            likeness = np.concatenate([
-                np.einsum("ij,ij->i", vectors[place[at : at + SCORED_TOGETHER]], wanted[who[at : at + SCORED_TOGETHER]])
-                for at in range(0, len(place), SCORED_TOGETHER)
-            ])
-            good = likeness > np.ascontiguousarray(floor).view(np.float64)[who]
-            found = (block["block"].iloc[0] << PLACE_BITS) + place[good].astype(np.int64)
-            out.append((code[0] >> PLACE_BITS, _pack(code[who[good]] & PLACE), _pack(found), _pack(likeness[good])))
-        return pd.DataFrame(out, columns=["block", "a", "b", "c"])
-
-    answers = _joined(lists, askers.mapInPandas(ask, MESSAGE), answer, MESSAGE)
-    requests = _joined(askers, answers, request, MESSAGE)
-    return _merged(askers, _joined(graph, requests, score, MESSAGE), expands, size)
+SCORED_TOGETHER = 8_000_000
+#: Rounding of a product, as a share of both vectors' lengths, in the precision of the table.
+ROUNDING = 1e-5
+
+
+class Tree:
+    """Halves vectors again and again, each time across the line between two of the sample."""
+
+    def __init__(self, sample: np.ndarray, leaves: float, seed: int):
+        self.depth = max(0, int(np.ceil(np.log2(max(1.0, min(leaves, len(sample) / LEAF_SAMPLE))))))
+        rng = np.random.default_rng(seed)
+        self.normals = np.zeros((2**self.depth - 1, sample.shape[1]), sample.dtype)
+        self.middles = np.zeros(len(self.normals), sample.dtype)
+        parts = [np.arange(len(sample))]
+        for node in range(len(self.normals)):
+            part = parts[node]
+            if len(part):
+                one, other = sample[rng.choice(part, 2)]
+                self.normals[node] = one - other if (one != other).any() else rng.normal(size=len(one))
+            along = sample[part] @ self.normals[node]
+            self.middles[node] = np.median(along) if len(part) else 0
+            parts += [part[along <= self.middles[node]], part[along > self.middles[node]]]
+
+    def leaf(self, matrix: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(matrix), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (np.einsum("ij,ij->i", matrix, self.normals[node]) > self.middles[node])
+        return node - len(self.normals)
+
+
+def _best(matrix: np.ndarray, ids: np.ndarray, asking: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int):
+    """The ``k`` best rows of ``matrix`` for every vector in ``asking``, as far as they reach its floor.
+
+    Returns the places of both, best first, and their products in double precision, ties to
+    the smaller id. Rows with the id in ``own`` are left out.
+    """
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix).max(initial=0)) * np.sqrt(np.einsum("ij,ij->i", asking, asking))
+    found = []
+    step = max(1, SCORED_TOGETHER // max(1, len(matrix)))
+    for at in range(0, len(asking), step):
+        part = slice(at, at + step)
+        scores = asking[part] @ matrix.T
+        lowest = floor[part].copy()
+        full = np.flatnonzero((scores >= lowest[:, None]).sum(axis=1) > k + 1)
+        if len(full):
+            # One more than k, since a row's own vector may be among them.
+            kth = np.partition(scores[full], len(matrix) - k - 1, axis=1)[:, len(matrix) - k - 1]
+            lowest[full] = np.maximum(lowest[full], kth)
+        who, place = np.nonzero(scores >= (lowest - ROUNDING * lengths[part])[:, None])
+        who += at
+        other = ids[place] != own[who]
+        who, place = who[other], place[other]
+        exact = np.einsum("ij,ij->i", asking[who].astype(np.float64), matrix[place].astype(np.float64))
+        order = np.lexsort((ids[place], -exact, who))
+        who, place, exact = who[order], place[order], exact[order]
+        first = np.arange(len(who)) - np.searchsorted(who, who) < k
+        found.append((who[first], place[first], exact[first]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _linked(rows: pd.DataFrame, k: int, normal: np.ndarray) -> pd.DataFrame:
+    """Blocks of every row and of its nearest rows; for queries also the ``k`` nearest and the last one's score."""
+    rows = rows.iloc[np.argsort(np.stack(rows["vector"]) @ normal, kind="stable")]
+    linked = []
+    for part in np.array_split(np.arange(len(rows)), -(-len(rows) // BLOCK_VECTORS)):
+        group = rows.iloc[part]
+        matrix, ids, blocks = np.stack(group["vector"]), group["vec_id"].to_numpy(), group["block"].to_numpy()
+        lowest = np.full(len(group), -np.inf, matrix.dtype)
+        who, place, _ = _best(matrix, ids, matrix, ids, lowest, NEIGHBOURS)
+        near = np.split(blocks[place], np.searchsorted(who, np.arange(1, len(group))))
+        asks = np.flatnonzero(group["asks"])
+        guides, floors = [None] * len(group), np.full(len(group), -np.inf)
+        if len(asks):
+            who, place, score = _best(matrix, ids, matrix[asks], ids[asks], lowest[asks], k)
+            ends = np.searchsorted(who, np.arange(len(asks) + 1))
+            for i, start, end in zip(asks, ends, ends[1:]):
+                guides[i] = [ids[i], *ids[place[start:end]]]
+                floors[i] = score[end - 1] if end - start == k else -np.inf
+        linked.append(pd.DataFrame({
+            "vec_id": ids, "blocks": [np.unique([own, *others]) for own, others in zip(blocks, near, strict=True)],
+            "guides": guides, "floor": floors,
+        }))
+    return pd.concat(linked)
+
+
+def _compared(vectors: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best vectors of a block for every query that visits it, as far as they reach its floor."""
+
+    def compare(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if not len(block) or not len(asking):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        matrix, ids, queries = np.stack(block["vector"]), block["vec_id"].to_numpy(), asking["query_id"].to_numpy()
+        who, place, score = _best(matrix, ids, np.stack(asking["vector"]), queries, asking["floor"].to_numpy(), k)
+        return pd.DataFrame({"query_id": queries[who], "vec_id": ids[place], "score": score})
+
+    # A stated number keeps Spark from merging all blocks into a few tasks.
+    dealt = (rows.repartition(slice_count(rows.sparkSession), "block").groupBy("block") for rows in (vectors, visits))
+    return next(dealt).cogroup(next(dealt)).applyInPandas(compare, "query_id long, vec_id long, score double")
 
 
 def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -247,86 +142,65 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id",
 
     Returns query_id, rank, vec_id and score (the inner product in double precision),
     ties to the smaller id. Rows whose vector is NULL, zero, of unusual length or holds a
-    NULL or non-finite component take no part. Equal vectors are searched once and
-    listed one by one.
+    NULL or non-finite component take no part. ``vectors`` is read several times.
     """
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(sound & F.exists(vector, lambda x: x != 0)).select(
-        F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), F.expr(queries).alias("asks")
+        F.col(key).alias("vec_id"), F.col(vector).alias("vector"), F.coalesce(F.expr(queries), F.lit(False)).alias("asks")
     )
     length = usable.agg(F.mode(F.size("vector"), True)).first()[0] or 0
-    usable = stored(usable.where(F.size("vector") == length).withColumn("same", F.xxhash64("vector")))
+    usable = usable.where(F.size("vector") == length).withColumn("same", F.xxhash64("vector"))
     # Of equal vectors a result can hold no more than the first k, besides the query.
-    copies = usable.withColumn("n", F.expr("row_number() over (partition by same order by vec_id)")).where(F.col("n") <= k + 1)
-    distinct = usable.groupBy("same").agg(F.min("vec_id").alias("id"), F.max("asks").alias("asks"), F.first("vector").alias("vector"))
-    planes = np.random.default_rng(5).normal(size=(length, 2 * PLANES))
-
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    numbered = usable.select("same", "vec_id").withColumn("n", F.expr("row_number() over (partition by same order by vec_id)"))
+    crowded = stored(numbered.where(F.col("n") == k + 1).select("same", F.col("vec_id").alias("last")))
+    searched = usable.join(crowded, "same", "left").withColumn("found", F.expr("last is null or vec_id <= last")).where("found or asks")
+
+    total = searched.count()
+    sampled = searched.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total))) < SAMPLE).select("vector").toPandas()["vector"]
+    sample = np.stack(sampled) if len(sampled) else np.zeros((0, length), np.float32)
+    first = Tree(sample, total / BLOCK_VECTORS, 1)
+    second = Tree(sample, max(min(total / BLOCK_VECTORS, BLOCKS), total / LARGE_BLOCK), 2)
+    normal = np.random.default_rng(3).normal(size=length)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches, 5000):
-            sides = np.stack(batch["vector"]) @ planes > 0
-            first, second = (part @ (1 << np.arange(PLANES)) for part in np.split(sides, 2, axis=1))
-            yield batch.assign(first=first, second=second)
-
-    coded = stored(distinct.mapInPandas(code, "same long, id long, asks boolean, vector array<double>, first long, second long"))
-    numbered = lambda rows, by, name: number_within(rows, [], [asc(by), asc("same")], name).withColumn(name, F.col(name) - 1)
-    block, place = F.floor(F.col("number") / BLOCK_VECTORS), F.col("number") % BLOCK_VECTORS
-    placed = stored(numbered(coded, "first", "number").withColumn("block", block).withColumn("place", place).drop("number"))
-
-    def start(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        matrix = np.stack(rows["vector"]).astype(np.float32)
-        pool, scores = _nearest_within(matrix, (rows["block"].iloc[0] << PLACE_BITS) + rows["place"].to_numpy())
-        pool, scores, done = _best(pool, scores, np.zeros(pool.shape, bool), NEIGHBOURS)
-        return pd.DataFrame({
-            "block": rows["block"][:1].to_numpy(), "places": [_pack(rows["place"].to_numpy(np.int64))],
-            "vectors": [_pack(matrix)], "pool": [_pack(pool)], "scores": [_pack(scores)], "done": [_pack(done)],
-        })
-
-    def across(rows: pd.DataFrame) -> pd.DataFrame:
-        block, place = rows["block"].to_numpy(), rows["place"].to_numpy()
-        pool, scores = _nearest_within(np.stack(rows["vector"]).astype(np.float32), (block << PLACE_BITS) + place)
-        each = np.repeat(np.arange(len(rows)), NEIGHBOURS)
-        return pd.concat(_messages(block[each], place[each], pool.ravel(), scores.ravel()))
-
-    graph = stored(placed.select("block", "place", "vector").groupBy("block").applyInPandas(start, BLOCK))
-    # A second division links the blocks, which neighbours' neighbours would never leave.
-    divided = numbered(placed.select("block", "place", "vector", "second", "same"), "second", "number").withColumn("other", block)
-    links = divided.select("block", "place", "vector", "other").groupBy("other").applyInPandas(across, MESSAGE)
-    graph = _merged(graph, links, 0, NEIGHBOURS)
-    while _share_waiting(graph) > STILL_NEW:
-        graph = _expanded(graph, graph, _with_reverse(graph), DESCENT_EXPANDS, NEIGHBOURS)
-
-    def pick(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0].copy()
-        chosen = np.sort(asking["place"].to_numpy(np.int64))
-        places, matrix, pool, scores, done = (x[chosen] for x in _pools(row))
-        row["places"], row["vectors"], row["pool"], row["scores"] = map(_pack, (places, matrix, pool, scores))
-        row["done"] = _pack(np.zeros(done.shape, bool))
-        return pd.DataFrame([row]) if len(chosen) else block[:0]
+            matrix = np.stack(batch["vector"])
+            yield batch.assign(group=first.leaf(matrix), block=second.leaf(matrix))
 
-    found = _joined(graph, placed.where("asks").select("block", "place"), pick, BLOCK)
-    lists = _with_reverse(graph)
-    while _share_waiting(found) > STILL_NEW:
-        found = _expanded(found, graph, lists, SEARCH_EXPANDS, SEARCH_POOL)
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                places, _, pool, _, _ = _pools(row)
-                # A few more than k, so that rounding in single precision costs no result.
-                asker, column = np.nonzero(pool[:, : k + 10] != NONE)
-                code = pool[asker, column]
-                yield pd.DataFrame({"qb": row["block"], "qp": places[asker], "block": code >> PLACE_BITS, "place": code & PLACE})
-
-    where = placed.select("block", "place", "same")
-    pairs = found.mapInPandas(listed, "qb long, qp long, block long, place long").join(where, ["block", "place"]).select("qb", "qp", "same")
-    pairs = pairs.join(where.toDF("qb", "qp", "query"), ["qb", "qp"]).select("query", "same")
-    pairs = pairs.union(placed.where("asks").select("same", "same"))
-    asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("q"), F.col("same").alias("query"))
-    inner = F.aggregate(F.zip_with("q", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-    scored = (
-        asking.join(pairs, "query").join(copies.select("same", "vec_id", "vector"), "same").where("vec_id != query_id")
-        .select("query_id", "vec_id", inner.alias("score"))
+    kind = usable.schema["vector"].dataType.simpleString()
+    dealt = searched.select("vec_id", "vector", "asks", "found").mapInPandas(
+        deal, f"vec_id long, vector {kind}, asks boolean, found boolean, group long, block int"
+    )
+    graph = stored(
+        dealt.select("vec_id", "vector", "asks", "group", "block").repartition(slice_count(vectors.sparkSession), "group")
+        .groupBy("group").applyInPandas(
+            lambda rows: _linked(rows, k, normal), "vec_id long, blocks array<int>, guides array<long>, floor double"
+        )
+    )
+    asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector")
+    state = graph.where("guides is not null").select(
+        F.col("vec_id").alias("query_id"), "guides", "floor", F.array().cast("array<int>").alias("visited")
     )
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = graph.where("false").select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("floor").alias("score"))
+    rounds: list[DataFrame] = []
+    while True:
+        led = state.select("query_id", F.explode("guides").alias("vec_id")).join(graph.select("vec_id", "blocks"), "vec_id")
+        led = led.groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("led"))
+        state = stored(state.join(led, "query_id").select(
+            "query_id", "floor", "visited", F.array_except("led", "visited").alias("next")
+        ))
+        new, visited = state.agg(F.sum(F.size("next")), F.sum(F.size("visited"))).first()
+        if (new or 0) <= STILL_NEW * (visited or 0):
+            return best
+        visits = state.join(asking, "query_id").select("query_id", "floor", "vector", F.explode("next").alias("block"))
+        rounds.append(stored(_compared(dealt.where("found").select("vec_id", "vector", "block"), visits, k)))
+        best = reduce(DataFrame.union, rounds).withColumn("rank", rank).where(F.col("rank") <= k)
+        best = best.select("query_id", "rank", "vec_id", "score")
+        known = best.groupBy("query_id").agg(
+            F.collect_list("vec_id").alias("guides"), F.when(F.count("score") == k, F.min("score")).alias("last")
+        )
+        state = state.join(known, "query_id", "left").select(
+            "query_id", F.coalesce("guides", F.array().cast("array<bigint>")).alias("guides"),
+            F.greatest("floor", "last").alias("floor"), F.array_union("visited", "next").alias("visited"),
+        )

@@ -12,6 +12,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -354,6 +355,24 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert nn_descent.nearest(empty, "vec_id % 20 = 0").count() == 0
 
 
+def test_nearest_vectors_are_found_without_storing_the_table_many_times(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = 3 * rng.normal(size=(40, 32))
+    matrix = (centres[rng.integers(40, size=4000)] + rng.normal(size=(4000, 32))).astype(np.float32)
+    monkeypatch.setattr(nn_descent, "BLOCK_VECTORS", 200)
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    stored = lambda: sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+    before = stored()
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<float>")
+    found = nn_descent.nearest(vectors, "vec_id % 20 = 0").collect()
+    assert stored() - before < 2 * matrix.nbytes
+    exact = matrix[::20].astype(float) @ matrix.astype(float).T
+    exact[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    nearest = {(20 * i, j) for i, row in enumerate(exact) for j in np.argsort(-row)[:20]}
+    assert len(found) == len(nearest)
+    assert len(nearest & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(nearest)
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     html = ["<p>é</p>", None, "", "WARC/1.0\r\n\r\n", "<p>é</p>", "x" * 100_000]
     pages = spark.createDataFrame([(i, None if i else "http://a.example/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
