@@ -37,7 +37,9 @@ NEIGHBOURS = 8
 #: The search ends when a smaller share of all visits to blocks would be new.
 STILL_NEW = 0.02
 #: Scores that are computed at once.
-SCORED_TOGETHER = 8_000_000
+SCORED_TOGETHER = 4_000_000
+#: Scores of which only the best one is looked at first.
+GROUPED = 32
 #: Rounding of a product, as a share of both vectors' lengths, in the precision of the table.
 ROUNDING = 1e-5
 
@@ -79,13 +81,13 @@ def _best(matrix: np.ndarray, ids: np.ndarray, asking: np.ndarray, own: np.ndarr
     for at in range(0, len(asking), step):
         part = slice(at, at + step)
         scores = asking[part] @ matrix.T
-        lowest = floor[part].copy()
-        full = np.flatnonzero((scores >= lowest[:, None]).sum(axis=1) > k + 1)
-        if len(full):
-            # One more than k, since a row's own vector may be among them.
-            kth = np.partition(scores[full], len(matrix) - k - 1, axis=1)[:, len(matrix) - k - 1]
-            lowest[full] = np.maximum(lowest[full], kth)
-        who, place = np.nonzero(scores >= (lowest - ROUNDING * lengths[part])[:, None])
+        # The best of k + 1 groups bound what the best k can be, a row's own vector left out.
+        width = len(matrix) // GROUPED
+        lowest = floor[part]
+        if width > k:
+            tops = scores[:, : GROUPED * width].reshape(len(scores), GROUPED, width).max(axis=1)
+            lowest = np.maximum(lowest, np.partition(tops, width - k - 1, axis=1)[:, width - k - 1])
+        who, place = np.divmod(np.flatnonzero(scores >= (lowest - ROUNDING * lengths[part])[:, None].astype(scores.dtype)), len(matrix))
         who += at
         other = ids[place] != own[who]
         who, place = who[other], place[other]
@@ -180,7 +182,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, key: str = "vec_id",
     asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector")
     state = graph.where("guides is not null").select(
         F.col("vec_id").alias("query_id"), "guides", "floor", F.array().cast("array<int>").alias("visited")
-    )
+    ).dropDuplicates(["query_id"])
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
     best = graph.where("false").select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("floor").alias("score"))
     rounds: list[DataFrame] = []
