@@ -212,10 +212,15 @@ class LogBilinear:
         order = np.argsort(used, kind="stable")
         used = used[order]
         at = np.flatnonzero(np.diff(used, prepend=-1))
-        summed = np.add.reduceat(gradients[order], at)
+        times = np.diff(at, append=len(used))
+        # Most vectors of a step are used once, which needs no sum.
+        summed, often = gradients[order[at]], times > 1
+        ends = np.cumsum(times[often])
+        if len(ends):
+            summed[often] = np.add.reduceat(gradients[order[np.repeat(often, times)]], ends - times[often])
         self._move(used[at], summed, squares)
         self._move(slice(self.of_classes, None), slope.T @ context, squares)
-        met[used[at]] += np.diff(at, append=len(used))
+        met[used[at]] += times
         met[self.of_classes :] += len(target)
 
     def _move(self, rows, gradients: np.ndarray, squares: np.ndarray) -> None:
