@@ -72,7 +72,8 @@ def _starts(sizes: DataFrame) -> DataFrame:
     local = F.coalesce(F.sum("size").over(before("source", "part", "doc_id")), F.lit(0))
     return (
         dealt.withColumn("local", local)
-        .join(carried, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+        # With many sources nearly every document has a part of its own: too many rows to broadcast.
+        .join(carried.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
         .withColumn("start", F.col("local") + F.col("carried"))
         .drop("s", "p", "part", "local", "carried")
     )

@@ -218,6 +218,13 @@ def test_drawn_blocks_are_not_broadcast(documents, mix):
     assert "SortMergeJoin" in join
 
 
+@pytest.mark.parametrize("mix", [mixing.mixed_documents, mixing.mixed_texts])
+def test_word_sums_of_many_sources_are_not_broadcast(documents, mix):
+    plan = mix(documents, block_words=8)._jdf.queryExecution().executedPlan().toString()
+    [join] = [line for line in plan.splitlines() if "Join [" in line and "part#" in line]
+    assert "SortMergeJoin" in join
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mixed_documents(documents, block_words=8).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
