@@ -109,8 +109,8 @@ class Vocabulary:
         get = self.position.get
         positions = np.fromiter([get(word, -1) for word in words] + [get(b"", -1)], np.int64, len(words) + 1)
         items = self.items[positions]
-        for i in np.flatnonzero(positions[:-1] < 0):
-            items[i] = self.endings[ending(words[i])]
+        others = np.flatnonzero(positions[:-1] < 0)
+        items[others] = self.endings[np.array([ending(words[i]) for i in others.tolist()], np.int64)]
         items[-1] = self.end
         return words, positions, items
 
@@ -121,9 +121,22 @@ class Vocabulary:
         return before[:-1], before[1:]
 
 
+def most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows of ``counts`` (word, c) with the highest counts, ties by word.
+
+    Rarer words are dropped before the rest is put in order: every task would pass on
+    ``n`` rows of its own otherwise.
+    """
+    found = counts.groupBy("c").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("c")).toPandas()
+    enough = found["c"][found["words"].cumsum() >= n]
+    least = int(enough.iloc[0]) if len(enough) else 0
+    return stored(counts.where(F.col("c") >= least).orderBy(F.desc("c"), "word").limit(n))
+
+
 def vocabulary(counts: DataFrame, own: int) -> Vocabulary:
     """The vocabulary of the words counted in ``counts``, ``own`` of them with a vector."""
-    rows = counts.orderBy(F.desc("c"), "word").limit(LOOKED_UP + own).toPandas()
+    looked_up = most_frequent(counts, LOOKED_UP + own)
+    rows = looked_up.toPandas().sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
     words = [word.encode() for word in rows["word"]]
     # Before they are put in order: the end, the endings, then single words.
     items = np.array([1 + ending(word) if word else 0 for word in words], np.int64)
@@ -133,7 +146,6 @@ def vocabulary(counts: DataFrame, own: int) -> Vocabulary:
     sizes = np.bincount(items, found + 1, 1 + ENDINGS + len(single))
     sizes[0] = max(sizes[0], 1)
     sizes[1 : 1 + ENDINGS] += 1
-    looked_up = counts.sparkSession.createDataFrame(rows[["word"]], "word string")
     by_ending = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % ENDINGS
     for row in counts.join(looked_up, "word", "left_anti").groupBy(by_ending.alias("ending")).agg(
         F.sum(F.col("c") + 1).alias("size")
@@ -177,7 +189,8 @@ class LogBilinear:
         self.vectors[self.of_classes :, -1] = np.log(self.class_shares)
 
     def context(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self.vectors[first] + self.vectors[self.before + second]
+        # take() copies whole rows, several times faster than indexing with an array.
+        return self.vectors.take(first, axis=0) + self.vectors.take(self.before + second, axis=0)
 
     def learn(self, first, second, target, squares: np.ndarray, met: np.ndarray, rng: np.random.Generator) -> None:
         """One step of noise-contrastive estimation; ``met`` counts the uses of each vector.
@@ -199,7 +212,7 @@ class LogBilinear:
         length = self.lengths[classes][:, None]
         drawn = self.starts[classes][:, None] + (rng.random((len(target), NOISE)) * length).astype(np.int64)
         rows = self.predicted + np.column_stack([target, drawn])
-        near = self.vectors[rows]
+        near = self.vectors.take(rows, axis=0)
         real = 1 / (1 + (NOISE / length).astype(np.float32) * np.exp(-np.einsum("bd,bkd->bk", context, near)))
         inner = -real
         inner[:, 0] += 1
@@ -209,24 +222,28 @@ class LogBilinear:
         back[:, -1] = 0
         used = np.concatenate([first, self.before + second, rows.ravel()])
         gradients = np.concatenate([back, back, (inner[:, :, None] * context[:, None]).reshape(-1, DIMENSIONS)])
-        order = np.argsort(used, kind="stable")
-        used = used[order]
+        # Sorting numbers that end in their own place is faster than a stable argsort and gives the same order.
+        placed = np.sort((used << 32) | np.arange(len(used)))
+        used, order = placed >> 32, placed & 0xFFFFFFFF
         at = np.flatnonzero(np.diff(used, prepend=-1))
         times = np.diff(at, append=len(used))
         # Most vectors of a step are used once, which needs no sum.
-        summed, often = gradients[order[at]], times > 1
+        summed, often = gradients.take(order[at], axis=0), times > 1
         ends = np.cumsum(times[often])
         if len(ends):
-            summed[often] = np.add.reduceat(gradients[order[np.repeat(often, times)]], ends - times[often])
+            summed[often] = np.add.reduceat(
+                gradients.take(order[np.repeat(often, times)], axis=0), ends - times[often]
+            )
         self._move(used[at], summed, squares)
-        self._move(slice(self.of_classes, None), slope.T @ context, squares)
+        self._move(np.arange(self.of_classes, len(self.vectors)), slope.T @ context, squares)
         met[used[at]] += times
         met[self.of_classes :] += len(target)
 
-    def _move(self, rows, gradients: np.ndarray, squares: np.ndarray) -> None:
+    def _move(self, rows: np.ndarray, gradients: np.ndarray, squares: np.ndarray) -> None:
         squares[rows] += np.einsum("rd,rd->r", gradients, gradients)
         gradients *= (RATE / np.sqrt(squares[rows]))[:, None]
-        self.vectors[rows] += gradients
+        gradients += self.vectors.take(rows, axis=0)
+        self.vectors[rows] = gradients
 
     def log_probabilities(self, first: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural logarithms of each target's probability; over all items they add up to 1."""
@@ -331,13 +348,28 @@ def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
             predicted = predicted.astype(np.float64) / math.log(10) - log_size[target]
             ends = np.cumsum([len(items) for _, _, items in encoded])
             sums = np.add.reduceat(predicted, np.append(0, ends[:-1]))
-            rows = []
-            for row, doc_id, total, (tokens, positions, _) in zip(batch["row"], batch["doc_id"], sums, encoded, strict=True):
+            yield pd.DataFrame({
+                "row": batch["row"].to_numpy(),
+                "doc_id": batch["doc_id"].to_numpy(),
                 # A key that no word has keeps these rows spread over the join.
-                rows.append((row, doc_id, f" {row}", len(positions), int((positions >= 0).sum()), log_count[positions].sum(), total))
-                others = Counter([tokens[i] for i in np.flatnonzero(positions[:-1] < 0)])
-                rows += [(row, doc_id, word.decode(), n, 0, 0.0, None) for word, n in others.items()]
-            yield pd.DataFrame(rows, columns=["row", "doc_id", "word", "n", "known", "log_counts", "predicted"])
+                "word": [f" {row}" for row in batch["row"]],
+                "n": [len(positions) for _, positions, _ in encoded],
+                "known": [int((positions >= 0).sum()) for _, positions, _ in encoded],
+                "log_counts": [log_count[positions].sum() for _, positions, _ in encoded],
+                "predicted": sums,
+            })
+            others = [Counter([tokens[i] for i in np.flatnonzero(at[:-1] < 0).tolist()]) for tokens, at, _ in encoded]
+            lengths = [len(found) for found in others]
+            if any(lengths):
+                yield pd.DataFrame({
+                    "row": batch["row"].to_numpy().repeat(lengths),
+                    "doc_id": batch["doc_id"].to_numpy().repeat(lengths),
+                    "word": [word.decode() for found in others for word in found],
+                    "n": [n for found in others for n in found.values()],
+                    "known": 0,
+                    "log_counts": 0.0,
+                    "predicted": np.nan,
+                })
 
     parts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
         score, "row long, doc_id long, word string, n long, known long, log_counts double, predicted double"

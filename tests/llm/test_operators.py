@@ -257,6 +257,15 @@ def test_language_model_is_normalised():
         assert np.exp(logs.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_most_frequent_words_are_found_without_ordering_the_rare_ones(spark):
+    rows = [(f"w{i}", 1 + 60 // (i + 1)) for i in range(200)]
+    counts = spark.createDataFrame(rows, "word string, c long").repartition(4)
+    for n in (0, 1, 7, 30, 100, 500):
+        found = log_bilinear.most_frequent(counts, n)
+        assert sorted(map(tuple, found.collect())) == sorted(sorted(rows, key=lambda row: (-row[1], row[0]))[:n])
+    assert log_bilinear.most_frequent(counts.where("false"), 5).count() == 0
+
+
 def test_word_frequencies_behind_the_language_model_equal_brute_force(documents):
     repeated = documents.union(documents.where("doc_id in (3, 81)"))
     rows = log_bilinear.scored_documents(repeated).collect()
