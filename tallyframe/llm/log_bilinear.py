@@ -16,16 +16,18 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import slices
+from tallyframe.llm.batches import ROWS, slices
 from tallyframe.llm.language_id import fold
 from tallyframe.llm.storage import stored
 
@@ -42,13 +44,17 @@ STEP_TOKENS = 2048
 PRODUCT_TOKENS = 2048
 SCORED_TOGETHER = 65_536
 RATE = 0.3
+#: Rows of long matrices that are multiplied at once.
+PIECE = 256
+#: Scores whose exponentials still add up in single precision.
+LARGE = 60
 #: Percent of the texts after which the tasks' vectors are averaged. The first parts are
 #: small because vectors learned apart from scratch do not fit together.
 AVERAGED_AT = (4, 20, 100)
 #: Vectors that are averaged in one piece.
 BLOCK = 1024
-#: Distinct words that a counting task holds before it passes them on.
-COUNTED_TOGETHER = 300_000
+#: Tokens that a counting task holds before it passes on their counts.
+COUNTED_TOGETHER = 2_000_000
 
 
 def own_vectors(train_tokens: int) -> int:
@@ -56,35 +62,50 @@ def own_vectors(train_tokens: int) -> int:
     return int(8 * train_tokens**0.4)
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A to Z in lower case."""
-    return (text or "").encode().lower().split()
+def tokens_of(texts: Iterable[str | None]) -> pa.Array:
+    """Words between ASCII white space, A to Z in lower case, then an empty word for the end, of each text."""
+    # The space at the end leaves one empty word behind the last one.
+    spaced = pa.array([(text or "") + " " for text in texts], pa.large_string())
+    return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(spaced)))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and its count ``c`` over all texts, each text's end included as the empty word."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[bytes] = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[pa.Array] = []
 
-        def passed_on() -> pd.DataFrame:
-            return pd.DataFrame({"word": [w.decode() for w in found], "n": list(found.values())})
+        def passed_on() -> pa.RecordBatch:
+            words, n = pc.value_counts(pa.chunked_array(found)).flatten()
+            found.clear()
+            return pa.record_batch({"word": words.cast(pa.string()), "n": n})
 
-        for batch in slices(batches):
-            for text in batch["text"]:
-                found.update(tokens_of(text))
-            found[b""] += len(batch)
-            if len(found) > COUNTED_TOGETHER:
-                yield passed_on()
-                found.clear()
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                found.append(tokens_of(batch["text"][start : start + ROWS].to_pylist()).flatten())
+                if sum(map(len, found)) > COUNTED_TOGETHER:
+                    yield passed_on()
         if found:
             yield passed_on()
 
-    return texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
+    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def ending(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % ENDINGS
+def ending(word: str) -> int:
+    return zlib.crc32(word.encode()[-2:]) % ENDINGS
+
+
+@dataclass
+class Tokens:
+    """The tokens of some texts, one text after the other; the last of each is its end."""
+
+    #: Distinct words with their positions (-1: not looked up) and items, and each token's place among them.
+    words: np.ndarray
+    positions: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+    #: Where each text starts.
+    starts: np.ndarray
 
 
 @dataclass
@@ -95,7 +116,7 @@ class Vocabulary:
     without one. Items are numbered from the most frequent on.
     """
 
-    position: dict[bytes, int]
+    position: dict[str, int]
     counts: np.ndarray
     items: np.ndarray
     endings: np.ndarray
@@ -103,22 +124,24 @@ class Vocabulary:
     #: Occurrences of each item's words, one more for every word and for words never seen.
     sizes: np.ndarray
 
-    def encode(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Words, their positions (-1: not looked up) and items; the end is the last token."""
-        words = tokens_of(text)
-        get = self.position.get
-        positions = np.fromiter([get(word, -1) for word in words] + [get(b"", -1)], np.int64, len(words) + 1)
+    def encode(self, texts: Iterable[str | None]) -> Tokens:
+        tokens = tokens_of(texts)
+        coded = tokens.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        positions = np.fromiter(map(self.position.get, words, repeat(-1)), np.int64, len(words))
         items = self.items[positions]
-        others = np.flatnonzero(positions[:-1] < 0)
-        items[others] = self.endings[np.array([ending(words[i]) for i in others.tolist()], np.int64)]
-        items[-1] = self.end
-        return words, positions, items
+        for i in np.flatnonzero(positions < 0).tolist():
+            items[i] = self.endings[ending(words[i])] if words[i] else self.end
+        return Tokens(words, positions, items, coded.indices.to_numpy(), tokens.offsets.to_numpy()[:-1])
 
-    def contexts(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The items two before and one before each token; a number of its own before the first."""
-        start = len(self.sizes)
-        before = np.concatenate([[start, start], items[:-1]])
-        return before[:-1], before[1:]
+    def contexts(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The items two before and one before each token, and its own; a number of its own before the first."""
+        start, items = len(self.sizes), tokens.items[tokens.places]
+        second = np.append(start, items[:-1])
+        second[tokens.starts] = start
+        first = np.append(start, second[:-1])
+        first[tokens.starts] = start
+        return first, second, items
 
 
 def most_frequent(counts: DataFrame, n: int) -> DataFrame:
@@ -137,7 +160,7 @@ def vocabulary(counts: DataFrame, own: int) -> Vocabulary:
     """The vocabulary of the words counted in ``counts``, ``own`` of them with a vector."""
     looked_up = most_frequent(counts, LOOKED_UP + own)
     rows = looked_up.toPandas().sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
-    words = [word.encode() for word in rows["word"]]
+    words = rows["word"].tolist()
     # Before they are put in order: the end, the endings, then single words.
     items = np.array([1 + ending(word) if word else 0 for word in words], np.int64)
     single = [i for i, word in enumerate(words[: own + 1]) if word][:own]
@@ -163,6 +186,58 @@ def vocabulary(counts: DataFrame, own: int) -> Vocabulary:
     )
 
 
+def added_up(keys: np.ndarray, places: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct key, how often it occurs, and the sum of ``vectors[places]`` over its places.
+
+    Keys that occur up to the same power of two times are added side by side, filled up
+    with the last of ``vectors``, which is zero.
+    """
+    # Sorting numbers that end in their place is faster than argsort.
+    placed = np.sort((keys << 32) | places)
+    keys, places = placed >> 32, np.append(placed & 0xFFFFFFFF, len(vectors) - 1)
+    at = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    times = np.diff(at, append=len(keys))
+    power = np.frexp(times - 0.5)[1].astype(np.uint8)
+    order = np.argsort(power, kind="stable")
+    at, times = at[order], times[order]
+    sums = np.empty((len(at), vectors.shape[1]), vectors.dtype)
+    low = 0
+    for width, runs in enumerate(np.bincount(power).tolist()):
+        part = slice(low, low + runs)
+        chosen, low = at[part], low + runs
+        if width:
+            step = np.arange(1 << width)[:, None]
+            chosen = np.where(step < times[part], chosen + step, len(keys))
+            np.add.reduce(vectors.take(places[chosen], axis=0), out=sums[part])
+        else:
+            vectors.take(places[chosen], axis=0, out=sums[part], mode="clip")
+    return keys[at], times, sums
+
+
+def summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, for long and narrow matrices faster in pieces."""
+    whole = len(left) - len(left) % PIECE
+    narrow, wide = (side[:whole].reshape(-1, PIECE, side.shape[1]) for side in (right, left))
+    found = np.matmul(narrow.transpose(0, 2, 1), wide).sum(axis=0)
+    return np.ascontiguousarray((found + right[whole:].T @ left[whole:]).T)
+
+
+def normalised(context: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the probabilities of ``chosen`` among all ``outputs``."""
+    found = np.empty(len(chosen), np.float32)
+    for at in range(0, len(chosen), PRODUCT_TOKENS):
+        part = slice(at, at + PRODUCT_TOKENS)
+        scores = context[part] @ outputs.T
+        found[part] = scores[np.arange(len(scores)), chosen[part]]
+        if max(scores.max(), -scores.min()) > LARGE:
+            most = scores.max(axis=1, keepdims=True)
+            scores -= most
+            found[part] -= most[:, 0]
+        np.exp(scores, out=scores)
+        found[part] -= np.log(scores @ np.ones(len(outputs), np.float32))
+    return found
+
+
 class LogBilinear:
     """Vectors of items in both places before a token, of predicted items and of their classes."""
 
@@ -198,76 +273,70 @@ class LogBilinear:
         Classes are told from noise in its expected form, every class by its share; items
         from others drawn evenly from their class.
         """
-        context = self.context(first, second)
-        classes, each = self.classes[target], np.arange(len(target))
+        context, tokens = self.context(first, second), len(target)
+        classes, each = self.classes[target], np.arange(tokens)
         outputs = self.vectors[self.of_classes :]
-        noise = NOISE * self.class_shares
-        slope = -context @ outputs.T
+        noise = NOISE * self.class_shares[:, None]
+        # Contexts end in a 1, so the noise goes into the biases. Slopes are in units of the noise.
+        against = -outputs
+        against[:, -1:] += np.log(noise)
+        slope = context @ against.T
         np.exp(slope, out=slope)
-        slope *= noise
         slope += 1
-        np.divide(-noise, slope, out=slope)
-        slope[each, classes] += 1 + slope[each, classes] / noise[classes]
-
-        length = self.lengths[classes][:, None]
-        drawn = self.starts[classes][:, None] + (rng.random((len(target), NOISE)) * length).astype(np.int64)
-        rows = self.predicted + np.column_stack([target, drawn])
+        np.divide(-1, slope, out=slope)
+        own = each * len(noise) + classes
+        real = slope.take(own)
+        slope.ravel()[own] = real + (1 + real) / noise.take(classes)
+
+        length = self.lengths[classes]
+        drawn = self.starts[classes] + (rng.random((tokens, NOISE)).T * length).astype(np.int64)
+        rows = self.predicted + np.vstack([target, drawn])
         near = self.vectors.take(rows, axis=0)
-        real = 1 / (1 + (NOISE / length).astype(np.float32) * np.exp(-np.einsum("bd,bkd->bk", context, near)))
-        inner = -real
-        inner[:, 0] += 1
+        inner = -1 / (1 + (NOISE / length).astype(np.float32) * np.exp(-np.einsum("bd,kbd->kb", context, near)))
+        inner[0] += 1
         inner *= length > 1
 
-        back = slope @ outputs + np.einsum("bk,bkd->bd", inner, near)
+        # Both vectors of a context have the same gradient. The last row is zero.
+        gradients = np.empty(((2 + NOISE) * tokens + 1, DIMENSIONS), np.float32)
+        gradients[-1] = 0
+        back = gradients[:tokens]
+        np.matmul(slope, noise * outputs, out=back)
+        back += np.einsum("kb,kbd->bd", inner, near)
         back[:, -1] = 0
-        used = np.concatenate([first, self.before + second, rows.ravel()])
-        gradients = np.concatenate([back, back, (inner[:, :, None] * context[:, None]).reshape(-1, DIMENSIONS)])
-        # Sorting numbers that end in their own place is faster than a stable argsort and gives the same order.
-        placed = np.sort((used << 32) | np.arange(len(used)))
-        used, order = placed >> 32, placed & 0xFFFFFFFF
-        at = np.flatnonzero(np.diff(used, prepend=-1))
-        times = np.diff(at, append=len(used))
-        # Most vectors of a step are used once, which needs no sum.
-        summed, often = gradients.take(order[at], axis=0), times > 1
-        ends = np.cumsum(times[often])
-        if len(ends):
-            summed[often] = np.add.reduceat(
-                gradients.take(order[np.repeat(often, times)], axis=0), ends - times[often]
-            )
-        self._move(used[at], summed, squares)
-        self._move(np.arange(self.of_classes, len(self.vectors)), slope.T @ context, squares)
-        met[used[at]] += times
-        met[self.of_classes :] += len(target)
+        np.multiply(inner[:, :, None], context, out=gradients[tokens:-1].reshape(near.shape))
+        used, times, sums = added_up(
+            np.concatenate([first, self.before + second, rows.ravel()]),
+            np.concatenate([each, np.arange(len(gradients) - 1)]),
+            gradients,
+        )
+        self._move(used, sums, squares)
+        self._move(np.arange(self.of_classes, len(self.vectors)), noise * summed_product(slope, context), squares)
+        met[used] += times
+        met[self.of_classes :] += tokens
 
     def _move(self, rows: np.ndarray, gradients: np.ndarray, squares: np.ndarray) -> None:
         squares[rows] += np.einsum("rd,rd->r", gradients, gradients)
         gradients *= (RATE / np.sqrt(squares[rows]))[:, None]
         gradients += self.vectors.take(rows, axis=0)
-        self.vectors[rows] = gradients
+        # Whole rows as single values are copied faster.
+        row = np.dtype((np.void, self.vectors.strides[0]))
+        self.vectors.view(row)[rows] = gradients.view(row)
 
     def log_probabilities(self, first: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural logarithms of each target's probability; over all items they add up to 1."""
-        context = self.context(first, second)
+        # In order of their classes, so that each class has its tokens in one piece.
         classes = self.classes[target]
-
-        def normalised(context: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            found = np.empty(len(chosen), np.float32)
-            for at in range(0, len(chosen), PRODUCT_TOKENS):
-                part = slice(at, at + PRODUCT_TOKENS)
-                scores = context[part] @ outputs.T
-                scores -= scores.max(axis=1, keepdims=True)
-                found[part] = scores[np.arange(len(scores)), chosen[part]]
-                found[part] -= np.log(np.exp(scores, out=scores).sum(axis=1))
-            return found
-
-        result = normalised(context, self.vectors[self.of_classes :], classes)
         order = np.argsort(classes, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
-            if len(rows) and self.lengths[classes[rows[0]]] > 1:
-                start = self.starts[classes[rows[0]]]
-                at = self.predicted + start
-                outputs = self.vectors[at : at + self.lengths[classes[rows[0]]]]
-                result[rows] += normalised(context[rows], outputs, target[rows] - start)
+        classes, chosen = classes[order], target[order]
+        context = self.context(first[order], second[order])
+        found = normalised(context, self.vectors[self.of_classes :], classes)
+        ends = np.searchsorted(classes, np.arange(len(self.starts)), side="right")
+        for start, length, low, high in zip(self.starts, self.lengths, np.append(0, ends[:-1]), ends):
+            if length > 1 and low < high:
+                outputs = self.vectors[self.predicted + start : self.predicted + start + length]
+                found[low:high] += normalised(context[low:high], outputs, chosen[low:high] - start)
+        result = np.empty_like(found)
+        result[order] = found
         return result
 
 
@@ -294,9 +363,7 @@ def fit(texts: DataFrame, words: Vocabulary) -> LogBilinear:
             met = np.zeros(len(model.vectors), np.float32)
             rng = np.random.default_rng(0)
             for batch in slices(batches):
-                items = [words.encode(text)[2] for text in batch["text"]]
-                first, second = (np.concatenate(side) for side in zip(*map(words.contexts, items)))
-                target = np.concatenate(items)
+                first, second, target = words.contexts(words.encode(batch["text"]))
                 order = rng.permutation(len(target))
                 for at in range(0, len(order), STEP_TOKENS):
                     chosen = order[at : at + STEP_TOKENS]
@@ -338,34 +405,35 @@ def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
         log_count = np.append(np.log10(words.counts + 1), 0.0)
         log_size = np.log10(words.sizes)
         for batch in slices(batches):
-            encoded = [words.encode(text) for text in batch["text"]]
-            first, second = (np.concatenate(side) for side in zip(*(words.contexts(items) for _, _, items in encoded)))
-            target = np.concatenate([items for _, _, items in encoded])
+            tokens = words.encode(batch["text"])
+            context = words.contexts(tokens)
             predicted = np.concatenate([
-                model.log_probabilities(*(side[at : at + SCORED_TOGETHER] for side in (first, second, target)))
-                for at in range(0, len(target), SCORED_TOGETHER)
+                model.log_probabilities(*(side[at : at + SCORED_TOGETHER] for side in context))
+                for at in range(0, len(tokens.places), SCORED_TOGETHER)
             ])
-            predicted = predicted.astype(np.float64) / math.log(10) - log_size[target]
-            ends = np.cumsum([len(items) for _, _, items in encoded])
-            sums = np.add.reduceat(predicted, np.append(0, ends[:-1]))
+            predicted = predicted.astype(np.float64) / math.log(10) - log_size[context[2]]
+            known = tokens.positions >= 0
+            lengths = np.diff(tokens.starts, append=len(tokens.places))
             yield pd.DataFrame({
                 "row": batch["row"].to_numpy(),
                 "doc_id": batch["doc_id"].to_numpy(),
                 # A key that no word has keeps these rows spread over the join.
                 "word": [f" {row}" for row in batch["row"]],
-                "n": [len(positions) for _, positions, _ in encoded],
-                "known": [int((positions >= 0).sum()) for _, positions, _ in encoded],
-                "log_counts": [log_count[positions].sum() for _, positions, _ in encoded],
-                "predicted": sums,
+                "n": lengths,
+                "known": np.add.reduceat(known[tokens.places].astype(np.int64), tokens.starts),
+                "log_counts": np.add.reduceat(log_count[tokens.positions][tokens.places], tokens.starts),
+                "predicted": np.add.reduceat(predicted, tokens.starts),
             })
-            others = [Counter([tokens[i] for i in np.flatnonzero(at[:-1] < 0).tolist()]) for tokens, at, _ in encoded]
-            lengths = [len(found) for found in others]
-            if any(lengths):
+            others = np.flatnonzero(~known[tokens.places])
+            if len(others):
+                text = np.repeat(np.arange(len(batch)), lengths)[others]
+                pairs, n = np.unique(text * len(known) + tokens.places[others], return_counts=True)
+                text, word = np.divmod(pairs, len(known))
                 yield pd.DataFrame({
-                    "row": batch["row"].to_numpy().repeat(lengths),
-                    "doc_id": batch["doc_id"].to_numpy().repeat(lengths),
-                    "word": [word.decode() for found in others for word in found],
-                    "n": [n for found in others for n in found.values()],
+                    "row": batch["row"].to_numpy()[text],
+                    "doc_id": batch["doc_id"].to_numpy()[text],
+                    "word": tokens.words[word],
+                    "n": n,
                     "known": 0,
                     "log_counts": 0.0,
                     "predicted": np.nan,

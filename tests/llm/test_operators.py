@@ -257,6 +257,42 @@ def test_language_model_is_normalised():
         assert np.exp(logs.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_large_scores_are_normalised():
+    context, outputs = np.array([[300, 1], [-300, 1], [1, 1]], np.float32), np.array([[1, 0], [-1, 2]], np.float32)
+    found = log_bilinear.normalised(context, outputs, np.array([0, 0, 1]))
+    assert found.tolist() == pytest.approx([0, -602, -math.log(2)])
+
+
+def test_gradients_of_a_vector_are_added_up():
+    rng = np.random.default_rng(5)
+    keys = np.concatenate([rng.integers(0, 40, 300), np.full(200, 41), [50]])
+    vectors = np.append(rng.normal(size=(100, 3)), np.zeros((1, 3)), axis=0)
+    places = rng.integers(0, 100, len(keys))
+    wanted = np.zeros((51, 3))
+    np.add.at(wanted, keys, vectors[places])
+    used, times, sums = log_bilinear.added_up(keys, places, vectors)
+    assert sorted(used) == sorted(set(keys.tolist())) and (times == np.bincount(keys)[used]).all()
+    assert np.allclose(sums, wanted[used])
+
+
+def test_repeated_words_are_looked_up_once():
+    class Asked(dict):
+        def get(self, word, default=None):
+            asked.append(word)
+            return super().get(word, default)
+
+    asked, endings = [], np.arange(3, 3 + log_bilinear.ENDINGS)
+    sizes = np.ones(3 + log_bilinear.ENDINGS)
+    words = log_bilinear.Vocabulary(Asked({"": 0, "a": 1, "b": 2}), np.ones(3), np.array([0, 1, 2, 0]), endings, 0, sizes)
+    tokens = words.encode(["a B\x0ba", None, " xyz  b\n"])
+    assert sorted(asked) == ["", "a", "b", "xyz"]
+    first, second, items = words.contexts(tokens)
+    other, before = endings[log_bilinear.ending("xyz")], len(sizes)
+    assert items.tolist() == [1, 2, 1, 0, 0, other, 2, 0]
+    assert second.tolist() == [before, 1, 2, 1, before, before, other, 2]
+    assert first.tolist() == [before, before, 1, 2, before, before, before, other]
+
+
 def test_most_frequent_words_are_found_without_ordering_the_rare_ones(spark):
     rows = [(f"w{i}", 1 + 60 // (i + 1)) for i in range(200)]
     counts = spark.createDataFrame(rows, "word string, c long").repartition(4)
